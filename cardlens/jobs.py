@@ -17,7 +17,7 @@ from cardlens.operators.retries import is_retry, link_retries as link_retry_rows
 from cardlens.operators.timewindow import midnight_bounds, rolling_bounds, to_instant
 from cardlens.plans import (approvals, business, decisions, declines, profiles, retries,
                             screening)
-from cardlens.plans.silver import decorate
+from cardlens.plans.silver import decorate, fact_columns
 from cardlens.sources.tables import read_table
 
 RISK = ("composite_risk_score",)
@@ -30,10 +30,17 @@ def tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 
 
 def silver(spark: SparkSession, root: str, start=None, end=None, decisions_=(), attributes=(),
-           where=None) -> DataFrame:
-    """Valid, de-duplicated transactions in [start, end], decorated as requested."""
+           where=None, columns=None) -> DataFrame:
+    """Valid, de-duplicated transactions in [start, end], decorated as requested.
+
+    ``columns`` names the fact columns the report reads; with the inputs of
+    the requested decisions they are all that is scanned and exchanged.
+    ``None`` keeps every column.
+    """
     tx, ch, m = tables(spark, root, "card_txns", "cardholders", "merchants")
-    return decorate(valid_transactions(tx, start, end, where=where), ch, m, decisions_, attributes)
+    keep = None if columns is None else fact_columns(columns, decisions_, attributes)
+    return decorate(valid_transactions(tx, start, end, columns=keep, where=where), ch, m,
+                    decisions_, attributes)
 
 
 def week(as_of=None):
@@ -61,124 +68,124 @@ def linked(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
 # --- Approval dashboard ----------------------------------------------------
 
 def approval_overview(spark, root, as_of=None):
-    return approvals.approval_overview(silver(spark, root, *day(as_of)), as_of)
+    return approvals.approval_overview(silver(spark, root, *day(as_of), columns=('amount', 'processing_time_ms', 'fraud_score')), as_of)
 
 
 def approval_hourly_trend(spark, root, as_of=None):
-    return approvals.approval_hourly_trend(silver(spark, root, *week(as_of)), as_of)
+    return approvals.approval_hourly_trend(silver(spark, root, *week(as_of), columns=()), as_of)
 
 
 def approval_by_geography(spark, root, as_of=None):
-    return approvals.approval_by_geography(silver(spark, root, *week(as_of), decisions_=RISK), as_of)
+    return approvals.approval_by_geography(silver(spark, root, *week(as_of), decisions_=RISK, columns=('geography', 'amount')), as_of)
 
 
 def approval_by_solution(spark, root, as_of=None):
-    return approvals.approval_by_solution(silver(spark, root, *week(as_of), decisions_=SOLUTIONS), as_of)
+    return approvals.approval_by_solution(silver(spark, root, *week(as_of), decisions_=SOLUTIONS, columns=('amount',)), as_of)
 
 
 def approval_by_category(spark, root, as_of=None):
     return approvals.approval_by_category(
-        silver(spark, root, *week(as_of), attributes=("merchant_category",)), as_of)
+        silver(spark, root, *week(as_of), attributes=("merchant_category",), columns=('amount', 'merchant_id')), as_of)
 
 
 def approval_by_network(spark, root, as_of=None):
-    return approvals.approval_by_network(silver(spark, root, *week(as_of)), as_of)
+    return approvals.approval_by_network(silver(spark, root, *week(as_of), columns=('card_network', 'processing_time_ms')), as_of)
 
 
 def approval_by_type(spark, root, as_of=None):
-    return approvals.approval_by_type(silver(spark, root, *week(as_of)), as_of)
+    return approvals.approval_by_type(silver(spark, root, *week(as_of), columns=('transaction_type', 'amount')), as_of)
 
 
 def approval_by_hour_of_day(spark, root, as_of=None):
-    return approvals.approval_by_hour_of_day(silver(spark, root, *week(as_of)), as_of)
+    return approvals.approval_by_hour_of_day(silver(spark, root, *week(as_of), columns=('hour_of_day',)), as_of)
 
 
 def high_risk_approved(spark, root, as_of=None):
     return approvals.high_risk_approved(
-        silver(spark, root, *day(as_of), decisions_=RISK + SOLUTIONS), as_of)
+        silver(spark, root, *day(as_of), decisions_=RISK + SOLUTIONS, columns=('amount', 'geography', 'fraud_score')), as_of)
 
 
 def low_risk_declined(spark, root, as_of=None):
     return approvals.low_risk_declined(
-        silver(spark, root, *day(as_of), decisions_=RISK + SOLUTIONS), as_of)
+        silver(spark, root, *day(as_of), decisions_=RISK + SOLUTIONS, columns=('amount', 'geography', 'decline_reason_code', 'decline_reason_description')), as_of)
 
 
 def approval_by_3ds(spark, root, as_of=None):
-    return approvals.approval_by_3ds(silver(spark, root, *week(as_of)), as_of)
+    return approvals.approval_by_3ds(silver(spark, root, *week(as_of), columns=('requires_3ds', 'amount')), as_of)
 
 
 def approval_by_border(spark, root, as_of=None):
-    return approvals.approval_by_border(silver(spark, root, *week(as_of)), as_of)
+    return approvals.approval_by_border(silver(spark, root, *week(as_of), columns=('is_cross_border', 'fraud_score')), as_of)
 
 
 def peak_hours(spark, root, as_of=None):
-    return approvals.peak_hours(silver(spark, root, *week(as_of)), as_of)
+    return approvals.peak_hours(silver(spark, root, *week(as_of), columns=('hour_of_day',)), as_of)
 
 
 # --- Decline dashboard -------------------------------------------------------
 
 def decline_overview(spark, root, as_of=None):
-    return declines.decline_overview(silver(spark, root, *week(as_of), decisions_=RISK), as_of)
+    return declines.decline_overview(silver(spark, root, *week(as_of), decisions_=RISK, columns=('amount', 'cardholder_id', 'merchant_id')), as_of)
 
 
 def decline_reason_share(spark, root, as_of=None):
-    return declines.decline_reason_share(silver(spark, root, *week(as_of), decisions_=RISK), as_of)
+    return declines.decline_reason_share(silver(spark, root, *week(as_of), decisions_=RISK, columns=('decline_reason_code', 'decline_reason_description', 'amount', 'fraud_score')), as_of)
 
 
 def decline_daily_trend(spark, root, as_of=None):
-    return declines.decline_daily_trend(silver(spark, root, *month(as_of)), as_of)
+    return declines.decline_daily_trend(silver(spark, root, *month(as_of), columns=('cardholder_id', 'amount')), as_of)
 
 
 def decline_geography_share(spark, root, as_of=None):
-    return declines.decline_geography_share(silver(spark, root, *week(as_of)), as_of)
+    return declines.decline_geography_share(silver(spark, root, *week(as_of), columns=('geography', 'decline_reason_description', 'amount')), as_of)
 
 
 def decline_by_category(spark, root, as_of=None):
     return declines.decline_by_category(
-        silver(spark, root, *week(as_of), attributes=("merchant_category", "merchant_risk_score")), as_of)
+        silver(spark, root, *week(as_of), attributes=("merchant_category", "merchant_risk_score"), columns=('amount', 'merchant_id')), as_of)
 
 
 def decline_by_hour_of_day(spark, root, as_of=None):
-    return declines.decline_by_hour_of_day(silver(spark, root, *week(as_of)), as_of)
+    return declines.decline_by_hour_of_day(silver(spark, root, *week(as_of), columns=('hour_of_day', 'amount', 'fraud_score')), as_of)
 
 
 def decline_week_heatmap(spark, root, as_of=None):
-    return declines.decline_week_heatmap(silver(spark, root, *week(as_of)), as_of)
+    return declines.decline_week_heatmap(silver(spark, root, *week(as_of), columns=('day_of_week', 'hour_of_day')), as_of)
 
 
 def decline_root_cause_share(spark, root, as_of=None):
-    return declines.decline_root_cause_share(silver(spark, root, *week(as_of)), as_of)
+    return declines.decline_root_cause_share(silver(spark, root, *week(as_of), columns=('decline_reason_code', 'amount', 'cardholder_id', 'merchant_id')), as_of)
 
 
 def decline_by_issuer(spark, root, as_of=None):
-    return declines.decline_by_issuer(silver(spark, root, *week(as_of), decisions_=RISK), as_of)
+    return declines.decline_by_issuer(silver(spark, root, *week(as_of), decisions_=RISK, columns=('cardholder_country', 'card_network', 'processing_time_ms', 'decline_reason_code')), as_of)
 
 
 def recoverable_declines(spark, root, as_of=None):
-    return declines.recoverable_declines(silver(spark, root, *week(as_of)), as_of)
+    return declines.recoverable_declines(silver(spark, root, *week(as_of), columns=('decline_reason_code', 'decline_reason_description', 'amount')), as_of)
 
 
 def decline_by_risk_band(spark, root, as_of=None):
-    return declines.decline_by_risk_band(silver(spark, root, *week(as_of), decisions_=RISK), as_of)
+    return declines.decline_by_risk_band(silver(spark, root, *week(as_of), decisions_=RISK, columns=('amount', 'decline_reason_code')), as_of)
 
 
 def top_declining_merchants(spark, root, as_of=None):
     (m,) = tables(spark, root, "merchants")
-    return declines.top_declining_merchants(silver(spark, root, *week(as_of), decisions_=RISK), m, as_of)
+    return declines.top_declining_merchants(silver(spark, root, *week(as_of), decisions_=RISK, columns=('merchant_id', 'amount', 'decline_reason_code')), m, as_of)
 
 
 def top_decline_reasons(spark, root, as_of=None):
-    return declines.top_decline_reasons(silver(spark, root, *week(as_of)), as_of)
+    return declines.top_decline_reasons(silver(spark, root, *week(as_of), columns=('decline_reason_description',)), as_of)
 
 
 def decline_reach_approx(spark, root, as_of=None):
-    return declines.decline_reach_approx(silver(spark, root, *week(as_of)), as_of)
+    return declines.decline_reach_approx(silver(spark, root, *week(as_of), columns=('geography', 'cardholder_id', 'merchant_id')), as_of)
 
 
 # --- Retry dashboard ---------------------------------------------------------
 
 def retry_overview(spark, root, as_of=None):
-    return retries.retry_overview(silver(spark, root, *week(as_of), where=is_retry()), as_of)
+    return retries.retry_overview(silver(spark, root, *week(as_of), where=is_retry(), columns=('retry_attempt', 'amount')), as_of)
 
 
 def retry_by_reason(spark, root, as_of=None):
@@ -186,7 +193,7 @@ def retry_by_reason(spark, root, as_of=None):
 
 
 def retry_by_attempt(spark, root, as_of=None):
-    return retries.retry_by_attempt(silver(spark, root, *week(as_of), where=is_retry()), as_of)
+    return retries.retry_by_attempt(silver(spark, root, *week(as_of), where=is_retry(), columns=('retry_attempt', 'amount')), as_of)
 
 
 def retry_by_delay_bucket(spark, root, as_of=None):
@@ -194,11 +201,11 @@ def retry_by_delay_bucket(spark, root, as_of=None):
 
 
 def retry_by_geography(spark, root, as_of=None):
-    return retries.retry_by_geography(silver(spark, root, *week(as_of), where=is_retry()), as_of)
+    return retries.retry_by_geography(silver(spark, root, *week(as_of), where=is_retry(), columns=('retry_attempt', 'amount', 'geography')), as_of)
 
 
 def retry_daily_trend(spark, root, as_of=None):
-    return retries.retry_daily_trend(silver(spark, root, *month(as_of), where=is_retry()), as_of)
+    return retries.retry_daily_trend(silver(spark, root, *month(as_of), where=is_retry(), columns=('retry_attempt', 'amount')), as_of)
 
 
 def retry_insufficient_funds(spark, root, as_of=None):
@@ -206,24 +213,24 @@ def retry_insufficient_funds(spark, root, as_of=None):
 
 
 def blocked_retries(spark, root, as_of=None):
-    return retries.blocked_retries(silver(spark, root, *week(as_of), decisions_=PROBABILITY), as_of)
+    return retries.blocked_retries(silver(spark, root, *week(as_of), decisions_=PROBABILITY, columns=('retry_attempt', 'decline_reason_code', 'decline_reason_description', 'amount')), as_of)
 
 
 def retry_roi(spark, root, as_of=None):
-    return retries.retry_roi(silver(spark, root, *week(as_of), where=is_retry()), as_of)
+    return retries.retry_roi(silver(spark, root, *week(as_of), where=is_retry(), columns=('retry_attempt', 'amount')), as_of)
 
 
 def retry_by_cardholder(spark, root, as_of=None):
-    return retries.retry_by_cardholder(silver(spark, root, *month(as_of), where=is_retry()), as_of)
+    return retries.retry_by_cardholder(silver(spark, root, *month(as_of), where=is_retry(), columns=('retry_attempt', 'amount', 'cardholder_id')), as_of)
 
 
 def retry_by_merchant(spark, root, as_of=None):
     (m,) = tables(spark, root, "merchants")
-    return retries.retry_by_merchant(silver(spark, root, *week(as_of), where=is_retry()), m, as_of)
+    return retries.retry_by_merchant(silver(spark, root, *week(as_of), where=is_retry(), columns=('retry_attempt', 'amount', 'merchant_id')), m, as_of)
 
 
 def retry_queue(spark, root, as_of=None):
-    return retries.retry_queue(silver(spark, root, *week(as_of), decisions_=PROBABILITY), as_of)
+    return retries.retry_queue(silver(spark, root, *week(as_of), decisions_=PROBABILITY, columns=('retry_attempt', 'decline_reason_code', 'decline_reason_description', 'amount', 'cardholder_id', 'merchant_id')), as_of)
 
 
 def retry_timing_curve(spark, root):
@@ -240,104 +247,104 @@ def link_retries(spark, root, as_of=None):
 # --- Whole-table analyses and gold tables -------------------------------------
 
 def decline_summary(spark, root):
-    return declines.decline_summary(silver(spark, root))
+    return declines.decline_summary(silver(spark, root, columns=()))
 
 
 def reason_distribution(spark, root):
-    return declines.reason_distribution(silver(spark, root, decisions_=RISK))
+    return declines.reason_distribution(silver(spark, root, decisions_=RISK, columns=('decline_reason_code', 'decline_reason_description', 'amount', 'fraud_score')))
 
 
 def reason_mix_by_geography(spark, root):
-    return declines.reason_mix_by_geography(silver(spark, root))
+    return declines.reason_mix_by_geography(silver(spark, root, columns=('geography', 'decline_reason_code', 'decline_reason_description')))
 
 
 def reason_mix_by_category(spark, root):
-    return declines.reason_mix_by_category(silver(spark, root, attributes=("merchant_category",)))
+    return declines.reason_mix_by_category(silver(spark, root, attributes=("merchant_category",), columns=('decline_reason_code', 'decline_reason_description', 'amount')))
 
 
 def root_cause_summary(spark, root):
-    return declines.root_cause_summary(silver(spark, root))
+    return declines.root_cause_summary(silver(spark, root, columns=('decline_reason_code', 'amount', 'fraud_score', 'cardholder_id', 'merchant_id')))
 
 
 def decline_recommendations(spark, root):
-    return declines.decline_recommendations(silver(spark, root))
+    return declines.decline_recommendations(silver(spark, root, columns=('decline_reason_code',)))
 
 
 def root_cause_daily_trend(spark, root):
-    return declines.root_cause_daily_trend(silver(spark, root))
+    return declines.root_cause_daily_trend(silver(spark, root, columns=('decline_reason_code',)))
 
 
 def issuer_performance(spark, root):
-    return declines.issuer_performance(silver(spark, root))
+    return declines.issuer_performance(silver(spark, root, columns=('cardholder_country', 'card_network', 'processing_time_ms')))
 
 
 def underperforming_issuers(spark, root):
-    return declines.underperforming_issuers(silver(spark, root))
+    return declines.underperforming_issuers(silver(spark, root, columns=('cardholder_country', 'card_network', 'processing_time_ms')))
 
 
 def decline_segments(spark, root):
     return declines.decline_segments(
-        silver(spark, root, decisions_=RISK, attributes=("merchant_category",)))
+        silver(spark, root, decisions_=RISK, attributes=("merchant_category",), columns=('decline_reason_code', 'geography', 'amount', 'fraud_score')))
 
 
 def decline_today(spark, root, as_of=None):
-    return declines.decline_today(silver(spark, root), as_of)
+    return declines.decline_today(silver(spark, root, columns=('amount', 'geography', 'decline_reason_description')), as_of)
 
 
 # --- Per-transaction decisions -------------------------------------------------
 
 def recommend_solutions(spark, root):
-    return decisions.recommend_solutions(silver(spark, root, decisions_=SOLUTIONS))
+    return decisions.recommend_solutions(silver(spark, root, decisions_=SOLUTIONS, columns=()))
 
 
 def recommend_solutions_basic(spark, root):
     return decisions.recommend_solutions_basic(
-        silver(spark, root, attributes=("cardholder_risk_score", "merchant_risk_score")))
+        silver(spark, root, attributes=("cardholder_risk_score", "merchant_risk_score"), columns=('amount', 'fraud_score', 'requires_3ds')))
 
 
 def recommend_solutions_costed(spark, root):
-    return decisions.recommend_solutions_costed(silver(spark, root, decisions_=RISK))
+    return decisions.recommend_solutions_costed(silver(spark, root, decisions_=RISK, columns=('amount', 'geography')))
 
 
 def composite_risk(spark, root):
-    return decisions.composite_risk(silver(spark, root, decisions_=RISK))
+    return decisions.composite_risk(silver(spark, root, decisions_=RISK, columns=()))
 
 
 def approval_probability(spark, root):
-    return decisions.approval_probability(silver(spark, root, decisions_=PROBABILITY))
+    return decisions.approval_probability(silver(spark, root, decisions_=PROBABILITY, columns=()))
 
 
 def classify_declines(spark, root):
-    return decisions.classify_declines(silver(spark, root))
+    return decisions.classify_declines(silver(spark, root, columns=('decline_reason_code',)))
 
 
 def retry_decision(spark, root, as_of=None):
     return decisions.retry_decision(
-        silver(spark, root, None, to_instant(as_of), decisions_=PROBABILITY), as_of)
+        silver(spark, root, None, to_instant(as_of), decisions_=PROBABILITY, columns=('decline_reason_code', 'retry_attempt')), as_of)
 
 
 def retry_advice(spark, root, as_of=None):
-    return decisions.retry_advice(silver(spark, root, None, to_instant(as_of)), as_of)
+    return decisions.retry_advice(silver(spark, root, None, to_instant(as_of), columns=('decline_reason_code', 'retry_attempt')), as_of)
 
 
 def retry_triage(spark, root, as_of=None):
-    return decisions.retry_triage(silver(spark, root, None, to_instant(as_of)), as_of)
+    return decisions.retry_triage(silver(spark, root, None, to_instant(as_of), columns=('decline_reason_code', 'retry_attempt')), as_of)
 
 
 def derive_transaction_fields(spark, root):
-    return decisions.derive_transaction_fields(silver(spark, root))
+    return decisions.derive_transaction_fields(silver(spark, root, columns=('transaction_type', 'decline_reason_code')))
 
 
 def expand_retry_candidates(spark, root):
-    return decisions.expand_retry_candidates(silver(spark, root))
+    return decisions.expand_retry_candidates(silver(spark, root, columns=('retry_attempt', 'decline_reason_code')))
 
 
 def solution_economics(spark, root):
-    return decisions.solution_economics(silver(spark, root))
+    return decisions.solution_economics(silver(spark, root, columns=('payment_solutions_applied',)))
 
 
 def baseline_approval(spark, root, by: str = "geography"):
-    return decisions.baseline_approval(silver(spark, root), by)
+    return decisions.baseline_approval(silver(spark, root, columns=('amount', 'geography', 'transaction_type', 'hour_of_day', 'is_weekend')), by)
 
 
 def check_transaction_constraints(spark, root):
@@ -349,7 +356,7 @@ def check_transaction_constraints(spark, root):
 
 def fraud_screen(spark, root):
     (signals,) = tables(spark, root, "fraud_signals")
-    return screening.fraud_screen(silver(spark, root), signals)
+    return screening.fraud_screen(silver(spark, root, columns=('amount', 'geography')), signals)
 
 
 def aml_screen(spark, root):
@@ -377,45 +384,45 @@ def merchant_profile(spark, root):
 # --- Business KPIs -------------------------------------------------------------
 
 def kpi_overview(spark, root, as_of=None):
-    return business.kpi_overview(silver(spark, root, *midnight_bounds(as_of, 7)), as_of)
+    return business.kpi_overview(silver(spark, root, *midnight_bounds(as_of, 7), columns=('amount', 'processing_time_ms')), as_of)
 
 
 def kpi_daily_trend(spark, root, as_of=None):
-    return business.kpi_daily_trend(silver(spark, root, *midnight_bounds(as_of, 30)), as_of)
+    return business.kpi_daily_trend(silver(spark, root, *midnight_bounds(as_of, 30), columns=()), as_of)
 
 
 def kpi_geography(spark, root, as_of=None):
-    return business.kpi_geography(silver(spark, root, *midnight_bounds(as_of, 7)), as_of)
+    return business.kpi_geography(silver(spark, root, *midnight_bounds(as_of, 7), columns=('geography',)), as_of)
 
 
 def period_metrics(spark, root, as_of=None, period_days: float = 7, geography=None):
     mid, end = rolling_bounds(as_of, days=period_days)
-    return business.period_metrics(silver(spark, root, mid - (end - mid), end), as_of, period_days, geography)
+    return business.period_metrics(silver(spark, root, mid - (end - mid), end, columns=('amount', 'geography', 'payment_solutions_applied')), as_of, period_days, geography)
 
 
 def reason_drilldown(spark, root, code=None, min_count: int = 100):
-    return business.reason_drilldown(silver(spark, root), code, min_count)
+    return business.reason_drilldown(silver(spark, root, columns=('decline_reason_code', 'geography', 'amount')), code, min_count)
 
 
 def recovery_potential(spark, root):
-    return business.recovery_potential(silver(spark, root))
+    return business.recovery_potential(silver(spark, root, columns=('decline_reason_code', 'decline_reason_description', 'amount')))
 
 
 def retry_impact(spark, root, as_of=None):
-    return business.retry_impact(silver(spark, root, *midnight_bounds(as_of, 1)), as_of)
+    return business.retry_impact(silver(spark, root, *midnight_bounds(as_of, 1), columns=('decline_reason_code', 'amount')), as_of)
 
 
 def uplift_by_segment(spark, root, by: str = "geography", as_of=None):
-    return business.uplift_by_segment(silver(spark, root, *month(as_of)), by, as_of)
+    return business.uplift_by_segment(silver(spark, root, *month(as_of), columns=('amount', 'geography')), by, as_of)
 
 
 def roi_by_segment(spark, root, by: str = "geography", as_of=None):
-    return business.roi_by_segment(silver(spark, root, *month(as_of)), by, as_of)
+    return business.roi_by_segment(silver(spark, root, *month(as_of), columns=('amount', 'geography')), by, as_of)
 
 
 def uplift_what_if(spark, root, as_of=None, uplift: float = 0.05):
-    return business.uplift_what_if(silver(spark, root, *month(as_of)), as_of, uplift)
+    return business.uplift_what_if(silver(spark, root, *month(as_of), columns=('amount',)), as_of, uplift)
 
 
 def threshold_alerts(spark, root):
-    return business.threshold_alerts(silver(spark, root))
+    return business.threshold_alerts(silver(spark, root, columns=('processing_time_ms', 'decline_reason_code')))

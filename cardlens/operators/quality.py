@@ -34,8 +34,16 @@ def is_valid() -> Column:
 
 
 def dedupe(df: DataFrame, keys: list[str] | str) -> DataFrame:
-    """One row per key. Repeated deliveries of a key are identical copies."""
-    return df.dropDuplicates([keys] if isinstance(keys, str) else keys)
+    """One row per key, for tables whose rows equal in the key are identical copies.
+
+    Because repeats are whole-row copies, a whole-row ``distinct`` keeps
+    exactly one row per key. It plans as a hash aggregate with a map-side
+    partial phase (copies delivered together collapse before the exchange),
+    where a key-only ``dropDuplicates`` would sort every row to pick a first
+    value. Callers prune columns first, so only needed columns are hashed.
+    ``keys`` documents the key the copies share.
+    """
+    return df.distinct()
 
 
 def valid_transactions(tx: DataFrame, start: datetime | None = None, end: datetime | None = None,
@@ -61,7 +69,7 @@ def constraint_violations(tx: DataFrame) -> DataFrame:
     """Rows that break at least one bronze rule, with the names of the rules broken."""
     return (tx.select("transaction_id", violations().alias("violations"))
             .where(F.size("violations") > 0)
-            .dropDuplicates(["transaction_id"]))
+            .distinct())
 
 
 class ConstraintViolation(Exception):

@@ -25,6 +25,27 @@ DECISION_INPUTS = {
 }
 ALL_DECISIONS = ("recommended_solutions", "composite_risk_score", "predicted_approval_probability")
 
+# Fact columns each decision column reads.
+DECISION_FACT_COLUMNS = {
+    "composite_risk_score": {"cardholder_id", "merchant_id", "fraud_score"},
+    "recommended_solutions": {"cardholder_id", "merchant_id", "fraud_score", "amount", "is_cross_border"},
+    "predicted_approval_probability": {"cardholder_id", "merchant_id", "fraud_score", "amount",
+                                       "payment_solutions_applied", "hour_of_day", "is_weekend"},
+}
+CARDHOLDER_ATTRIBUTE_NAMES = {"cardholder_risk_score", "risk_segment", "cardholder_approval_rate",
+                              "threeds_enrolled", "digital_wallet_enrolled", "biometric_enabled",
+                              "account_age_months", "cardholder_avg_amount"}
+
+
+def fact_columns(columns=(), decisions=(), attributes=()) -> list[str]:
+    """The fact columns a report needs, given its own columns, decisions and attributes."""
+    need = {"transaction_id", "timestamp", "is_approved"} | set(columns)
+    for d in decisions:
+        need |= DECISION_FACT_COLUMNS[d]
+    for a in attributes:
+        need.add("cardholder_id" if a in CARDHOLDER_ATTRIBUTE_NAMES else "merchant_id")
+    return sorted(need)
+
 
 def add_decisions(df: DataFrame, decisions=ALL_DECISIONS) -> DataFrame:
     """Append the requested decision columns to an enriched transaction frame."""
