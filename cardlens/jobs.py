@@ -426,3 +426,190 @@ def uplift_what_if(spark, root, as_of=None, uplift: float = 0.05):
 
 def threshold_alerts(spark, root):
     return business.threshold_alerts(silver(spark, root, columns=('processing_time_ms', 'decline_reason_code')))
+
+
+# --- Per-cardholder features ------------------------------------------------------
+
+def velocity_features(spark, root):
+    from cardlens.operators.velocity import velocity_features as velocity
+    return velocity(silver(spark, root, columns=("cardholder_id",)))
+
+
+def update_cardholder_stats(spark, root):
+    from cardlens.operators.cardholder_stats import update_cardholder_stats as fold
+    (ch,) = tables(spark, root, "cardholders")
+    return fold(ch, silver(spark, root, columns=("cardholder_id", "amount")))
+
+
+# --- Table jobs: silver, gold, dimensions, layout --------------------------------
+
+def _workspace(spark, name):
+    from cardlens.session import workspace
+    return workspace(spark, name)
+
+
+def build_silver(spark, root):
+    """Batch build of silver, written partitioned by event date, read back."""
+    from cardlens.plans.silver import build_silver as build
+    tx, ch, m = tables(spark, root, "card_txns", "cardholders", "merchants")
+    path = _workspace(spark, "silver") + "/silver"
+    (build(valid_transactions(tx), ch, m).write.mode("errorifexists")
+     .partitionBy("event_date").parquet(path))
+    return spark.read.parquet(path)
+
+
+def publish_decline_gold(spark, root):
+    """Overwrite the three decline gold tables; returns each table's name and row count."""
+    from pyspark.sql import functions as F
+    from cardlens.sources.writers import publish_gold
+    s = silver(spark, root, decisions_=RISK, columns=(
+        "decline_reason_code", "decline_reason_description", "amount", "fraud_score",
+        "cardholder_country", "card_network", "processing_time_ms"))
+    base = _workspace(spark, "gold")
+    written = {
+        "gold_reason_distribution": publish_gold(declines.reason_distribution(s), f"{base}/reason_distribution"),
+        "gold_decline_recommendations": publish_gold(declines.decline_recommendations(s),
+                                                     f"{base}/decline_recommendations"),
+        "gold_issuer_performance": publish_gold(declines.issuer_performance(s), f"{base}/issuer_performance"),
+    }
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("gold_table"), "rows")
+             for name, df in written.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.orderBy("gold_table")
+
+
+def load_cardholders(spark, root):
+    from cardlens.sources.writers import overwrite_dimension
+    (ch,) = tables(spark, root, "cardholders")
+    return overwrite_dimension(ch, "cardholder_id", _workspace(spark, "dim") + "/cardholders")
+
+
+def load_merchants(spark, root):
+    from cardlens.sources.writers import overwrite_dimension
+    (m,) = tables(spark, root, "merchants")
+    return overwrite_dimension(m, "merchant_id", _workspace(spark, "dim") + "/merchants")
+
+
+def cluster_transactions(spark, root, target_rows_per_file: int = 1_000_000):
+    from cardlens.sources.tables import CARD_TXNS_SCHEMA, read_path
+    from cardlens.sources.writers import cluster_table
+    (tx,) = tables(spark, root, "card_txns")
+    path = _workspace(spark, "clustered") + "/card_txns"
+    cluster_table(tx, ["timestamp", "cardholder_id", "merchant_id"], path, target_rows_per_file)
+    return read_path(spark, path, CARD_TXNS_SCHEMA)
+
+
+def export_transactions_csv(spark, root):
+    from cardlens.sources.writers import export_csv, read_csv_text
+    (tx,) = tables(spark, root, "card_txns")
+    path = _workspace(spark, "export") + "/card_txns_csv"
+    export_csv(tx, path)
+    return read_csv_text(spark, path)
+
+
+def ingest_transaction_feed(spark, root):
+    """Type the feed as a checkpointed stream into bronze (by event date) and quarantine."""
+    from cardlens.streaming import flows
+    from cardlens.sources.feed import accepted, rejected, type_feed
+    from cardlens.sources.tables import CARD_TXNS_SCHEMA, read_path, register_table
+    base = _workspace(spark, "ingest")
+    feed = flows.stream_table(spark, root, "txn_feed")
+    typed = type_feed(feed)
+    for q in (
+        flows.start(accepted(typed), f"{base}/bronze", f"{base}/_checkpoints/bronze",
+                    flows.SILVER_TRIGGER, True, partition_by=["event_date"]),
+        flows.start(rejected(typed), f"{base}/quarantine", f"{base}/_checkpoints/quarantine",
+                    flows.SILVER_TRIGGER, True),
+    ):
+        q.awaitTermination()
+    register_table(spark, "bronze_transactions", f"{base}/bronze")
+    cols = [f.name for f in CARD_TXNS_SCHEMA.fields]
+    return spark.read.parquet(f"{base}/bronze").select(*cols, "event_date").distinct()
+
+
+def _silver_stream_to(spark, root, base, basic=False):
+    from cardlens.streaming import flows
+    ch, m = tables(spark, root, "cardholders", "merchants")
+    stream = flows.stream_table(spark, root, "card_txns")
+    df = (flows.silver_basic_stream if basic else flows.silver_stream)(stream, ch, m)
+    q = flows.start(df, f"{base}/silver", f"{base}/_checkpoints/silver", flows.SILVER_TRIGGER, True,
+                    partition_by=["event_date"])
+    q.awaitTermination()
+    return f"{base}/silver"
+
+
+def stream_silver(spark, root):
+    base = _workspace(spark, "stream-silver")
+    return spark.read.parquet(_silver_stream_to(spark, root, base))
+
+
+def stream_silver_basic(spark, root):
+    base = _workspace(spark, "stream-silver-basic")
+    return spark.read.parquet(_silver_stream_to(spark, root, base, basic=True))
+
+
+def stream_new_transactions(spark, root, since="2025-10-01T00:00:00+00:00"):
+    from cardlens.streaming import flows
+    from cardlens.sources.tables import CARD_TXNS_SCHEMA
+    base = _workspace(spark, "stream-new")
+    q = flows.start(flows.new_arrivals(flows.stream_table(spark, root, "card_txns"), since),
+                    f"{base}/out", f"{base}/_checkpoints/out", flows.SILVER_TRIGGER, True)
+    q.awaitTermination()
+    return spark.read.schema(CARD_TXNS_SCHEMA).parquet(f"{base}/out")
+
+
+def _gold_stream(spark, root, name, build, basic=False, trigger=None):
+    from cardlens.streaming import flows
+    base = _workspace(spark, f"stream-{name}")
+    silver_path = _silver_stream_to(spark, root, base, basic=basic)
+    source = flows.stream_source(spark, silver_path, spark.read.parquet(silver_path).schema,
+                                 max_files_per_trigger=None)
+    q = flows.start(build(source), f"{base}/{name}", f"{base}/_checkpoints/{name}",
+                    trigger or flows.GOLD_TRIGGER, True)
+    q.awaitTermination()
+    return spark.read.parquet(f"{base}/{name}")
+
+
+def stream_approval_by_geography(spark, root):
+    from cardlens.streaming import flows
+    return _gold_stream(spark, root, "approval_by_geography", flows.approval_by_geography_windows
+                        ).orderBy("window_start", "geography")
+
+
+def stream_approval_by_solution(spark, root):
+    from cardlens.streaming import flows
+    return _gold_stream(spark, root, "approval_by_solution", flows.approval_by_solution_windows
+                        ).orderBy("window_start", "solution")
+
+
+def stream_decline_analysis(spark, root):
+    from cardlens.streaming import flows
+    return _gold_stream(spark, root, "decline_analysis", flows.decline_analysis_windows).orderBy(
+        "window_start", "decline_reason_code", "decline_reason_description", "geography")
+
+
+def stream_approval_latency(spark, root):
+    from cardlens.streaming import flows
+    return _gold_stream(spark, root, "approval_latency", flows.approval_latency_windows, basic=True,
+                        trigger=flows.BASIC_GOLD_TRIGGER).orderBy("window_start", "geography")
+
+
+def stream_decline_reach(spark, root):
+    from cardlens.streaming import flows
+    return _gold_stream(spark, root, "decline_reach", flows.decline_reach_windows, basic=True,
+                        trigger=flows.BASIC_GOLD_TRIGGER).orderBy(
+        "window_start", "decline_reason_code", "decline_reason_description")
+
+
+def stream_live_approval(spark, root):
+    from cardlens.streaming import flows
+    base = _workspace(spark, "stream-live")
+    silver_path = _silver_stream_to(spark, root, base)
+    source = flows.stream_source(spark, silver_path, spark.read.parquet(silver_path).schema,
+                                 max_files_per_trigger=None)
+    q = flows.overwrite_each_trigger(flows.live_approval(source), f"{base}/live",
+                                     f"{base}/_checkpoints/live", True)
+    q.awaitTermination()
+    return spark.read.parquet(f"{base}/live").orderBy("window_start", "geography")
