@@ -613,3 +613,205 @@ def stream_live_approval(spark, root):
                                      f"{base}/_checkpoints/live", True)
     q.awaitTermination()
     return spark.read.parquet(f"{base}/live").orderBy("window_start", "geography")
+
+
+# --- Models ----------------------------------------------------------------------
+
+def _approval_rows(spark, root, start=None, end=None):
+    from cardlens.ml import features as X
+    s = silver(spark, root, start, end, decisions_=RISK, attributes=X.APPROVAL_ATTRIBUTES,
+               columns=X.APPROVAL_FACT_COLUMNS)
+    return X.approval_features(s)
+
+
+def approval_features(spark, root, as_of=None):
+    return _approval_rows(spark, root, *midnight_bounds(as_of, 7))
+
+
+def _retry_rows(spark, root):
+    from cardlens.ml import features as X
+    from cardlens.operators import enrich as E
+    ch, m = tables(spark, root, "cardholders", "merchants")
+    wanted = {"cardholder_risk_score", "merchant_risk_score", "cardholder_approval_rate",
+              "merchant_approval_rate", "account_age_months"}
+    return X.retry_features(E.enrich(linked(spark, root), ch, m, wanted))
+
+
+def retry_features(spark, root):
+    return _retry_rows(spark, root)
+
+
+def _trained_approval(spark, root, as_of=None):
+    from cardlens.ml import training as T
+    return T.train_approval(_approval_rows(spark, root, *midnight_bounds(as_of, 7)))
+
+
+def train_approval_model(spark, root, as_of=None):
+    from cardlens.ml import training as T
+    tm = _trained_approval(spark, root, as_of)
+    tm.save(_workspace(spark, "models") + "/approval")
+    return T.metrics_frame(spark, tm.metrics)
+
+
+def train_routing_model(spark, root, as_of=None):
+    from pyspark.sql import functions as F
+    from cardlens.ml import features as X, training as T
+    rows = X.solution_success(_approval_rows(spark, root, *midnight_bounds(as_of, 7)))
+    tm = T.train_routing(rows)
+    tm.save(_workspace(spark, "models") + "/routing")
+    return tm.test.select("transaction_id", F.col("score").alias("routing_score"),
+                          T.solutions_from_score(F.col("score")).alias("recommended_solutions"))
+
+
+def train_risk_model(spark, root, as_of=None):
+    from cardlens.ml import training as T
+    tm = T.train_risk(_approval_rows(spark, root, *midnight_bounds(as_of, 7)))
+    tm.save(_workspace(spark, "models") + "/risk")
+    return T.metrics_frame(spark, tm.metrics)
+
+
+def train_retry_model(spark, root):
+    from cardlens.ml import training as T
+    tm = T.train_retry(_retry_rows(spark, root))
+    tm.save(_workspace(spark, "models") + "/retry")
+    return T.metrics_frame(spark, tm.metrics)
+
+
+def _saved_approval_model(spark, root, as_of=None):
+    from pyspark.ml import PipelineModel
+    path = _workspace(spark, "models") + "/approval"
+    _trained_approval(spark, root, as_of).save(path)
+    return PipelineModel.load(path)
+
+
+def score_approval(spark, root, as_of=None):
+    from pyspark.sql import functions as F
+    from cardlens.ml import training as T
+    model = _saved_approval_model(spark, root, as_of)
+    return T.score(model, _approval_rows(spark, root), "approval_score").select(
+        "transaction_id", F.col("approval_score"))
+
+
+def model_impact(spark, root, as_of=None):
+    from pyspark.sql import functions as F
+    from cardlens.functions import rules
+    from cardlens.ml import training as T
+    model = _saved_approval_model(spark, root, as_of)
+    scored = T.score(model, _approval_rows(spark, root), "approval_score")
+    gain = F.lit(0.15) * rules.count_if(F.col("approval_score") > 0.8) / F.count(F.lit(1))
+    agg = scored.agg(F.avg(F.col("target_approved").cast("double")).alias("baseline_rate"),
+                     gain.alias("gain"))
+    extra = F.floor(F.col("gain") * 1_000_000).cast("long")
+    return agg.select("baseline_rate", "gain", (F.col("baseline_rate") + F.col("gain")).alias("new_rate"),
+                      extra.alias("extra_approvals"), (extra * 100.0).alias("extra_revenue"))
+
+
+def model_report(spark, root, as_of=None):
+    from cardlens.ml import features as X, training as T
+    rows = _approval_rows(spark, root, *midnight_bounds(as_of, 7))
+    models = {
+        "approval": T.train_approval(rows),
+        "routing": T.train_routing(X.solution_success(rows)),
+        "risk": T.train_risk(rows),
+        "retry": T.train_retry(_retry_rows(spark, root)),
+    }
+    return T.importance_report(models).orderBy("model", "rank")
+
+
+def score_retries(spark, root, as_of=None):
+    from pyspark.ml import PipelineModel
+    from pyspark.sql import functions as F
+    from cardlens.functions import rules
+    from cardlens.ml import features as X, training as T
+    from cardlens.operators import enrich as E
+    path = _workspace(spark, "models") + "/retry"
+    T.train_retry(_retry_rows(spark, root)).save(path)
+    model = PipelineModel.load(path)
+    start, end = midnight_bounds(as_of, 1)
+    ch, m = tables(spark, root, "cardholders", "merchants")
+    (tx,) = tables(spark, root, "card_txns")
+    declined = valid_transactions(tx, start, end, where=~F.col("is_approved"))
+    wanted = {"cardholder_risk_score", "merchant_risk_score", "cardholder_approval_rate",
+              "merchant_approval_rate", "account_age_months"}
+    enriched = E.enrich(declined, ch, m, wanted)
+    candidates = X.retry_candidates_24h(enriched)
+    scored = T.score(model, candidates, "retry_success_probability")
+    keyed = declined.select("transaction_id", "timestamp", "decline_reason_code").join(
+        scored.select("transaction_id", "retry_attempt", "retry_success_probability"), "transaction_id")
+    h = rules.whole_hours_between(F.col("timestamp"), F.lit(end))
+    out = rules.retry_decision(F.col("decline_reason_code"), F.col("retry_attempt") - 1,
+                               F.col("retry_success_probability"), h)
+    return keyed.select("transaction_id", "retry_success_probability",
+                        out["should_retry"].alias("should_retry"),
+                        out["recommended_delay_hours"].alias("recommended_delay_hours"))
+
+
+def stream_score_approval(spark, root, as_of=None):
+    """Score transactions with the saved approval model as they stream in, each once."""
+    from pyspark.sql import functions as F
+    from cardlens.ml import features as X, training as T
+    from cardlens.plans.silver import decorate as decorate_rows
+    from cardlens.streaming import flows
+    model = _saved_approval_model(spark, root, as_of)
+    base = _workspace(spark, "stream-score")
+    ch, m = tables(spark, root, "cardholders", "merchants")
+    stream = flows.deduplicated_valid(flows.stream_table(spark, root, "card_txns"))
+    rows = X.approval_features(decorate_rows(stream, ch, m, RISK, X.APPROVAL_ATTRIBUTES))
+    scored = T.score(model, rows, "approval_score").select("transaction_id", "approval_score")
+    q = flows.start(scored, f"{base}/scores", f"{base}/_checkpoints/scores", flows.SILVER_TRIGGER, True)
+    q.awaitTermination()
+    return spark.read.parquet(f"{base}/scores")
+
+
+# --- Dashboards ---------------------------------------------------------------------
+
+# Refresh interval (minutes) of each dashboard.
+DASHBOARD_SCHEDULE = {"approvals": 5, "declines": 5, "retries": 10}
+
+
+def dashboard_refresh(spark, root, as_of=None):
+    """Refresh the three dashboards from one silver snapshot.
+
+    Silver is built once (valid, de-duplicated, fully decorated), written
+    partitioned by event date, and every report reads that snapshot, so the
+    look-back filters prune partitions and no report repeats the joins.
+    Each report is published under the gold folder; returns one row per
+    report with its dashboard, refresh interval and row count.
+    """
+    from pyspark.sql import functions as F
+    from cardlens.plans.silver import build_silver as build
+    from cardlens.sources.writers import publish_gold
+    tx, ch, m = tables(spark, root, "card_txns", "cardholders", "merchants")
+    base = _workspace(spark, "dashboards")
+    (build(valid_transactions(tx), ch, m).write.partitionBy("event_date").parquet(f"{base}/silver"))
+    snap = spark.read.parquet(f"{base}/silver")
+    parents = snap.select("transaction_id", "timestamp", "decline_reason_code", "decline_reason_description",
+                          "hour_of_day", "day_of_week", "day_of_month", "is_weekend")
+    link = link_to_parent(snap.where(is_retry()), parents)
+    reports = {
+        "approvals": {n: getattr(approvals, n)(snap, as_of) for n in (
+            "approval_overview", "approval_hourly_trend", "approval_by_geography", "approval_by_solution",
+            "approval_by_category", "approval_by_network", "approval_by_type", "approval_by_hour_of_day",
+            "high_risk_approved", "low_risk_declined", "approval_by_3ds", "approval_by_border")},
+        "declines": {n: getattr(declines, n)(snap, as_of) for n in (
+            "decline_overview", "decline_reason_share", "decline_daily_trend", "decline_geography_share",
+            "decline_by_category", "decline_by_hour_of_day", "decline_week_heatmap",
+            "decline_root_cause_share", "decline_by_issuer", "recoverable_declines",
+            "decline_by_risk_band")},
+        "retries": {n: getattr(retries, n)(snap, as_of) for n in (
+            "retry_overview", "retry_by_attempt", "retry_by_geography", "retry_daily_trend",
+            "blocked_retries", "retry_roi", "retry_by_cardholder", "retry_queue")},
+    }
+    reports["declines"]["top_declining_merchants"] = declines.top_declining_merchants(snap, m, as_of)
+    reports["retries"]["retry_by_merchant"] = retries.retry_by_merchant(snap, m, as_of)
+    for n in ("retry_by_reason", "retry_by_delay_bucket", "retry_insufficient_funds"):
+        reports["retries"][n] = getattr(retries, n)(link, as_of)
+    out = None
+    for board, items in reports.items():
+        for name, df in items.items():
+            written = publish_gold(df, f"{base}/gold/{board}/{name}")
+            row = written.agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(board).alias("dashboard"), F.lit(name).alias("report"),
+                F.lit(DASHBOARD_SCHEDULE[board]).alias("refresh_minutes"), "rows")
+            out = row if out is None else out.unionByName(row)
+    return out.orderBy("dashboard", "report")

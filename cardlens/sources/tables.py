@@ -157,3 +157,20 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """Batch read by catalog name."""
     return spark.table(name)
+
+
+def read_evolved(spark: SparkSession, path: str, schema: StructType = CARD_TXNS_SCHEMA) -> DataFrame:
+    """Read a table whose later batches gained columns; older rows get NULL in the added columns.
+
+    Parquet schema merging unions the file schemas; the declared schema then
+    fixes column order and types.
+    """
+    from pyspark.sql import functions as F
+    merged = spark.read.option("mergeSchema", "true").parquet(path)
+    cols = []
+    for f in schema.fields:
+        if f.name in merged.columns:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return merged.select(*cols)
