@@ -76,10 +76,12 @@ def export_csv(df: DataFrame, path: str) -> None:
     (df.write.mode("errorifexists").option("header", True)
      .option("timestampFormat", CSV_TIMESTAMP_FORMAT).option("nullValue", "")
      .option("emptyValue", '""').option("quoteAll", False).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read exported files back as text columns, as an outside consumer would."""
     return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
