@@ -815,3 +815,124 @@ def dashboard_refresh(spark, root, as_of=None):
                 F.lit(DASHBOARD_SCHEDULE[board]).alias("refresh_minutes"), "rows")
             out = row if out is None else out.unionByName(row)
     return out.orderBy("dashboard", "report")
+
+
+# --- Business questions ------------------------------------------------------------
+
+def current_approval_rate(spark, root, as_of=None):
+    from cardlens.plans import questions
+    return questions.current_approval_rate(silver(spark, root, *day(as_of), columns=(
+        "amount", "processing_time_ms", "fraud_score")), as_of)
+
+
+def approval_daily_pct(spark, root, as_of=None):
+    from cardlens.plans import questions
+    return questions.approval_daily_pct(silver(spark, root, *month(as_of), columns=()), as_of)
+
+
+def transactions_today(spark, root, as_of=None):
+    from cardlens.plans import questions
+    return questions.transactions_today(silver(spark, root, *midnight_bounds(as_of, 0), columns=()), as_of)
+
+
+def insufficient_funds_summary(spark, root, as_of=None):
+    from cardlens.plans import questions
+    return questions.insufficient_funds_summary(
+        silver(spark, root, *week(as_of), columns=("decline_reason_code", "amount")), as_of)
+
+
+def decline_rate_by_geography(spark, root, as_of=None):
+    from cardlens.plans import questions
+    return questions.decline_rate_by_geography(silver(spark, root, *week(as_of), columns=("geography",)), as_of)
+
+
+def best_solution(spark, root, as_of=None):
+    from cardlens.plans import questions
+    return questions.best_solution(silver(spark, root, *week(as_of), decisions_=SOLUTIONS,
+                                          columns=("amount",)), as_of)
+
+
+def high_value_approved(spark, root, as_of=None):
+    from cardlens.plans import questions
+    return questions.high_value_approved(silver(spark, root, *day(as_of), decisions_=RISK + SOLUTIONS,
+                                                columns=("amount", "geography")), as_of)
+
+
+def approval_3ds_brief(spark, root, as_of=None):
+    from cardlens.plans import questions
+    return questions.approval_3ds_brief(silver(spark, root, *week(as_of), columns=("requires_3ds", "amount")),
+                                        as_of)
+
+
+def retry_success_rate(spark, root, as_of=None):
+    from cardlens.plans import questions
+    return questions.retry_success_rate(silver(spark, root, *week(as_of), where=is_retry(), columns=(
+        "retry_attempt", "amount")), as_of)
+
+
+def retry_recovered_revenue(spark, root, as_of=None):
+    from cardlens.plans import questions
+    return questions.retry_recovered_revenue(silver(spark, root, *week(as_of), where=is_retry(), columns=(
+        "retry_attempt", "amount")), as_of)
+
+
+def best_retry_reasons(spark, root, as_of=None):
+    from cardlens.plans import questions
+    return questions.best_retry_reasons(linked(spark, root, *week(as_of)), as_of)
+
+
+def ticket_by_category(spark, root, as_of=None):
+    from cardlens.plans import questions
+    return questions.ticket_by_category(silver(spark, root, *week(as_of), attributes=("merchant_category",),
+                                               columns=("amount", "merchant_id")), as_of)
+
+
+def border_brief(spark, root, as_of=None):
+    from cardlens.plans import questions
+    return questions.border_brief(silver(spark, root, *week(as_of), columns=("is_cross_border", "fraud_score")),
+                                  as_of)
+
+
+def high_risk_approved_brief(spark, root, as_of=None):
+    from cardlens.plans import questions
+    return questions.high_risk_approved_brief(silver(spark, root, *day(as_of), decisions_=RISK + SOLUTIONS,
+                                                     columns=("amount", "geography", "fraud_score")), as_of)
+
+
+def risk_by_geography(spark, root, as_of=None):
+    from cardlens.plans import questions
+    return questions.risk_by_geography(silver(spark, root, *week(as_of), decisions_=RISK,
+                                              columns=("geography",)), as_of)
+
+
+def low_risk_declined_brief(spark, root, as_of=None):
+    from cardlens.plans import questions
+    return questions.low_risk_declined_brief(silver(spark, root, *day(as_of), decisions_=RISK + SOLUTIONS, columns=(
+        "amount", "geography", "decline_reason_code", "decline_reason_description")), as_of)
+
+
+def decline_cost_by_category(spark, root, as_of=None):
+    from cardlens.plans import questions
+    return questions.decline_cost_by_category(silver(spark, root, *week(as_of), attributes=("merchant_category",),
+                                                     columns=("amount",)), as_of)
+
+
+def kpi_top_reasons(spark, root, as_of=None):
+    from cardlens.plans import questions
+    return questions.kpi_top_reasons(silver(spark, root, *midnight_bounds(as_of, 7),
+                                            columns=("decline_reason_description",)), as_of)
+
+
+def reason_by_hour(spark, root):
+    from cardlens.plans import questions
+    return questions.reason_by_hour(silver(spark, root, columns=(
+        "hour_of_day", "decline_reason_code", "decline_reason_description")))
+
+
+def reason_hour_pivot(spark, root):
+    from cardlens.plans import questions
+    return questions.reason_hour_pivot(silver(spark, root, columns=("hour_of_day", "decline_reason_description")))
+
+
+def daily_decline_rate(spark, root):
+    return declines.daily_decline_rate(silver(spark, root, columns=()))
