@@ -453,7 +453,7 @@ def build_silver(spark, root):
     from cardlens.plans.silver import build_silver as build
     tx, ch, m = tables(spark, root, "card_txns", "cardholders", "merchants")
     path = _workspace(spark, "silver") + "/silver"
-    (build(valid_transactions(tx), ch, m).write.mode("errorifexists")
+    (build(valid_transactions(tx), ch, m).hint("rebalance", "event_date").write.mode("errorifexists")
      .partitionBy("event_date").parquet(path))
     return spark.read.parquet(path)
 
@@ -783,7 +783,8 @@ def dashboard_refresh(spark, root, as_of=None):
     from cardlens.sources.writers import publish_gold
     tx, ch, m = tables(spark, root, "card_txns", "cardholders", "merchants")
     base = _workspace(spark, "dashboards")
-    (build(valid_transactions(tx), ch, m).write.partitionBy("event_date").parquet(f"{base}/silver"))
+    (build(valid_transactions(tx), ch, m).hint("rebalance", "event_date")
+     .write.partitionBy("event_date").parquet(f"{base}/silver"))
     snap = spark.read.parquet(f"{base}/silver")
     parents = snap.select("transaction_id", "timestamp", "decline_reason_code", "decline_reason_description",
                           "hour_of_day", "day_of_week", "day_of_month", "is_weekend")

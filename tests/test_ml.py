@@ -66,6 +66,15 @@ def test_planted_signal_is_found_and_model_reloads(spark):
     assert again.where(F.abs(F.col("score") - F.col("again")) > 1e-12).count() == 0
 
 
+def test_approval_model_is_no_worse_than_the_rule(spark, sf):
+    tm = jobs._trained_approval(spark, sf)
+    rule = jobs.approval_probability(spark, sf)
+    same_rows = tm.test.select("transaction_id", "target_approved").join(rule, "transaction_id")
+    rule_auc = T.classification_metrics(same_rows.withColumnRenamed("predicted_approval_probability", "score"),
+                                        "target_approved")["auc"]
+    assert tm.metrics["auc"] >= rule_auc - 0.02
+
+
 def test_approval_model_beats_rule_and_risk_model_fits(spark, sf):
     metrics = {r.metric: r.value for r in jobs.train_approval_model(spark, sf).collect()}
     assert set(metrics) == {"accuracy", "precision", "recall", "f1", "auc"}
