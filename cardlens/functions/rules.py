@@ -411,6 +411,11 @@ def aml_severity(status: Column) -> Column:
     return expr
 
 
+def aml_status_name(severity: Column) -> Column:
+    """The status named by a severity from ``aml_severity``."""
+    return lookup({i: name for i, name in enumerate(codes.AML_STATUS_ORDER)}, severity)
+
+
 def merchant_derived_risk(mcc: Column, age_months: Column, size: Column) -> Column:
     score = (F.lit(50)
              + F.when(F.coalesce(mcc.isin(*codes.HIGH_RISK_MCCS), F.lit(False)), 30).otherwise(0)

@@ -55,10 +55,16 @@ def month(as_of=None):
     return rolling_bounds(as_of, days=declines.MONTH)
 
 
+# Retry columns the retry reports and retry features read.
+RETRY_COLUMNS = ["original_transaction_id", "timestamp", "is_approved", "amount", "retry_attempt",
+                 "cardholder_id", "merchant_id", "fraud_score", "geography", "hour_of_day", "day_of_week",
+                 "is_weekend", "is_cross_border"]
+
+
 def linked(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """Valid retries in [start, end] joined to their valid parents (parents at any time)."""
     (tx,) = tables(spark, root, "card_txns")
-    retry_rows = valid_transactions(tx, start, end, where=is_retry())
+    retry_rows = valid_transactions(tx, start, end, columns=RETRY_COLUMNS, where=is_retry())
     parents = valid_transactions(tx, columns=[
         "timestamp", "decline_reason_code", "decline_reason_description", "hour_of_day",
         "day_of_week", "day_of_month", "is_weekend"])
@@ -240,8 +246,10 @@ def retry_timing_curve(spark, root):
 def link_retries(spark, root, as_of=None):
     (tx,) = tables(spark, root, "card_txns")
     start, end = week(as_of)
-    retry_rows = valid_transactions(tx, start, end, where=is_retry())
-    return link_retry_rows(retry_rows, valid_transactions(tx))
+    retry_rows = valid_transactions(tx, start, end, columns=RETRY_COLUMNS, where=is_retry())
+    return link_retry_rows(retry_rows, valid_transactions(tx, columns=[
+        "timestamp", "decline_reason_code", "decline_reason_description", "hour_of_day", "day_of_week",
+        "day_of_month", "is_weekend"]))
 
 
 # --- Whole-table analyses and gold tables -------------------------------------

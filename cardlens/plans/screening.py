@@ -12,14 +12,14 @@ from cardlens.operators.quality import dedupe
 def latest_fraud_signal(signals: DataFrame) -> DataFrame:
     """The latest scoring per transaction (re-sends are identical copies).
 
-    A max-by aggregate on the transaction id: partial aggregation keeps one
-    candidate per id and map task, so re-scored transactions cost little.
+    One max-by per field, ordered by the fixed-width ``scored_at``: every
+    buffer is fixed-width, so this plans as a hash aggregate whose partial
+    phase keeps one candidate per id and map task. Rows equal in (id,
+    scored_at) are identical, so the fields always come from one scoring.
     """
-    fields = ["fraud_score", "card_testing_pattern", "account_takeover_pattern",
-              "synthetic_identity_pattern", "scored_at"]
+    fields = ["fraud_score", "card_testing_pattern", "account_takeover_pattern", "synthetic_identity_pattern"]
     return (signals.groupBy("transaction_id")
-            .agg(F.max_by(F.struct(*fields), F.col("scored_at")).alias("s"))
-            .select("transaction_id", *[F.col(f"s.{f}").alias(f) for f in fields]))
+            .agg(*[F.max_by(f, "scored_at").alias(f) for f in fields], F.max("scored_at").alias("scored_at")))
 
 
 def fraud_screen(valid: DataFrame, signals: DataFrame) -> DataFrame:
@@ -43,14 +43,19 @@ def aml_screen(screenings: DataFrame, cardholders: DataFrame, merchants: DataFra
     jurisdiction = rules.high_risk_jurisdiction(F.col("country"))
     status = rules.aml_status(F.col("ofac_match"), F.col("un_sanctions_match"), F.col("eu_sanctions_match"),
                               F.col("pep_match"), jurisdiction, F.col("aml_risk_score"))
+    severity = rules.aml_severity(status)
+    # Latest screening per id; among equal dates the most severe status. The
+    # ordering key packs (date, severity) into one long, so every max-by has a
+    # fixed-width buffer and the aggregate is hash-based.
+    order = F.unix_micros("screening_date") * 4 + (F.lit(3) - severity)
     scored = screenings.select("entity_id", "screening_date", jurisdiction.alias("high_risk_jurisdiction"),
-                               status.alias("aml_status"))
-    # Latest screening per id; among equal dates the most severe status.
+                               severity.alias("severity"), order.alias("order"))
     latest = (scored.groupBy("entity_id")
-              .agg(F.max_by(F.struct("high_risk_jurisdiction", "aml_status", "screening_date"),
-                            F.struct(F.col("screening_date"), -rules.aml_severity(F.col("aml_status"))))
-                   .alias("s"))
-              .select("entity_id", "s.high_risk_jurisdiction", "s.aml_status", "s.screening_date"))
+              .agg(F.max_by("high_risk_jurisdiction", "order").alias("high_risk_jurisdiction"),
+                   F.max_by("severity", "order").alias("severity"),
+                   F.max_by("screening_date", "order").alias("screening_date"))
+              .select("entity_id", "high_risk_jurisdiction",
+                      rules.aml_status_name(F.col("severity")).alias("aml_status"), "screening_date"))
     return (entities.join(latest, "entity_id", "left")
             .select("entity_id", "entity_type", "high_risk_jurisdiction", "aml_status", "screening_date")
             .orderBy("entity_type", "entity_id"))
