@@ -815,14 +815,23 @@ def dashboard_refresh(spark, root, as_of=None):
     reports["retries"]["retry_by_merchant"] = retries.retry_by_merchant(snap, m, as_of)
     for n in ("retry_by_reason", "retry_by_delay_bucket", "retry_insufficient_funds"):
         reports["retries"][n] = getattr(retries, n)(link, as_of)
-    out = None
-    for board, items in reports.items():
-        for name, df in items.items():
-            written = publish_gold(df, f"{base}/gold/{board}/{name}")
-            row = written.agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(board).alias("dashboard"), F.lit(name).alias("report"),
-                F.lit(DASHBOARD_SCHEDULE[board]).alias("refresh_minutes"), "rows")
-            out = row if out is None else out.unionByName(row)
+    # The reports are independent Spark jobs over one snapshot; submitting them from a few driver
+    # threads lets the scheduler run them side by side instead of one after another.
+    from concurrent.futures import ThreadPoolExecutor
+    tasks = [(board, name, df) for board, items in reports.items() for name, df in items.items()]
+
+    def publish(task):
+        board, name, df = task
+        written = publish_gold(df, f"{base}/gold/{board}/{name}")
+        return written.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(board).alias("dashboard"), F.lit(name).alias("report"),
+            F.lit(DASHBOARD_SCHEDULE[board]).alias("refresh_minutes"), "rows")
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        parts = list(pool.map(publish, tasks))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out.orderBy("dashboard", "report")
 
 

@@ -51,7 +51,18 @@ def in_window(ts: Column, start: datetime | None, end: datetime | None,
 
 def filter_window(df: DataFrame, start: datetime | None, end: datetime | None,
                   column: str = "timestamp") -> DataFrame:
-    """Keep rows whose event time lies in [start, end] (open ends when None)."""
+    """Keep rows whose event time lies in [start, end] (open ends when None).
+
+    On tables partitioned by ``event_date`` (the UTC date of the event time)
+    the same bounds are also applied to the partition column, so whole days
+    outside the window are pruned before any file is opened.
+    """
     if start is None and end is None:
         return df
-    return df.where(in_window(F.col(column), start, end))
+    cond = in_window(F.col(column), start, end)
+    if column == "timestamp" and "event_date" in df.columns:
+        if start is not None:
+            cond = cond & (F.col("event_date") >= F.lit(start.astimezone(timezone.utc).date()))
+        if end is not None:
+            cond = cond & (F.col("event_date") <= F.lit(end.astimezone(timezone.utc).date()))
+    return df.where(cond)
