@@ -1,0 +1,19 @@
+"""Ordering helpers for reports: sorts, top-k and previews that always repeat."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+
+
+def top_k(df: DataFrame, order: list[Column | str], k: int, tie_breaker: str | None = None) -> DataFrame:
+    """The first k rows in ``order``; a unique tie-breaker makes the cut deterministic.
+
+    Sort-then-limit plans as a per-partition top-k followed by one small merge.
+    """
+    keys = list(order) + ([tie_breaker] if tie_breaker else [])
+    return df.orderBy(*keys).limit(k)
+
+
+def preview_rows(df: DataFrame, n: int, key: str) -> DataFrame:
+    """A small sample that is the same on every run: the first n rows by key."""
+    return df.orderBy(key).limit(n)

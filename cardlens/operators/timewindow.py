@@ -66,3 +66,20 @@ def filter_window(df: DataFrame, start: datetime | None, end: datetime | None,
         if end is not None:
             cond = cond & (F.col("event_date") <= F.lit(end.astimezone(timezone.utc).date()))
     return df.where(cond)
+
+
+def filter_slice(df: DataFrame, start_date=None, end_date=None, geographies=None) -> DataFrame:
+    """Restrict a report's input to a date range (UTC dates, inclusive) and a set of geographies."""
+    cond = F.lit(True)
+    day = F.to_date("timestamp")
+    if start_date is not None:
+        cond = cond & (day >= F.lit(start_date))
+        if "event_date" in df.columns:
+            cond = cond & (F.col("event_date") >= F.lit(start_date))
+    if end_date is not None:
+        cond = cond & (day <= F.lit(end_date))
+        if "event_date" in df.columns:
+            cond = cond & (F.col("event_date") <= F.lit(end_date))
+    if geographies:
+        cond = cond & F.col("geography").isin(*geographies)
+    return df.where(cond)
