@@ -50,3 +50,19 @@ def test_shares_sum_to_one_and_probabilities_in_range(spark, sf):
     fraud_retried = jobs.retry_decision(spark, sf).join(
         jobs.classify_declines(spark, sf).where(F.col("cause_group") == "FRAUD_RELATED"), "transaction_id")
     assert fraud_retried.where(F.col("should_retry")).count() == 0
+
+
+def test_approximate_reach_within_allowed_error(spark, data_dir):
+    import os
+
+    from cardlens.plans.declines_sql import DECLINE_REACH_EXACT
+    from tests.oracle import duck
+    for folder in ("sf0.01", "odd"):
+        root = os.path.join(data_dir, folder)
+        exact = {r[0]: r for r in duck(root).execute(DECLINE_REACH_EXACT).fetchall()}
+        for row in jobs.decline_reach_approx(spark, root).collect():
+            _, n, ch, m = exact[row.geography]
+            assert row.decline_count == n
+            for got, want in ((row.approx_cardholders, ch), (row.approx_merchants, m)):
+                assert got <= row.decline_count
+                assert abs(got - want) <= (1 if want < 20 else 0.05 * want)
