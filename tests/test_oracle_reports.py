@@ -5,11 +5,11 @@ import os
 import pytest
 
 from cardlens import jobs
-from cardlens.plans import approvals_sql, business_sql, decisions_sql, declines_sql, retries_sql
+from cardlens.plans import approvals_sql, business_sql, decisions_sql, declines_sql, questions_sql, retries_sql
 from tests.oracle import compare, duck
 
 CASES = {}
-for _module in (approvals_sql, declines_sql, retries_sql, decisions_sql, business_sql):
+for _module in (approvals_sql, declines_sql, retries_sql, decisions_sql, business_sql, questions_sql):
     CASES.update(_module.REFERENCE_SQL)
 
 
