@@ -183,3 +183,67 @@ REFERENCE_SQL = {
     "stream_approval_by_solution": STREAM_APPROVAL_BY_SOLUTION,
     "stream_decline_analysis": STREAM_DECLINE_ANALYSIS,
 }
+
+MERCHANT_PROFILE = """
+WITH m AS (SELECT DISTINCT * FROM merchants), n AS (SELECT count(*) AS total FROM m),
+c AS (SELECT 'merchant_size' AS dimension, merchant_size AS value, count(*) AS merchants FROM m GROUP BY 2
+      UNION ALL SELECT 'geography', geography, count(*) FROM m GROUP BY 2
+      UNION ALL SELECT 'category', category, count(*) FROM m GROUP BY 2
+      UNION ALL SELECT 'capability', 'threeds_enabled', count(*) FILTER (WHERE threeds_enabled) FROM m
+      UNION ALL SELECT 'capability', 'network_token_enabled', count(*) FILTER (WHERE network_token_enabled) FROM m
+      UNION ALL SELECT 'capability', 'pci_compliant', count(*) FILTER (WHERE pci_compliant) FROM m),
+r AS (SELECT *, row_number() OVER (PARTITION BY dimension ORDER BY merchants DESC, value NULLS FIRST) AS rk FROM c),
+counts AS (SELECT dimension, value, merchants, merchants / total AS share, NULL::DOUBLE AS stat_value
+           FROM r, n WHERE dimension <> 'category' OR rk <= 10),
+s AS (SELECT count(risk_score)::DOUBLE AS c, avg(risk_score)::DOUBLE AS mu, stddev_samp(risk_score) AS sd,
+             min(risk_score)::DOUBLE AS lo, quantile_cont(risk_score, 0.25) AS q1, quantile_cont(risk_score, 0.5) AS q2,
+             quantile_cont(risk_score, 0.75) AS q3, max(risk_score)::DOUBLE AS hi FROM m),
+stats AS (SELECT 'risk_score' AS dimension, v.value, NULL::BIGINT AS merchants, NULL::DOUBLE AS share, v.stat_value
+          FROM s, (VALUES ('count', 0), ('mean', 1), ('std', 2), ('min', 3), ('p25', 4), ('p50', 5), ('p75', 6),
+                          ('max', 7)) AS k(value, i),
+               LATERAL (SELECT k.value, [s.c, s.mu, s.sd, s.lo, s.q1, s.q2, s.q3, s.hi][k.i + 1]::DOUBLE AS stat_value) v)
+SELECT * FROM counts UNION ALL SELECT * FROM stats ORDER BY dimension, value NULLS FIRST
+"""
+
+PERIOD_METRICS = f"""
+WITH {VALID_TX},
+w AS (SELECT *, timestamp BETWEEN {AS_OF} - INTERVAL 7 DAY AND {AS_OF} AS cur,
+             timestamp >= {AS_OF} - INTERVAL 14 DAY AND timestamp < {AS_OF} - INTERVAL 7 DAY AS prev FROM tx),
+a AS (SELECT count(*) FILTER (WHERE cur) AS n, count(*) FILTER (WHERE cur AND is_approved) AS ok,
+             count(*) FILTER (WHERE prev) AS pn, count(*) FILTER (WHERE prev AND is_approved) AS pok,
+             avg(amount::DOUBLE) FILTER (WHERE cur) AS avg_amount FROM w),
+s AS (SELECT DISTINCT transaction_id, is_approved, trim(x) AS solution
+      FROM w, unnest(string_split(payment_solutions_applied, ',')) AS u(x) WHERE cur AND trim(x) <> ''),
+b AS (SELECT solution, count(*) AS uses, (count(*) FILTER (WHERE is_approved)) / count(*) AS rate FROM s GROUP BY 1)
+SELECT n AS total_transactions, ok AS approved_transactions, ok / nullif(n, 0) AS approval_rate, avg_amount,
+       pok / nullif(pn, 0) AS previous_approval_rate, ok / nullif(n, 0) - pok / nullif(pn, 0) AS rate_change,
+       (SELECT solution FROM b ORDER BY rate DESC, uses DESC, solution LIMIT 1) AS best_solution
+FROM a
+"""
+
+DECLINE_RECOMMENDATIONS = f"""
+WITH {VALID_TX}, c AS (
+  SELECT CASE decline_reason_code WHEN '51' THEN 'INSUFFICIENT_FUNDS' WHEN '05' THEN 'ISSUER_POLICY'
+           WHEN '41' THEN 'FRAUD_LOST_CARD' WHEN '43' THEN 'FRAUD_STOLEN_CARD' WHEN '54' THEN 'EXPIRED_CARD'
+           WHEN '57' THEN 'ISSUER_RESTRICTION' WHEN '59' THEN 'FRAUD_SUSPECTED' WHEN '61' THEN 'LIMIT_EXCEEDED'
+           WHEN '65' THEN 'LIMIT_EXCEEDED' END AS root_cause, count(*) AS affected_transactions
+  FROM tx WHERE NOT is_approved GROUP BY 1),
+p AS (SELECT * FROM (VALUES
+  ('INSUFFICIENT_FUNDS', 'HIGH', 'Schedule smart retries 24 to 72 hours later', '30-40% of these declines recovered'),
+  ('FRAUD_LOST_CARD', 'CRITICAL', 'Review fraud thresholds and add 3-D Secure', '15-20% fewer false positives'),
+  ('FRAUD_STOLEN_CARD', 'CRITICAL', 'Review fraud thresholds and add 3-D Secure', '15-20% fewer false positives'),
+  ('FRAUD_SUSPECTED', 'CRITICAL', 'Review fraud thresholds and add 3-D Secure', '15-20% fewer false positives'),
+  ('EXPIRED_CARD', 'MEDIUM', 'Refresh card details through an account updater', '70-80% of these declines recovered'),
+  ('LIMIT_EXCEEDED', 'MEDIUM', 'Offer split payments or another method', '25-35% of these declines recovered'),
+  ('ISSUER_POLICY', 'HIGH', 'Work with issuers and route to other acquirers', '10-15% better approval'),
+  ('ISSUER_RESTRICTION', 'HIGH', 'Work with issuers and route to other acquirers', '10-15% better approval'))
+  AS t(root_cause, priority, action, expected_impact))
+SELECT p.root_cause, priority, action, expected_impact, affected_transactions
+FROM c JOIN p ON c.root_cause = p.root_cause ORDER BY affected_transactions DESC, p.root_cause
+"""
+
+REFERENCE_SQL.update({
+    "merchant_profile": MERCHANT_PROFILE,
+    "period_metrics": PERIOD_METRICS,
+    "decline_recommendations": DECLINE_RECOMMENDATIONS,
+})

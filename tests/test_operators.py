@@ -85,3 +85,35 @@ def test_valid_transactions_keeps_one_copy(spark, sf):
     clean = tx.join(bad, "transaction_id", "left_anti").select("transaction_id").distinct()
     assert clean.count() == valid.count()
     assert bad.where(F.size("violations") == 0).count() == 0
+
+
+def test_cardholder_fold_matches_sequential_python(spark, sf):
+    """The distributed fold against a plain sequential loop over the whole table."""
+    from cardlens import jobs
+    from cardlens.sources.tables import read_table
+    ch = read_table(spark, sf, "cardholders").dropDuplicates(["cardholder_id"]).toPandas()
+    tx = jobs.silver(spark, sf, columns=("cardholder_id", "amount")).toPandas()
+    tx = tx.sort_values(["cardholder_id", "timestamp", "transaction_id"])
+    state = {r.cardholder_id: [r.historical_approval_rate, r.avg_transaction_amount, r.historical_decline_count,
+                               r.last_transaction_date] for r in ch.itertuples()}
+    q4, q2 = Decimal("0.0001"), Decimal("0.01")
+    from decimal import ROUND_HALF_UP
+    for r in tx.itertuples():
+        if r.cardholder_id not in state:
+            continue
+        s = state[r.cardholder_id]
+        o = Decimal(1 if r.is_approved else 0)
+        if s[0] is not None and s[0] == s[0]:
+            s[0] = (Decimal("0.1") * o + Decimal("0.9") * Decimal(s[0])).quantize(q4, rounding=ROUND_HALF_UP)
+        s[1] = (Decimal("0.1") * Decimal(r.amount) + Decimal("0.9") * Decimal(s[1])).quantize(q2, rounding=ROUND_HALF_UP)
+        s[2] = s[2] + (0 if r.is_approved else 1)
+        s[3] = r.timestamp
+    got = {r.cardholder_id: r for r in jobs.update_cardholder_stats(spark, sf).collect()}
+    assert set(got) == set(state)
+    for cid, (rate, avg, n, last) in state.items():
+        g = got[cid]
+        if rate is None or rate != rate:
+            assert g.historical_approval_rate is None
+        else:
+            assert g.historical_approval_rate == Decimal(rate).quantize(q4)
+        assert g.avg_transaction_amount == Decimal(avg).quantize(q2) and g.historical_decline_count == n
