@@ -91,3 +91,12 @@ def test_retry_model_and_scoring(spark, sf):
     scored = jobs.score_retries(spark, sf)
     assert scored.where((F.col("retry_success_probability") < 0) | (F.col("retry_success_probability") > 1)
                         ).count() == 0
+
+
+def test_stream_scores_equal_batch_scores(spark, sf):
+    streamed = jobs.stream_score_approval(spark, sf)
+    batch = jobs.score_approval(spark, sf)
+    assert streamed.count() == streamed.select("transaction_id").distinct().count()
+    joined = streamed.alias("s").join(batch.alias("b"), "transaction_id", "full_outer")
+    assert joined.where(F.col("s.approval_score").isNull() | F.col("b.approval_score").isNull()).count() == 0
+    assert joined.where(F.abs(F.col("s.approval_score") - F.col("b.approval_score")) > 1e-9).count() == 0
