@@ -264,3 +264,25 @@ REFERENCE_SQL = {
     "check_transaction_constraints": CHECK_TRANSACTION_CONSTRAINTS,
     "stream_new_transactions": STREAM_NEW_TRANSACTIONS,
 }
+
+RETRY_DECISION = f"""
+WITH {RISK_TX}, d AS (SELECT *, {APPROVAL_PROBABILITY} AS p, {_H} AS h FROM rtx
+                      WHERE NOT is_approved AND timestamp <= {AS_OF}),
+c AS (SELECT transaction_id,
+  CASE WHEN decline_reason_code IN ('41', '43', '59', '63') THEN 0 WHEN decline_reason_code = '54' THEN 1
+       WHEN retry_attempt >= 3 THEN 2 WHEN p < 0.30 THEN 3
+       WHEN decline_reason_code = '51' AND h < 24 THEN 4 WHEN decline_reason_code = '51' AND h < 72 THEN 5
+       WHEN decline_reason_code IN ('61', '65') THEN 6 WHEN decline_reason_code IN ('05', '57', '62') THEN 7
+       ELSE 8 END AS line FROM d)
+SELECT transaction_id, line >= 4 AS should_retry,
+  CASE line WHEN 4 THEN 24 WHEN 5 THEN 48 WHEN 6 THEN 24 WHEN 7 THEN 6 WHEN 8 THEN 24 END::INTEGER
+    AS recommended_delay_hours,
+  CASE line WHEN 0 THEN 'Fraud-related decline; never retried' WHEN 1 THEN 'Expired card; update the card instead'
+    WHEN 2 THEN 'Retry limit reached' WHEN 3 THEN 'Approval probability below 0.30'
+    WHEN 4 THEN 'Insufficient funds; retry after 24 hours' WHEN 5 THEN 'Insufficient funds; retry after 48 hours'
+    WHEN 6 THEN 'Limit exceeded; retry after 24 hours' WHEN 7 THEN 'Issuer decline; retry after 6 hours'
+    ELSE 'Standard retry after 24 hours' END AS reason
+FROM c
+"""
+
+REFERENCE_SQL["retry_decision"] = RETRY_DECISION
