@@ -1,6 +1,6 @@
 """Reference SQL of the KPIs, what-if estimates, alerts, profiles and windowed gold (DuckDB)."""
 
-from cardlens.plans.sql_text import AS_OF, APPROVAL_PROBABILITY, RISK_TX, SOLUTIONS, VALID_TX, lookback, utc
+from cardlens.plans.sql_text import AS_OF, APPROVAL_PROBABILITY, RISK_TX, VALID_TX, lookback, utc
 
 _SINCE_7 = f"timestamp BETWEEN TIMESTAMPTZ '2025-09-28 00:00:00+00' AND {AS_OF}"
 _SINCE_30 = f"timestamp BETWEEN TIMESTAMPTZ '2025-09-05 00:00:00+00' AND {AS_OF}"
@@ -146,8 +146,6 @@ SELECT transaction_id,
 FROM tx
 """
 
-_WINDOWED = "time_bucket(INTERVAL 5 MINUTE, {t}) AS window_start"
-
 STREAM_APPROVAL_BY_GEOGRAPHY = f"""
 WITH {RISK_TX}, w AS (SELECT *, time_bucket(INTERVAL 5 MINUTE, timestamp, TIMESTAMPTZ '1970-01-01 00:00:00+00')
                                AS ws, {APPROVAL_PROBABILITY} AS prob FROM rtx),

@@ -149,12 +149,6 @@ def retry_by_merchant(silver: DataFrame, merchants: DataFrame, as_of=None, min_r
             .orderBy(F.desc("recovered_revenue"), "merchant_id").limit(top))
 
 
-def hours_since(as_of) -> Column:
-    """Whole seconds from the event to the reporting instant / 3600, unrounded."""
-    from cardlens.operators.timewindow import to_instant
-    return rules.whole_hours_between(F.col("timestamp"), F.lit(to_instant(as_of)))
-
-
 def retry_queue(silver: DataFrame, as_of=None, min_probability: float = 0.30, top: int = 1000) -> DataFrame:
     """Retryable first-attempt declines of the last 7 days, most urgent first."""
     start, end = rolling_bounds(as_of, days=WEEK)

@@ -117,3 +117,47 @@ def test_cardholder_fold_matches_sequential_python(spark, sf):
         else:
             assert g.historical_approval_rate == Decimal(rate).quantize(q4)
         assert g.avg_transaction_amount == Decimal(avg).quantize(q2) and g.historical_decline_count == n
+
+
+def test_constraint_modes_split_and_fail(spark, sf):
+    import pytest as _pytest
+
+    from cardlens.operators.quality import ConstraintViolation, enforce_constraints
+    from cardlens.sources.tables import read_table
+    tx = read_table(spark, sf, "card_txns")
+    good, bad = enforce_constraints(tx, "split")
+    assert good.count() + bad.count() == tx.count()
+    assert bad.where(F.size("violations") == 0).count() == 0
+    with _pytest.raises(ConstraintViolation):
+        enforce_constraints(tx, "fail")
+    enforce_constraints(good, "fail")
+
+
+def test_slice_filter_and_dimension_merge(spark, sf):
+    from datetime import date
+
+    from cardlens import jobs
+    from cardlens.operators.cardholder_stats import merge_into_dimension
+    from cardlens.operators.timewindow import filter_slice
+    from cardlens.sources.tables import read_table
+    s = jobs.silver(spark, sf, columns=("geography",))
+    sliced = filter_slice(s, date(2025, 9, 10), date(2025, 9, 12), ["US", "EU"])
+    assert sliced.where(~F.col("geography").isin("US", "EU")).count() == 0
+    days = {r[0] for r in sliced.select(F.to_date("timestamp")).distinct().collect()}
+    assert days and days <= {date(2025, 9, 10), date(2025, 9, 11), date(2025, 9, 12)}
+    ch = read_table(spark, sf, "cardholders")
+    merged = merge_into_dimension(ch, jobs.update_cardholder_stats(spark, sf))
+    assert merged.columns == ch.columns
+    assert merged.count() == ch.select("cardholder_id").distinct().count()
+
+
+def test_basic_profile_batch_matches_policy(spark, sf):
+    from cardlens import jobs
+    from cardlens.plans.silver import build_silver_basic
+    from cardlens.sources.tables import read_table
+    tx = valid_transactions(read_table(spark, sf, "card_txns"))
+    basic = build_silver_basic(tx, read_table(spark, sf, "cardholders"), read_table(spark, sf, "merchants"))
+    got = basic.select("transaction_id", "recommended_payment_solution")
+    want = jobs.recommend_solutions_basic(spark, sf)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert {"card_type", "merchant_size", "watermark_time", "approval_probability"} <= set(basic.columns)
