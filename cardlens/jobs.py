@@ -26,6 +26,10 @@ PROBABILITY = ("predicted_approval_probability",)
 
 
 def tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
+    """Typed reads of the named tables. Event times are UTC instants and every calendar
+    field (dates, hours, weekdays) is a UTC one, so the session zone is pinned to UTC."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return [read_table(spark, root, n) for n in names]
 
 

@@ -66,3 +66,13 @@ def test_approximate_reach_within_allowed_error(spark, data_dir):
             for got, want in ((row.approx_cardholders, ch), (row.approx_merchants, m)):
                 assert got <= row.decline_count
                 assert abs(got - want) <= (1 if want < 20 else 0.05 * want)
+
+
+def test_jobs_pin_the_session_zone(spark, sf):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = jobs.decline_daily_trend(spark, sf).collect()
+        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert rows == jobs.decline_daily_trend(spark, sf).collect()
