@@ -831,7 +831,7 @@ def dashboard_refresh(spark, root, as_of=None):
             F.lit(board).alias("dashboard"), F.lit(name).alias("report"),
             F.lit(DASHBOARD_SCHEDULE[board]).alias("refresh_minutes"), "rows")
 
-    with ThreadPoolExecutor(max_workers=6) as pool:
+    with ThreadPoolExecutor(max_workers=12) as pool:
         parts = list(pool.map(publish, tasks))
     out = parts[0]
     for part in parts[1:]:
