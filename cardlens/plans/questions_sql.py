@@ -1,5 +1,7 @@
 """Reference SQL of the business questions, dimension loads and feature tables (DuckDB)."""
 
+from cardlens.functions.codes import REASON_DESCRIPTIONS
+from cardlens.plans import approvals_sql, retries_sql
 from cardlens.plans.sql_text import AS_OF, RISK_TX, SOLUTIONS, VALID_TX, avg2, lookback, pct, utc
 
 _APPROVAL_PCT = pct("count(*) FILTER (WHERE is_approved)", "count(*)")
@@ -247,3 +249,46 @@ REFERENCE_SQL.update({
     "period_metrics": PERIOD_METRICS,
     "decline_recommendations": DECLINE_RECOMMENDATIONS,
 })
+
+BEST_SOLUTION = (f"SELECT solution, total_transactions, approval_rate_pct FROM ({approvals_sql.APPROVAL_BY_SOLUTION}) "
+                 "ORDER BY approval_rate_pct DESC, solution")
+
+APPROVAL_3DS_BRIEF = (f"SELECT auth_type, total_transactions, approval_rate_pct FROM ({approvals_sql.APPROVAL_BY_3DS}) "
+                      "ORDER BY auth_type")
+
+RETRY_SUCCESS_RATE = ("SELECT total_retries, successful_retries, retry_success_rate_pct AS success_rate_pct "
+                      f"FROM ({retries_sql.RETRY_OVERVIEW})")
+
+RETRY_RECOVERED_REVENUE = f"SELECT recovered_revenue, successful_retries FROM ({retries_sql.RETRY_OVERVIEW})"
+
+TICKET_BY_CATEGORY = ("SELECT merchant_category, total_transactions, avg_amount, approval_rate_pct "
+                      f"FROM ({approvals_sql.APPROVAL_BY_CATEGORY}) "
+                      "ORDER BY total_transactions DESC, merchant_category NULLS FIRST")
+
+BORDER_BRIEF = ("SELECT transaction_location AS transaction_type, total_transactions, approval_rate_pct, "
+                f"avg_fraud_score FROM ({approvals_sql.APPROVAL_BY_BORDER}) ORDER BY transaction_type")
+
+HIGH_RISK_APPROVED_BRIEF = ("SELECT transaction_id, amount, composite_risk_score, fraud_score, recommended_solutions "
+                            f"FROM ({approvals_sql.HIGH_RISK_APPROVED.replace('LIMIT 100', 'LIMIT 50')}) "
+                            "ORDER BY composite_risk_score DESC, transaction_id")
+
+LOW_RISK_DECLINED_BRIEF = ("SELECT transaction_id, amount, composite_risk_score, decline_reason_description, geography "
+                           f"FROM ({approvals_sql.LOW_RISK_DECLINED.replace('LIMIT 100', 'LIMIT 50')}) "
+                           "ORDER BY composite_risk_score, transaction_id")
+
+REFERENCE_SQL.update({
+    "best_solution": BEST_SOLUTION,
+    "approval_3ds_brief": APPROVAL_3DS_BRIEF,
+    "retry_success_rate": RETRY_SUCCESS_RATE,
+    "retry_recovered_revenue": RETRY_RECOVERED_REVENUE,
+    "ticket_by_category": TICKET_BY_CATEGORY,
+    "border_brief": BORDER_BRIEF,
+    "high_risk_approved_brief": HIGH_RISK_APPROVED_BRIEF,
+    "low_risk_declined_brief": LOW_RISK_DECLINED_BRIEF,
+})
+
+REASON_HOUR_PIVOT = (f"WITH {VALID_TX} SELECT hour_of_day, " + ", ".join(
+    f"count(*) FILTER (WHERE decline_reason_description = '{d}') AS \"{d}\"" for d in REASON_DESCRIPTIONS.values())
+    + " FROM tx WHERE NOT is_approved GROUP BY hour_of_day ORDER BY hour_of_day")
+
+REFERENCE_SQL["reason_hour_pivot"] = REASON_HOUR_PIVOT
