@@ -5,13 +5,15 @@ import os
 import pytest
 
 from cardlens import jobs
-from cardlens.plans import approvals_sql, business_sql, decisions_sql, declines_sql, questions_sql, retries_sql
 from cardlens.operators import cardholder_stats_sql
+from cardlens.plans import (approvals_sql, business_sql, decisions_sql, declines_sql, publishing_sql,
+                            questions_sql, retries_sql)
 from cardlens.sources import export_sql, feed_sql
 from tests.oracle import compare, duck
 
 CASES = {}
-for _module in (approvals_sql, declines_sql, retries_sql, decisions_sql, business_sql, questions_sql, feed_sql, export_sql, cardholder_stats_sql):
+for _module in (approvals_sql, declines_sql, retries_sql, decisions_sql, business_sql, questions_sql,
+                publishing_sql, feed_sql, export_sql, cardholder_stats_sql):
     CASES.update(_module.REFERENCE_SQL)
 
 
