@@ -720,13 +720,18 @@ def model_impact(spark, root, as_of=None):
 
 def model_report(spark, root, as_of=None):
     from cardlens.ml import features as X, training as T
+    from concurrent.futures import ThreadPoolExecutor
     rows = _approval_rows(spark, root, *midnight_bounds(as_of, 7))
-    models = {
-        "approval": T.train_approval(rows),
-        "routing": T.train_routing(X.solution_success(rows)),
-        "risk": T.train_risk(rows),
-        "retry": T.train_retry(_retry_rows(spark, root)),
+    fits = {
+        "approval": lambda: T.train_approval(rows),
+        "routing": lambda: T.train_routing(X.solution_success(rows)),
+        "risk": lambda: T.train_risk(rows),
+        "retry": lambda: T.train_retry(_retry_rows(spark, root)),
     }
+    # The four fits are independent Spark jobs; driver threads let them share the cluster.
+    with ThreadPoolExecutor(max_workers=len(fits)) as pool:
+        futures = {name: pool.submit(fit) for name, fit in fits.items()}
+        models = {name: f.result() for name, f in futures.items()}
     return T.importance_report(models).orderBy("model", "rank")
 
 

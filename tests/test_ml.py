@@ -100,3 +100,15 @@ def test_stream_scores_equal_batch_scores(spark, sf):
     joined = streamed.alias("s").join(batch.alias("b"), "transaction_id", "full_outer")
     assert joined.where(F.col("s.approval_score").isNull() | F.col("b.approval_score").isNull()).count() == 0
     assert joined.where(F.abs(F.col("s.approval_score") - F.col("b.approval_score")) > 1e-9).count() == 0
+
+
+def test_model_report_ranks_normalised_importances(spark, sf):
+    report = jobs.model_report(spark, sf)
+    per_model = {r.model: r for r in report.groupBy("model").agg(
+        F.sum("importance").alias("total"), F.min("rank").alias("first"), F.count(F.lit(1)).alias("n"),
+        F.countDistinct("rank").alias("ranks"), F.first("primary_metric").alias("metric")).collect()}
+    assert set(per_model) == {"approval", "routing", "risk", "retry"}
+    for name, r in per_model.items():
+        assert abs(r.total - 1) < 1e-9 and r.first == 1 and r.ranks == r.n
+        assert r.metric == ("r2" if name == "risk" else "auc")
+    assert report.where(F.col("importance") < 0).count() == 0
