@@ -31,3 +31,23 @@ def test_silver_rules_run_without_python(spark, sf):
     plan = _plan(build_silver(valid_transactions(tx), ch, m))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert "SortAggregate" not in plan
+
+
+def test_dimension_broadcast_follows_the_size_threshold(spark, sf):
+    assert "BroadcastHashJoin" in _plan(jobs.approval_by_geography(spark, sf))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    old_aqe = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = jobs.approval_by_geography(spark, sf)
+        plan = _plan(df)
+        rows = sorted(map(tuple, df.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        if old_aqe is None:
+            spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+        else:
+            spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", old_aqe)
+    assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+    assert rows == sorted(map(tuple, jobs.approval_by_geography(spark, sf).collect()))
