@@ -65,3 +65,25 @@ def test_stream_silver_equals_batch_silver(spark, sf):
     assert sorted(streamed.columns) == cols
     assert streamed.select(cols).exceptAll(batch.select(cols)).count() == 0
     assert batch.select(cols).exceptAll(streamed.select(cols)).count() == 0
+
+
+def test_stream_silver_restart_drops_redeliveries(spark, sf):
+    tx, ch, m = (read_table(spark, sf, n) for n in ("card_txns", "cardholders", "merchants"))
+    cut = F.lit(datetime(2025, 9, 20, tzinfo=timezone.utc))
+    first = tx.where(F.col("ingested_at") < cut)
+    last_day = first.where(F.col("ingested_at") >= F.lit(datetime(2025, 9, 19, 12, tzinfo=timezone.utc)))
+    # The second batch also re-delivers copies of rows that arrived just before the first run stopped.
+    second = tx.where(F.col("ingested_at") >= cut).unionByName(last_day.limit(25))
+    work = tempfile.mkdtemp(prefix="stream-silver-restart-")
+    src, out, ck = (os.path.join(work, p) for p in ("src", "silver", "ck"))
+    for batch in (first, second):
+        batch.write.mode("append").parquet(src)
+        stream = flows.stream_source(spark, src, CARD_TXNS_SCHEMA, max_files_per_trigger=1)
+        flows.start(flows.silver_stream(stream, ch, m), out, ck, "1 second", True,
+                    partition_by=["event_date"]).awaitTermination()
+    got = spark.read.parquet(out).drop("processing_timestamp")
+    assert got.count() == got.select("transaction_id").distinct().count()
+    want = jobs.build_silver(spark, sf).drop("processing_timestamp")
+    cols = sorted(want.columns)
+    assert got.select(cols).exceptAll(want.select(cols)).count() == 0
+    assert want.select(cols).exceptAll(got.select(cols)).count() == 0
