@@ -29,3 +29,14 @@ def folder(request, data_dir):
 def test_report_matches_reference_sql(spark, folder, name):
     con = duck(folder)
     compare(getattr(jobs, name)(spark, folder), con, CASES[name])
+
+
+def test_parameterised_variants_match_sql(spark, data_dir):
+    sf = os.path.join(data_dir, "sf0.01")
+    con = duck(sf)
+    eu_sql = questions_sql.PERIOD_METRICS.replace(
+        "SELECT DISTINCT * FROM card_txns WHERE ", "SELECT DISTINCT * FROM card_txns WHERE geography = 'EU' AND ")
+    compare(jobs.period_metrics(spark, sf, geography="EU"), con, eu_sql)
+    code_sql = business_sql.REASON_DRILLDOWN.replace(
+        "FROM w WHERE decline_count >= 100", "FROM w WHERE decline_count >= 100 AND decline_reason_code = '51'")
+    compare(jobs.reason_drilldown(spark, sf, code="51"), con, code_sql)
