@@ -76,3 +76,13 @@ def test_jobs_pin_the_session_zone(spark, sf):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert rows == jobs.decline_daily_trend(spark, sf).collect()
+
+
+def test_retry_candidate_and_link_laws(spark, sf):
+    cands = jobs.expand_retry_candidates(spark, sf)
+    per = cands.groupBy("original_transaction_id").count()
+    assert per.where(F.col("count") != 6).count() == 0
+    assert per.count() == jobs.classify_declines(spark, sf).count()
+    links = jobs.link_retries(spark, sf)
+    assert links.count() == links.select("transaction_id").distinct().count()
+    assert links.where(F.col("retry_attempt") < 1).count() == 0
