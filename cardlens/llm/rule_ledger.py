@@ -106,7 +106,12 @@ def rule_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     """Documents with their measurements and ``failed_rules``, a long with one bit per rule."""
     measured = measure(docs, text).drop("failed_rules")
     bits = [F.when(F.expr(rule), F.lit(1 << k)).otherwise(0) for k, rule in enumerate(RULES.values())]
-    return measured.withColumn("failed_rules", reduce(lambda a, b: a.bitwiseOR(b), bits).cast("long"))
+    judged = measured.withColumn("failed_rules", reduce(lambda a, b: a.bitwiseOR(b), bits).cast("long"))
+    entry = [*MEASURES, "failed_rules"]
+    # One generated entry per document: a filter on it cannot move below the measuring, where Spark
+    # would evaluate each measure anew inside the condition.
+    return judged.select(*[F.col(f"`{c}`") for c in judged.columns if c not in entry],
+                         F.inline(F.array(F.struct(*entry))))
 
 
 def passes(policy: str, bits: str = "failed_rules") -> Column:

@@ -232,6 +232,9 @@ def _cut(data: np.ndarray, offsets: np.ndarray, gone: np.ndarray) -> list[pa.Arr
             pa.ListArray.from_arrays(pa.array(np.searchsorted(start, offsets).astype(np.int32)), spans), left]
 
 
-def text_of(kept: str = "kept") -> F.Column:
-    """The remaining bytes as text. Bytes of characters that a cut has split are left out."""
-    return F.decode(F.col(kept), "UTF-8")
+def text_without(found: DataFrame, text: str = "text") -> DataFrame:
+    """Replace the texts that lost bytes by what remains; bytes of characters cut in two are dropped."""
+    kept = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
+    columns = [c for c in found.columns if c not in StructType.fromDDL(FOUND).fieldNames()]
+    return found.withColumn(text, F.when(F.col("n_removed") > 0, kept).otherwise(F.col(text))).select(
+        *[F.col(f"`{c}`") for c in columns])
