@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -60,3 +61,8 @@ def workspace(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def source_workspace(spark: SparkSession, name: str, source: str) -> str:
+    """The folder under the checkpoint root that a job keeps for one source across runs."""
+    return f"{checkpoint_root(spark)}/{name}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"

@@ -87,3 +87,15 @@ def test_stream_silver_restart_drops_redeliveries(spark, sf):
     cols = sorted(want.columns)
     assert got.select(cols).exceptAll(want.select(cols)).count() == 0
     assert want.select(cols).exceptAll(got.select(cols)).count() == 0
+
+
+def test_stream_silver_keeps_rows_of_files_out_of_order(spark, sf):
+    source = tempfile.mkdtemp(prefix="stream-shuffled-")
+    for name in ("cardholders", "merchants"):
+        os.symlink(os.path.join(sf, f"{name}.parquet"), os.path.join(source, f"{name}.parquet"))
+    tx = read_table(spark, sf, "card_txns")
+    tx.repartition(40, F.xxhash64("transaction_id")).write.parquet(os.path.join(source, "card_txns.parquet"))
+    want = valid_transactions(tx).select("transaction_id")
+    for _ in range(2):  # the second call resumes and adds nothing
+        got = jobs.stream_silver(spark, source).select("transaction_id")
+        assert got.count() == want.count() and got.exceptAll(want).count() == 0
