@@ -60,7 +60,9 @@ def half_up_ratio(num: Column, den: Column, places: int) -> Column:
     scale = 10 ** places
     num = num.cast("decimal(38,0)")
     den = den.cast("decimal(38,0)")
-    q = F.floor((F.abs(num) * (2 * scale) + den) / (den * 2))
+    total = F.abs(num) * (2 * scale) + den
+    # Without the remainder the quotient is whole, and the division cannot round it up.
+    q = F.floor((total - total % (den * 2)) / (den * 2))
     signed = F.when(num < 0, -q).otherwise(q)
     return F.when(den > 0, signed.cast("double") / F.lit(float(scale)))
 
@@ -254,11 +256,14 @@ def recoverability(group: Column) -> Column:
 
 
 def group_action(group: Column) -> Column:
-    return lookup(codes.GROUP_ACTIONS, group)
+    """Whether to retry a decline of this cause group, and how many such declines recover."""
+    rate = F.round(recovery_rate(group) * 100).cast("int").cast("string")
+    return F.when(group.isin(*codes.FINAL_GROUPS), "No retry").otherwise(
+        F.concat(F.lit("Retry, "), rate, F.lit("% expected to recover")))
 
 
 def reason_action(code: Column) -> Column:
-    return lookup(codes.REASON_ACTIONS, code, codes.DEFAULT_REASON_ACTION)
+    return group_action(cause_group(code))
 
 
 # ---------------------------------------------------------------------------

@@ -1,6 +1,6 @@
 """Reference SQL of the KPIs, what-if estimates, alerts, profiles and windowed gold (DuckDB)."""
 
-from cardlens.plans.sql_text import AS_OF, APPROVAL_PROBABILITY, RISK_TX, VALID_TX, lookback, utc
+from cardlens.plans.sql_text import ADVICE, AS_OF, APPROVAL_PROBABILITY, CAUSE_GROUP, RISK_TX, VALID_TX, lookback, utc
 
 _SINCE_7 = f"timestamp BETWEEN TIMESTAMPTZ '2025-09-28 00:00:00+00' AND {AS_OF}"
 _SINCE_30 = f"timestamp BETWEEN TIMESTAMPTZ '2025-09-05 00:00:00+00' AND {AS_OF}"
@@ -111,17 +111,7 @@ p AS (SELECT decline_reason_code, sum(n) AS decline_count, sum(s)::DOUBLE / sum(
 w AS (SELECT *, decline_count / sum(decline_count) OVER () AS share FROM p)
 SELECT decline_reason_code, decline_count, share, avg_amount, top_geography, {_GROUP}::DOUBLE AS recovery_rate,
        {_GROUP} >= 0.5 AS recoverable,
-       CASE decline_reason_code WHEN '51' THEN 'Retry in 24 to 72 hours when funds are likely available'
-         WHEN '05' THEN 'Contact the issuer or route through another acquirer'
-         WHEN '12' THEN 'Check the transaction data sent to the issuer'
-         WHEN '41' THEN 'Never retry; the card is reported lost' WHEN '43' THEN 'Never retry; the card is reported stolen'
-         WHEN '54' THEN 'Request updated card details' WHEN '55' THEN 'Ask the cardholder to enter the PIN again'
-         WHEN '57' THEN 'Offer another acquirer or payment method'
-         WHEN '59' THEN 'Check for a false positive before any new attempt'
-         WHEN '61' THEN 'Split the payment or offer another method'
-         WHEN '62' THEN 'Ask the cardholder to contact the issuer'
-         WHEN '63' THEN 'Review the authentication setup' WHEN '65' THEN 'Retry after 24 hours'
-         ELSE 'Investigate with the issuer' END AS action
+       {ADVICE.format(g='(' + CAUSE_GROUP + ')')} AS action
 FROM w WHERE decline_count >= 100 ORDER BY decline_count DESC, decline_reason_code NULLS FIRST
 """
 

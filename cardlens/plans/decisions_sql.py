@@ -1,6 +1,6 @@
 """Reference SQL of the per-transaction decisions, screens and profiles (DuckDB, over the raw tables)."""
 
-from cardlens.plans.sql_text import AS_OF, APPROVAL_PROBABILITY, RISK_TX, SOLUTIONS, VALID_TX, whole_seconds
+from cardlens.plans.sql_text import ADVICE, AS_OF, APPROVAL_PROBABILITY, RISK_TX, SOLUTIONS, VALID_TX, whole_seconds
 
 _H = f"(({whole_seconds(AS_OF)} - {whole_seconds()}) / 3600.0)"
 
@@ -66,16 +66,7 @@ SELECT transaction_id, decline_reason_code, root_cause, cause_group,
     WHEN 'ISSUER_RESTRICTION' THEN 0.35 WHEN 'FRAUD_RELATED' THEN 0.05 ELSE 0.25 END::DOUBLE AS recovery_rate,
   CASE cause_group WHEN 'INSUFFICIENT_FUNDS' THEN 'HIGH' WHEN 'EXPIRED_CARD' THEN 'HIGH'
     WHEN 'FRAUD_RELATED' THEN 'LOW' ELSE 'MEDIUM' END AS recoverability,
-  CASE decline_reason_code WHEN '51' THEN 'Retry in 24 to 72 hours when funds are likely available'
-    WHEN '05' THEN 'Contact the issuer or route through another acquirer'
-    WHEN '12' THEN 'Check the transaction data sent to the issuer'
-    WHEN '41' THEN 'Never retry; the card is reported lost' WHEN '43' THEN 'Never retry; the card is reported stolen'
-    WHEN '54' THEN 'Request updated card details' WHEN '55' THEN 'Ask the cardholder to enter the PIN again'
-    WHEN '57' THEN 'Offer another acquirer or payment method'
-    WHEN '59' THEN 'Check for a false positive before any new attempt'
-    WHEN '61' THEN 'Split the payment or offer another method' WHEN '62' THEN 'Ask the cardholder to contact the issuer'
-    WHEN '63' THEN 'Review the authentication setup' WHEN '65' THEN 'Retry after 24 hours'
-    ELSE 'Investigate with the issuer' END AS action
+  {ADVICE.format(g='cause_group')} AS action
 FROM c
 """
 

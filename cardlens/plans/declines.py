@@ -275,19 +275,17 @@ def root_cause_summary(silver: DataFrame) -> DataFrame:
             .orderBy(F.desc("decline_count"), "root_cause"))
 
 
-def playbook_table(spark) -> DataFrame:
-    """The playbook as a small literal table (one row per root cause with an entry)."""
-    rows = [(cause, *entry) for cause, entry in codes.PLAYBOOK.items()]
-    return spark.createDataFrame(rows, "root_cause string, priority string, action string, expected_impact string")
-
-
 def decline_recommendations(silver: DataFrame) -> DataFrame:
-    """Playbook recommendations for every root cause that has declines and an entry."""
-    counts = (with_root_cause(declines(silver)).groupBy("root_cause")
+    """What to do about every root cause that has a priority, and how many declines that may recover."""
+    group = rules.cause_group(F.col("decline_reason_code"))
+    counts = (with_root_cause(declines(silver)).groupBy("root_cause", group.alias("cause_group"))
               .agg(F.count(F.lit(1)).alias("affected_transactions")))
-    playbook = F.broadcast(playbook_table(silver.sparkSession))  # eight literal rows
-    return (counts.join(playbook, "root_cause", "inner")
-            .select("root_cause", "priority", "action", "expected_impact", "affected_transactions")
+    recovered = F.round(F.col("affected_transactions") * rules.recovery_rate(F.col("cause_group"))).cast("long")
+    return (counts.withColumn("priority", rules.lookup(codes.CAUSE_PRIORITIES, F.col("root_cause")))
+            .where("priority is not null")
+            .select("root_cause", "priority", rules.group_action(F.col("cause_group")).alias("action"),
+                    F.concat(recovered.cast("string"), F.lit(" declines recovered")).alias("expected_impact"),
+                    "affected_transactions")
             .orderBy(F.desc("affected_transactions"), "root_cause"))
 
 

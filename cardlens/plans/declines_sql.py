@@ -1,6 +1,6 @@
 """Reference SQL of the decline dashboard and decline analyses (DuckDB, over the raw tables)."""
 
-from cardlens.plans.sql_text import AS_OF, RISK_TX, VALID_TX, avg2, lookback, pct, utc
+from cardlens.plans.sql_text import ADVICE, AS_OF, RISK_TX, VALID_TX, avg2, lookback, pct, utc
 
 _CAUSE_GROUP = ("CASE decline_reason_code WHEN '51' THEN 'INSUFFICIENT_FUNDS' WHEN '05' THEN 'ISSUER_RESTRICTION' "
                 "WHEN '12' THEN 'OTHER' WHEN '41' THEN 'FRAUD_RELATED' WHEN '43' THEN 'FRAUD_RELATED' "
@@ -17,12 +17,6 @@ _RECOVERY = ("CASE {g} WHEN 'INSUFFICIENT_FUNDS' THEN 0.65 WHEN 'EXPIRED_CARD' T
              "ELSE 0.25 END::DOUBLE")
 _RECOVERABILITY = ("CASE {g} WHEN 'INSUFFICIENT_FUNDS' THEN 'HIGH' WHEN 'EXPIRED_CARD' THEN 'HIGH' "
                    "WHEN 'FRAUD_RELATED' THEN 'LOW' ELSE 'MEDIUM' END")
-_GROUP_ACTION = ("CASE {g} WHEN 'INSUFFICIENT_FUNDS' THEN 'Retry after 24 to 72 hours, ideally after the usual pay day' "
-                 "WHEN 'EXPIRED_CARD' THEN 'Ask the cardholder to update the card or use an updater service' "
-                 "WHEN 'LIMIT_EXCEEDED' THEN 'Retry after 24 hours or split the amount' "
-                 "WHEN 'ISSUER_RESTRICTION' THEN 'Route through another acquirer or ask the issuer' "
-                 "WHEN 'FRAUD_RELATED' THEN 'Do not retry; review with the fraud team' "
-                 "ELSE 'Retry once after 24 hours and check the request data' END")
 
 _WEEK_DECLINES = f"d AS (SELECT * FROM rtx WHERE {lookback(days=7)} AND NOT is_approved)"
 
@@ -102,7 +96,7 @@ WITH {VALID_TX}, g AS (
          {_CAUSE_GROUP} AS grp
   FROM tx WHERE {lookback(days=7)} AND NOT is_approved GROUP BY decline_reason_code, decline_reason_description)
 SELECT decline_reason_code, decline_reason_description, decline_count, total_amount,
-       {_RECOVERABILITY.format(g='grp')} AS recoverability, {_GROUP_ACTION.format(g='grp')} AS recommended_action
+       {_RECOVERABILITY.format(g='grp')} AS recoverability, {ADVICE.format(g='grp')} AS recommended_action
 FROM g ORDER BY decline_count DESC, decline_reason_code NULLS FIRST, decline_reason_description NULLS FIRST
 """
 

@@ -2,7 +2,7 @@
 
 from cardlens.functions.codes import REASON_DESCRIPTIONS
 from cardlens.plans import approvals_sql, retries_sql
-from cardlens.plans.sql_text import AS_OF, RISK_TX, SOLUTIONS, VALID_TX, avg2, lookback, pct, utc
+from cardlens.plans.sql_text import ADVICE, AS_OF, RISK_TX, SOLUTIONS, VALID_TX, avg2, lookback, pct, utc
 
 _APPROVAL_PCT = pct("count(*) FILTER (WHERE is_approved)", "count(*)")
 
@@ -231,16 +231,13 @@ WITH {VALID_TX}, c AS (
            WHEN '65' THEN 'LIMIT_EXCEEDED' END AS root_cause, count(*) AS affected_transactions
   FROM tx WHERE NOT is_approved GROUP BY 1),
 p AS (SELECT * FROM (VALUES
-  ('INSUFFICIENT_FUNDS', 'HIGH', 'Schedule smart retries 24 to 72 hours later', '30-40% of these declines recovered'),
-  ('FRAUD_LOST_CARD', 'CRITICAL', 'Review fraud thresholds and add 3-D Secure', '15-20% fewer false positives'),
-  ('FRAUD_STOLEN_CARD', 'CRITICAL', 'Review fraud thresholds and add 3-D Secure', '15-20% fewer false positives'),
-  ('FRAUD_SUSPECTED', 'CRITICAL', 'Review fraud thresholds and add 3-D Secure', '15-20% fewer false positives'),
-  ('EXPIRED_CARD', 'MEDIUM', 'Refresh card details through an account updater', '70-80% of these declines recovered'),
-  ('LIMIT_EXCEEDED', 'MEDIUM', 'Offer split payments or another method', '25-35% of these declines recovered'),
-  ('ISSUER_POLICY', 'HIGH', 'Work with issuers and route to other acquirers', '10-15% better approval'),
-  ('ISSUER_RESTRICTION', 'HIGH', 'Work with issuers and route to other acquirers', '10-15% better approval'))
-  AS t(root_cause, priority, action, expected_impact))
-SELECT p.root_cause, priority, action, expected_impact, affected_transactions
+  ('INSUFFICIENT_FUNDS', 'HIGH', 'INSUFFICIENT_FUNDS', 65), ('FRAUD_LOST_CARD', 'CRITICAL', 'FRAUD_RELATED', 5),
+  ('FRAUD_STOLEN_CARD', 'CRITICAL', 'FRAUD_RELATED', 5), ('FRAUD_SUSPECTED', 'CRITICAL', 'FRAUD_RELATED', 5),
+  ('EXPIRED_CARD', 'MEDIUM', 'EXPIRED_CARD', 75), ('LIMIT_EXCEEDED', 'MEDIUM', 'LIMIT_EXCEEDED', 55),
+  ('ISSUER_POLICY', 'HIGH', 'ISSUER_RESTRICTION', 35), ('ISSUER_RESTRICTION', 'HIGH', 'ISSUER_RESTRICTION', 35))
+  AS t(root_cause, priority, cause_group, pct))
+SELECT p.root_cause, priority, {ADVICE.format(g='cause_group')} AS action,
+       (affected_transactions * pct + 50) // 100 || ' declines recovered' AS expected_impact, affected_transactions
 FROM c JOIN p ON c.root_cause = p.root_cause ORDER BY affected_transactions DESC, p.root_cause
 """
 

@@ -79,3 +79,13 @@ def half_up_div(num: str, den: int, places: int) -> str:
     s = 10 ** places
     return (f"(CASE WHEN ({num}) >= 0 THEN (2 * ({num}) * {s} + {den}) // {2 * den} "
             f"ELSE -((2 * (-({num})) * {s} + {den}) // {2 * den}) END) / {float(s)}::DOUBLE")
+
+# Advice on a decline by its cause group, as a template over the group's column.
+ADVICE = ("CASE {g} WHEN 'INSUFFICIENT_FUNDS' THEN 'Retry, 65% expected to recover' WHEN 'EXPIRED_CARD' THEN 'No retry' "
+          "WHEN 'LIMIT_EXCEEDED' THEN 'Retry, 55% expected to recover' WHEN 'FRAUD_RELATED' THEN 'No retry' "
+          "WHEN 'ISSUER_RESTRICTION' THEN 'Retry, 35% expected to recover' ELSE 'Retry, 25% expected to recover' END")
+CAUSE_GROUP = ("CASE WHEN decline_reason_code = '51' THEN 'INSUFFICIENT_FUNDS' "
+               "WHEN decline_reason_code IN ('05', '57', '62') THEN 'ISSUER_RESTRICTION' "
+               "WHEN decline_reason_code IN ('41', '43', '59', '63') THEN 'FRAUD_RELATED' "
+               "WHEN decline_reason_code = '54' THEN 'EXPIRED_CARD' "
+               "WHEN decline_reason_code IN ('61', '65') THEN 'LIMIT_EXCEEDED' ELSE 'OTHER' END")

@@ -28,6 +28,7 @@ def test_percent_and_avg2(spark):
     # cents() rounds to hundredths first; the mean of 1.01 and 1.00 is 1.005, which rounds up.
     assert df.agg(rules.avg2(F.col("x")).alias("v")).first().v == 1.01
     assert one(spark, rules.percent(F.lit(2), F.lit(3)), "a int", (1,)) == 66.67
+    assert one(spark, rules.percent(F.lit(5789511), F.lit(10000019)), "a int", (1,)) == 57.89
 
 
 @pytest.mark.parametrize("fraud,c,m,expected", [
