@@ -479,10 +479,13 @@ def publish_decline_gold(spark, root):
         "cardholder_country", "card_network", "processing_time_ms"))
     base = _workspace(spark, "gold")
     written = {
-        "gold_reason_distribution": publish_gold(declines.reason_distribution(s), f"{base}/reason_distribution"),
+        "gold_reason_distribution": publish_gold(declines.reason_distribution(s), f"{base}/reason_distribution",
+                                                 "gold_reason_distribution"),
         "gold_decline_recommendations": publish_gold(declines.decline_recommendations(s),
-                                                     f"{base}/decline_recommendations"),
-        "gold_issuer_performance": publish_gold(declines.issuer_performance(s), f"{base}/issuer_performance"),
+                                                     f"{base}/decline_recommendations",
+                                                     "gold_decline_recommendations"),
+        "gold_issuer_performance": publish_gold(declines.issuer_performance(s), f"{base}/issuer_performance",
+                                                "gold_issuer_performance"),
     }
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("gold_table"), "rows")
              for name, df in written.items()]
@@ -495,13 +498,13 @@ def publish_decline_gold(spark, root):
 def load_cardholders(spark, root):
     from cardlens.sources.writers import overwrite_dimension
     (ch,) = tables(spark, root, "cardholders")
-    return overwrite_dimension(ch, "cardholder_id", _workspace(spark, "dim") + "/cardholders")
+    return overwrite_dimension(ch, "cardholder_id", _workspace(spark, "dim") + "/cardholders", "dim_cardholders")
 
 
 def load_merchants(spark, root):
     from cardlens.sources.writers import overwrite_dimension
     (m,) = tables(spark, root, "merchants")
-    return overwrite_dimension(m, "merchant_id", _workspace(spark, "dim") + "/merchants")
+    return overwrite_dimension(m, "merchant_id", _workspace(spark, "dim") + "/merchants", "dim_merchants")
 
 
 def cluster_transactions(spark, root, target_rows_per_file: int = 1_000_000):
@@ -541,8 +544,15 @@ def ingest_transaction_feed(spark, root):
     return spark.read.parquet(f"{base}/bronze").select(*cols, "event_date").distinct()
 
 
-def _silver_stream_to(spark, root, base, basic=False):
+def _silver_stream_to(spark, root, basic=False):
+    """Bring the silver table of this source up to date and return its path.
+
+    Folder and checkpoint belong to the source, so every later call, and every gold stream, goes on
+    from where the last one stopped.
+    """
+    from cardlens.session import source_workspace
     from cardlens.streaming import flows
+    base = source_workspace(spark, "stream-silver-basic" if basic else "stream-silver", root)
     ch, m = tables(spark, root, "cardholders", "merchants")
     stream = flows.stream_table(spark, root, "card_txns")
     df = (flows.silver_basic_stream if basic else flows.silver_stream)(stream, ch, m)
@@ -553,13 +563,11 @@ def _silver_stream_to(spark, root, base, basic=False):
 
 
 def stream_silver(spark, root):
-    base = _workspace(spark, "stream-silver")
-    return spark.read.parquet(_silver_stream_to(spark, root, base))
+    return spark.read.parquet(_silver_stream_to(spark, root))
 
 
 def stream_silver_basic(spark, root):
-    base = _workspace(spark, "stream-silver-basic")
-    return spark.read.parquet(_silver_stream_to(spark, root, base, basic=True))
+    return spark.read.parquet(_silver_stream_to(spark, root, basic=True))
 
 
 def stream_new_transactions(spark, root, since="2025-10-01T00:00:00+00:00"):
@@ -575,7 +583,7 @@ def stream_new_transactions(spark, root, since="2025-10-01T00:00:00+00:00"):
 def _gold_stream(spark, root, name, build, basic=False, trigger=None):
     from cardlens.streaming import flows
     base = _workspace(spark, f"stream-{name}")
-    silver_path = _silver_stream_to(spark, root, base, basic=basic)
+    silver_path = _silver_stream_to(spark, root, basic=basic)
     source = flows.stream_source(spark, silver_path, spark.read.parquet(silver_path).schema,
                                  max_files_per_trigger=None)
     q = flows.start(build(source), f"{base}/{name}", f"{base}/_checkpoints/{name}",
@@ -618,7 +626,7 @@ def stream_decline_reach(spark, root):
 def stream_live_approval(spark, root):
     from cardlens.streaming import flows
     base = _workspace(spark, "stream-live")
-    silver_path = _silver_stream_to(spark, root, base)
+    silver_path = _silver_stream_to(spark, root)
     source = flows.stream_source(spark, silver_path, spark.read.parquet(silver_path).schema,
                                  max_files_per_trigger=None)
     q = flows.overwrite_each_trigger(flows.live_approval(source), f"{base}/live",

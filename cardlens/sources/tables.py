@@ -150,8 +150,9 @@ def read_path(spark: SparkSession, path: str, schema: StructType | None = None,
 
 
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
-    """Idempotently register an external table over a location."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {fmt} LOCATION '{path}'")
+    """Point an external table's name at a location; the files it named before stay."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
