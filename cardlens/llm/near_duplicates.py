@@ -35,7 +35,7 @@ TREES = 20
 START_DEPTH = 4
 MAX_DEPTH = 12
 #: Nodes with at most this many documents are compared exhaustively.
-LEAF_ROWS = 256
+LEAF_ROWS = 4096
 #: Linked documents that one task compares by their whole sets.
 GROUP_ROWS = 2048
 PIVOTS = 32
