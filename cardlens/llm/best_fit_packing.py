@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.llm.storage import stored
-from cardlens.llm.subwords import Encoder
+from cardlens.llm.subwords import worker_encoder
 from cardlens.llm.text_arrays import blocks
 
 CAPACITY = 2048
@@ -45,7 +45,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_file)
+        encoder = worker_encoder(tokenizer_file)
         for part, _, _ in blocks(batches):
             texts = [t or "" for t in part.column("text").to_pylist()]
             ids, offsets = encoder.encode(texts)

@@ -17,7 +17,7 @@ import numpy as np
 from cardlens.llm.text_arrays import ranges
 
 #: Words that a worker remembers; ids of further ones are looked up each time.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 400_000
 
 @lru_cache(maxsize=4)
 def load_tokenizer(path: str):
@@ -68,3 +68,9 @@ class Encoder:
         counts = offsets[number + 1] - offsets[number]
         total = np.concatenate([[0], np.cumsum(counts)])
         return ids[ranges(offsets[number], counts)], total[first]
+
+
+@lru_cache(maxsize=2)
+def worker_encoder(path: str) -> Encoder:
+    """The encoder that a worker keeps from task to task, with the words it remembers."""
+    return Encoder(path)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.llm.subwords import Encoder, load_tokenizer
+from cardlens.llm.subwords import load_tokenizer, worker_encoder
 from cardlens.llm.text_arrays import blocks
 
 #: Texts with more characters are encoded in parts of at most this size.
@@ -104,7 +104,7 @@ def encode_digests(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id",
     is_long = F.length("text") > part_chars
 
     def whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, table = Encoder(tokenizer_file), token_bytes(tokenizer_file)
+        encoder, table = worker_encoder(tokenizer_file), token_bytes(tokenizer_file)
         decimal = [str(i) for i in range(len(table))]
         for part, _, _ in blocks(batches):
             ids, offsets = encoder.encode(part.column("text").to_pylist())
@@ -125,7 +125,7 @@ def encode_digests(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id",
                     names=["doc_id", "text_key", "copies", "part", "text"])
 
     def ids_of_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_file)
+        encoder = worker_encoder(tokenizer_file)
         for part, _, _ in blocks(batches):
             ids, offsets = encoder.encode(part.column("text").to_pylist())
             found = pa.array([ids[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.binary())
@@ -133,7 +133,7 @@ def encode_digests(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id",
                                              names=["doc_id", "text_key", "copies", "part", "ids"])
 
     def joined(group: pa.Table) -> pa.Table:
-        encoder, table = Encoder(tokenizer_file), token_bytes(tokenizer_file)
+        encoder, table = worker_encoder(tokenizer_file), token_bytes(tokenizer_file)
         group = group.sort_by("part")
         lists = [np.frombuffer(x, np.int32).tolist() for x in group["ids"].to_pylist()]
         ids = join_tree(lists, lambda t: encoder.encode_whole([t])[0], table)
