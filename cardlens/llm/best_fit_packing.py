@@ -47,12 +47,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(tokenizer_file)
         for part, _, _ in blocks(batches):
-            texts = [t or "" for t in part.column("text").to_pylist()]
-            ids, offsets = encoder.encode(texts)
+            ids, offsets = encoder.encode(part.column("text"))
             ids = np.insert(ids.astype("<u4"), offsets[1:], end_id)
             offsets = offsets + np.arange(len(offsets))
             n_pieces = -(-np.diff(offsets) // capacity)
-            owner = np.repeat(np.arange(len(texts)), n_pieces)
+            owner = np.repeat(np.arange(part.num_rows), n_pieces)
             piece = np.arange(len(owner)) - np.repeat(np.cumsum(n_pieces) - n_pieces, n_pieces)
             start = piece * capacity
             length = np.minimum(np.diff(offsets)[owner] - start, capacity)

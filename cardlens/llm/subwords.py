@@ -13,11 +13,15 @@ from functools import lru_cache
 from itertools import chain, repeat
 
 import numpy as np
+import pyarrow as pa
 
-from cardlens.llm.text_arrays import ranges
+from cardlens.llm.text_arrays import as_bytes, ranges
+
+#: Words that a worker remembers (some 200 bytes each); ids of further ones are looked up each time.
+REMEMBERED_WORDS = 1_000_000
+#: A letter and the mark that ends a clause. Tokenizers that keep letters and symbols apart split between them.
+CLOSINGS = frozenset(chr(c) + mark for c in range(65, 256) if chr(c).isalpha() for mark in ".,;:!?")
 
-#: Words that a worker remembers; ids of further ones are looked up each time.
-REMEMBERED_WORDS = 400_000
 
 @lru_cache(maxsize=4)
 def load_tokenizer(path: str):
@@ -32,7 +36,7 @@ def load_tokenizer(path: str):
 
 
 class Encoder:
-    """Encodes lists of texts to one array of ids and the offsets of each text in it."""
+    """Encodes columns of texts to one array of ids and the offsets of each text in it."""
 
     def __init__(self, path: str, remembered: int = REMEMBERED_WORDS):
         self.tokenizer = load_tokenizer(path)
@@ -40,31 +44,49 @@ class Encoder:
         self.known: dict[str, int] = {}
         self.ids = np.zeros(0, np.int32)
         self.offsets = np.zeros(1, np.int64)
+        together, *apart = self.encode_whole(["So.", "So", "."])
+        self.splits_marks = together == sum(apart, [])
 
     def encode_whole(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after another, and the offset of each text (one more than texts)."""
-        pieces: list[str] = []
-        first = [0]
-        for text in texts:
-            if " ".join(text.split()) == text.replace("\n", " "):
-                pieces += text.replace("\n", "\r\n").replace(" ", "\r ").split("\r")
-            else:
-                pieces.append(text)
-            first.append(len(pieces))
+        data, ends = as_bytes(texts)
+        begins = np.isin(data, (10, 32))
+        for k, text in enumerate(texts.to_pylist()):
+            if text and " ".join(text.split()) != text.replace("\n", " "):
+                begins[ends[k]:ends[k + 1]] = False
+        begins[ends[:-1][ends[:-1] < len(data)]] = True
+        starts = np.flatnonzero(begins)
+        first = np.searchsorted(starts, ends)
+        spans = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(data))),
+                                                 pa.py_buffer(data)).dictionary_encode()
+        pieces = spans.dictionary.to_numpy(zero_copy_only=False).tolist()
         number = np.fromiter(map(self.known.get, pieces, repeat(-1)), np.int64, len(pieces))
         missing = np.flatnonzero(number < 0)
-        new = {piece: len(self.known) + k for k, piece in enumerate(dict.fromkeys(pieces[i] for i in missing))}
-        found = self.encode_whole(list(new))
+        new = [pieces[i] for i in missing]
+        closed = [piece for piece in new if piece[-2:] in CLOSINGS] if self.splits_marks else []
+        apart = set(closed)
+        # Words come before the pieces made of them and a closing mark, whose ids need no tokenizer.
+        plain = dict.fromkeys(piece for piece in new if piece not in apart)
+        plain |= dict.fromkeys(part for piece in closed for part in (piece[:-1], piece[-1]) if part not in self.known)
+        found = self.encode_whole(list(plain))
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum()))])
         offsets = np.concatenate([self.offsets, self.offsets[-1] + np.cumsum(lengths)])
+        new = {piece: len(self.known) + k for k, piece in enumerate(chain(plain, closed))}
+        if closed:
+            parts = np.array([new[part] if part in new else self.known[part]
+                              for piece in closed for part in (piece[:-1], piece[-1])])
+            counts = offsets[parts + 1] - offsets[parts]
+            ids = np.concatenate([ids, ids[ranges(offsets[parts], counts)]])
+            offsets = np.concatenate([offsets, offsets[-1] + np.cumsum(counts)[1::2]])
         number[missing] = [new[pieces[i]] for i in missing]
         if len(self.known) + len(new) <= self.remembered:
             self.known |= new
             self.ids, self.offsets = ids, offsets
+        number = number[spans.indices.to_numpy()]
         counts = offsets[number + 1] - offsets[number]
         total = np.concatenate([[0], np.cumsum(counts)])
         return ids[ranges(offsets[number], counts)], total[first]

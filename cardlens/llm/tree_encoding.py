@@ -107,7 +107,7 @@ def encode_digests(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id",
         encoder, table = worker_encoder(tokenizer_file), token_bytes(tokenizer_file)
         decimal = [str(i) for i in range(len(table))]
         for part, _, _ in blocks(batches):
-            ids, offsets = encoder.encode(part.column("text").to_pylist())
+            ids, offsets = encoder.encode(part.column("text"))
             found = [_digests(ids[a:b].tolist(), table, decimal) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, zip(*found, strict=True))],
                                              names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
@@ -127,7 +127,7 @@ def encode_digests(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id",
     def ids_of_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(tokenizer_file)
         for part, _, _ in blocks(batches):
-            ids, offsets = encoder.encode(part.column("text").to_pylist())
+            ids, offsets = encoder.encode(part.column("text"))
             found = pa.array([ids[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.binary())
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("doc_id", "text_key", "copies", "part")), found],
                                              names=["doc_id", "text_key", "copies", "part", "ids"])

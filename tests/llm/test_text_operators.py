@@ -7,13 +7,14 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cardlens.llm import (best_fit_packing, curve_neighbours, extendible_shards, language_id, near_duplicates,
                           quality_trees, repeated_passages, rule_ledger, suffix_levels, tree_encoding)
 from cardlens.llm.chunks import store_chunks
-from cardlens.llm.subwords import load_tokenizer
+from cardlens.llm.subwords import Encoder, load_tokenizer
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -133,6 +134,18 @@ def test_encoding_equals_the_tokenizer(docs, texts):
         assert r.decoded_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest()
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k", "word_bpe_49k"])
+def test_remembered_words_change_no_ids(name):
+    # Made-up texts: closing marks behind letters, digits, marks and accents; odd white space; no text at all.
+    texts = ["It's done. Yes, done; 3.5, x: why?! \u0130. e\u0301. \u00e9. ...", "done done. done.\ndone, Done.", None, "",
+             " lead", "two  gaps.", "tab\tdone.", "\u6f22. \u00aa. A", "done. It's"]
+    encoder = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.json"), remembered=12)
+    expected = encoder.encode_whole([t or "" for t in texts])
+    for column in (pa.array(texts), pa.array(texts).slice(2)):
+        ids, offsets = encoder.encode(column)
+        assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])] == expected[-len(column):]
+
+
 def test_joined_halves_equal_the_whole():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     table, rng = tree_encoding.token_bytes(path), random.Random(2)
