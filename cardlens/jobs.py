@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlens.operators.quality import constraint_violations, valid_transactions
-from cardlens.operators.retries import is_retry, link_retries as link_retry_rows, link_to_parent
+from cardlens.operators.retries import (PARENT_COLUMNS, is_retry, link_retries as link_retry_rows, link_to_parent,
+                                        retried)
 from cardlens.operators.timewindow import midnight_bounds, rolling_bounds, to_instant
 from cardlens.plans import (approvals, business, decisions, declines, profiles, retries,
                             screening)
@@ -69,10 +70,7 @@ def linked(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """Valid retries in [start, end] joined to their valid parents (parents at any time)."""
     (tx,) = tables(spark, root, "card_txns")
     retry_rows = valid_transactions(tx, start, end, columns=RETRY_COLUMNS, where=is_retry())
-    parents = valid_transactions(tx, columns=[
-        "timestamp", "decline_reason_code", "decline_reason_description", "hour_of_day",
-        "day_of_week", "day_of_month", "is_weekend"])
-    return link_to_parent(retry_rows, parents)
+    return link_to_parent(retry_rows, valid_transactions(retried(tx, retry_rows), columns=list(PARENT_COLUMNS)))
 
 
 # --- Approval dashboard ----------------------------------------------------
@@ -251,9 +249,7 @@ def link_retries(spark, root, as_of=None):
     (tx,) = tables(spark, root, "card_txns")
     start, end = week(as_of)
     retry_rows = valid_transactions(tx, start, end, columns=RETRY_COLUMNS, where=is_retry())
-    return link_retry_rows(retry_rows, valid_transactions(tx, columns=[
-        "timestamp", "decline_reason_code", "decline_reason_description", "hour_of_day", "day_of_week",
-        "day_of_month", "is_weekend"]))
+    return link_retry_rows(retry_rows, valid_transactions(retried(tx, retry_rows), columns=list(PARENT_COLUMNS)))
 
 
 # --- Whole-table analyses and gold tables -------------------------------------
@@ -667,41 +663,44 @@ def _trained_approval(spark, root, as_of=None):
 
 
 def train_approval_model(spark, root, as_of=None):
+    from cardlens.ml.registry import save_model
     from cardlens.ml import training as T
     tm = _trained_approval(spark, root, as_of)
-    tm.save(_workspace(spark, "models") + "/approval")
+    save_model(spark, root, "approval", tm)
     return T.metrics_frame(spark, tm.metrics)
 
 
 def train_routing_model(spark, root, as_of=None):
     from pyspark.sql import functions as F
+    from cardlens.ml.registry import save_model
     from cardlens.ml import features as X, training as T
     rows = X.solution_success(_approval_rows(spark, root, *midnight_bounds(as_of, 7)))
     tm = T.train_routing(rows)
-    tm.save(_workspace(spark, "models") + "/routing")
+    save_model(spark, root, "routing", tm)
     return tm.test.select("transaction_id", F.col("score").alias("routing_score"),
                           T.solutions_from_score(F.col("score")).alias("recommended_solutions"))
 
 
 def train_risk_model(spark, root, as_of=None):
+    from cardlens.ml.registry import save_model
     from cardlens.ml import training as T
     tm = T.train_risk(_approval_rows(spark, root, *midnight_bounds(as_of, 7)))
-    tm.save(_workspace(spark, "models") + "/risk")
+    save_model(spark, root, "risk", tm)
     return T.metrics_frame(spark, tm.metrics)
 
 
 def train_retry_model(spark, root):
+    from cardlens.ml.registry import save_model
     from cardlens.ml import training as T
     tm = T.train_retry(_retry_rows(spark, root))
-    tm.save(_workspace(spark, "models") + "/retry")
+    save_model(spark, root, "retry", tm)
     return T.metrics_frame(spark, tm.metrics)
 
 
 def _saved_approval_model(spark, root, as_of=None):
-    from pyspark.ml import PipelineModel
-    path = _workspace(spark, "models") + "/approval"
-    _trained_approval(spark, root, as_of).save(path)
-    return PipelineModel.load(path)
+    """The approval model saved last for this source; trained first if there is none."""
+    from cardlens.ml.registry import load_model
+    return load_model(spark, root, "approval", lambda: _trained_approval(spark, root, as_of))
 
 
 def score_approval(spark, root, as_of=None):
@@ -727,7 +726,8 @@ def model_impact(spark, root, as_of=None):
 
 
 def model_report(spark, root, as_of=None):
-    from cardlens.ml import features as X, training as T
+    """Feature importances and test metric of the saved models; missing ones are trained first."""
+    from cardlens.ml import features as X, registry, training as T
     from concurrent.futures import ThreadPoolExecutor
     rows = _approval_rows(spark, root, *midnight_bounds(as_of, 7))
     fits = {
@@ -736,22 +736,24 @@ def model_report(spark, root, as_of=None):
         "risk": lambda: T.train_risk(rows),
         "retry": lambda: T.train_retry(_retry_rows(spark, root)),
     }
-    # The four fits are independent Spark jobs; driver threads let them share the cluster.
-    with ThreadPoolExecutor(max_workers=len(fits)) as pool:
-        futures = {name: pool.submit(fit) for name, fit in fits.items()}
-        models = {name: f.result() for name, f in futures.items()}
-    return T.importance_report(models).orderBy("model", "rank")
+    saved = {r["model"] for r in registry.latest_versions(spark, root).select("model").collect()}
+    missing = [name for name in fits if name not in saved]
+    if missing:
+        # The fits are independent Spark jobs; driver threads let them share the cluster.
+        with ThreadPoolExecutor(max_workers=len(missing)) as pool:
+            trained = list(pool.map(lambda name: fits[name](), missing))
+        for name, model in zip(missing, trained):
+            registry.save_model(spark, root, name, model)
+    return registry.importance_report(registry.latest_versions(spark, root)).orderBy("model", "rank")
 
 
 def score_retries(spark, root, as_of=None):
-    from pyspark.ml import PipelineModel
     from pyspark.sql import functions as F
     from cardlens.functions import rules
     from cardlens.ml import features as X, training as T
+    from cardlens.ml.registry import load_model
     from cardlens.operators import enrich as E
-    path = _workspace(spark, "models") + "/retry"
-    T.train_retry(_retry_rows(spark, root)).save(path)
-    model = PipelineModel.load(path)
+    model = load_model(spark, root, "retry", lambda: T.train_retry(_retry_rows(spark, root)))
     start, end = midnight_bounds(as_of, 1)
     ch, m = tables(spark, root, "cardholders", "merchants")
     (tx,) = tables(spark, root, "card_txns")

@@ -83,7 +83,7 @@ def update_cardholder_stats(cardholders: DataFrame, tx: DataFrame) -> DataFrame:
     """
     base = dedupe(cardholders.select("cardholder_id", "historical_approval_rate",
                                      "avg_transaction_amount", "historical_decline_count",
-                                     "last_transaction_date"), "cardholder_id")
+                                     "last_transaction_date"))
     start = base.select(
         "cardholder_id",
         (F.col("historical_approval_rate") * 10000).cast("long").alias("rate_e4"),
@@ -113,6 +113,6 @@ def merge_into_dimension(cardholders: DataFrame, updated: DataFrame) -> DataFram
     """The cardholder dimension with the folded statistics replacing the stored ones."""
     cols = ["historical_approval_rate", "avg_transaction_amount", "historical_decline_count",
             "last_transaction_date"]
-    rest = dedupe(cardholders, "cardholder_id").drop(*cols)
+    rest = dedupe(cardholders).drop(*cols)
     merged = rest.join(updated, "cardholder_id", "left")
     return merged.select(*cardholders.columns)

@@ -63,7 +63,7 @@ BASIC_MERCHANT_ATTRIBUTES = (
 def dimension(df: DataFrame, key: str, attributes, wanted: set[str] | None = None) -> DataFrame:
     """The dimension pruned to the wanted attributes and de-duplicated on its key."""
     cols = [F.col(src).alias(dst) for dst, src in attributes if wanted is None or dst in wanted]
-    return dedupe(df.select(F.col(key), *cols), key)
+    return dedupe(df.select(F.col(key), *cols))
 
 
 def attach(tx: DataFrame, dim: DataFrame, key: str) -> DataFrame:
@@ -94,4 +94,4 @@ def merchant_master(merchants: DataFrame) -> DataFrame:
     """Merchant id, name, category and geography, one row per merchant."""
     return dedupe(merchants.select(
         "merchant_id", "merchant_name", F.col("category").alias("merchant_category"),
-        F.col("geography").alias("merchant_geography")), "merchant_id")
+        F.col("geography").alias("merchant_geography")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.operators.timewindow import filter_window
@@ -33,25 +33,14 @@ def is_valid() -> Column:
             & F.col("cardholder_id").isNotNull())
 
 
-# Up to this many columns a whole-row hash distinct is the cheapest de-duplication.
-NARROW_ROW_COLUMNS = 12
+def dedupe(df: DataFrame) -> DataFrame:
+    """One row of each set of copies, for tables whose rows equal in the key are identical.
 
-
-def dedupe(df: DataFrame, keys: list[str] | str) -> DataFrame:
-    """One row per key, for tables whose rows equal in the key are identical copies.
-
-    Narrow rows (callers prune first): a whole-row ``distinct``, a hash
-    aggregate whose map-side phase collapses copies delivered together.
-    Wide rows: exchange on the key only and keep the first row of each key
-    (a spillable sort within partitions), which avoids hashing every column
-    twice for rows that are almost all unique; the result is also partitioned
-    by the key, so a following join on it needs no further exchange.
+    A whole-row ``distinct``: copies delivered together collapse before the
+    exchange, and a report's later filters still reach the scan through it.
+    Callers prune the columns first.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    if len(df.columns) <= NARROW_ROW_COLUMNS:
-        return df.distinct()
-    first = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
-    return df.withColumn("_copy", first).where(F.col("_copy") == 1).drop("_copy")
+    return df.distinct()
 
 
 def valid_transactions(tx: DataFrame, start: datetime | None = None, end: datetime | None = None,
@@ -70,7 +59,7 @@ def valid_transactions(tx: DataFrame, start: datetime | None = None, end: dateti
     if columns is not None:
         keep = ["transaction_id"] + [c for c in columns if c != "transaction_id"]
         df = df.select(*keep)
-    return dedupe(df, "transaction_id")
+    return dedupe(df)
 
 
 def constraint_violations(tx: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Retry chains: linking a retry to the attempt it retried.
 
 A retry names its immediate parent in ``original_transaction_id``. Linking is
-one equi-join on that id; the parent side is the de-duplicated transaction
-table, already hash-partitioned on ``transaction_id`` by its de-duplication,
-so only the retry side is exchanged.
+one equi-join on that id. Only the transactions that some retry names are
+de-duplicated and joined, so a report on a week of retries does not
+de-duplicate the whole history.
 """
 
 from __future__ import annotations
@@ -21,6 +21,12 @@ def is_retry() -> Column:
     return F.col("retry_attempt") > 0
 
 
+def retried(tx: DataFrame, retries: DataFrame) -> DataFrame:
+    """The delivered transactions that one of the retries names as its parent."""
+    named = retries.select(F.col("original_transaction_id").alias("transaction_id"))
+    return tx.join(named, "transaction_id", "left_semi")
+
+
 def link_to_parent(retries: DataFrame, parents: DataFrame) -> DataFrame:
     """Inner join of retries to their parent; adds ``parent_*`` columns. Orphans drop out."""
     p = parents.select(F.col("transaction_id").alias("original_transaction_id"),

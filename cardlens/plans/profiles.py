@@ -45,7 +45,7 @@ def _profile_counts(df: DataFrame, dims: list[str], flags: list[str], flag_dim:
 
 def cardholder_profile(cardholders: DataFrame) -> DataFrame:
     """Counts and shares by risk segment, geography and card type, plus enrolment shares."""
-    one = dedupe(cardholders, "cardholder_id")
+    one = dedupe(cardholders)
     counts = _profile_counts(one, ["risk_segment", "geography", "card_type"],
                              ["threeds_enrolled", "digital_wallet_enrolled", "biometric_enabled"],
                              "enrolment")
@@ -57,7 +57,7 @@ def cardholder_profile(cardholders: DataFrame) -> DataFrame:
 
 def merchant_profile(merchants: DataFrame, top_categories: int = 10) -> DataFrame:
     """Counts by size, geography and top categories; capability shares; risk-score statistics."""
-    one = dedupe(merchants, "merchant_id")
+    one = dedupe(merchants)
     counts = _profile_counts(one, ["merchant_size", "geography", "category"],
                              ["threeds_enabled", "network_token_enabled", "pci_compliant"], "capability")
     total = F.sum(F.when(F.col("dimension") == "merchant_size", F.col("n"))).over(Window.partitionBy())

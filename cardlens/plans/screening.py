@@ -36,9 +36,9 @@ def fraud_screen(valid: DataFrame, signals: DataFrame) -> DataFrame:
 
 def aml_screen(screenings: DataFrame, cardholders: DataFrame, merchants: DataFrame) -> DataFrame:
     """Status and jurisdiction flag of every cardholder and merchant from its latest screening."""
-    entities = (dedupe(cardholders.select(F.col("cardholder_id").alias("entity_id")), "entity_id")
+    entities = (dedupe(cardholders.select(F.col("cardholder_id").alias("entity_id")))
                 .withColumn("entity_type", F.lit("CARDHOLDER"))
-                .unionByName(dedupe(merchants.select(F.col("merchant_id").alias("entity_id")), "entity_id")
+                .unionByName(dedupe(merchants.select(F.col("merchant_id").alias("entity_id")))
                              .withColumn("entity_type", F.lit("MERCHANT"))))
     jurisdiction = rules.high_risk_jurisdiction(F.col("country"))
     status = rules.aml_status(F.col("ofac_match"), F.col("un_sanctions_match"), F.col("eu_sanctions_match"),
@@ -65,7 +65,7 @@ def merchant_risk_profile(merchants: DataFrame) -> DataFrame:
     """High-risk category flag, derived risk and the approval rate it implies."""
     risk = rules.merchant_derived_risk(F.col("mcc"), F.col("business_age_months"), F.col("merchant_size"))
     from cardlens.functions import codes
-    return (dedupe(merchants, "merchant_id").select(
+    return (dedupe(merchants).select(
         "merchant_id",
         F.coalesce(F.col("mcc").isin(*codes.HIGH_RISK_MCCS), F.lit(False)).alias("is_high_risk_category"),
         risk.alias("derived_risk_score"))

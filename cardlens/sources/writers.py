@@ -25,7 +25,7 @@ def assert_unique_key(df: DataFrame, key: str) -> None:
 
 def overwrite_dimension(df: DataFrame, key: str, path: str, table: str | None = None) -> DataFrame:
     """Replace a dimension's data and schema with one row per key, after a uniqueness check."""
-    one = dedupe(df, key)
+    one = dedupe(df)
     assert_unique_key(one, key)
     writer = one.write.mode("overwrite").option("overwriteSchema", "true").format("parquet")
     writer.save(path)

@@ -102,6 +102,20 @@ def test_stream_scores_equal_batch_scores(spark, sf):
     assert joined.where(F.abs(F.col("s.approval_score") - F.col("b.approval_score")) > 1e-9).count() == 0
 
 
+def test_scoring_takes_the_latest_saved_model(spark, sf):
+    from cardlens.ml import registry
+    jobs.model_impact(spark, sf)
+    before = {r.model: r.path for r in registry.latest_versions(spark, sf).collect()}
+
+    def never():
+        raise AssertionError("a saved model is there")
+    registry.load_model(spark, sf, "approval", never)
+    jobs.train_approval_model(spark, sf)
+    after = {r.model: r.path for r in registry.latest_versions(spark, sf).collect()}
+    assert after["approval"] != before["approval"]
+    assert {k: v for k, v in after.items() if k != "approval"} == {k: v for k, v in before.items() if k != "approval"}
+
+
 def test_model_report_ranks_normalised_importances(spark, sf):
     report = jobs.model_report(spark, sf)
     per_model = {r.model: r for r in report.groupBy("model").agg(

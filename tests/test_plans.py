@@ -51,3 +51,16 @@ def test_dimension_broadcast_follows_the_size_threshold(spark, sf):
             spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", old_aqe)
     assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
     assert rows == sorted(map(tuple, jobs.approval_by_geography(spark, sf).collect()))
+
+
+def test_decline_filter_reaches_the_scan_of_retry_reports(spark, sf):
+    for job in (jobs.retry_queue, jobs.blocked_retries):
+        pushed = [line for line in _plan(job(spark, sf)).splitlines()
+                  if line.startswith("PushedFilters") and "timestamp" in line]
+        assert pushed and all("is_approved" in line for line in pushed)
+
+
+def test_only_named_parents_are_deduplicated(spark, sf):
+    jobs.tables(spark, sf)
+    plan = jobs.linked(spark, sf, *jobs.week())._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan
