@@ -10,13 +10,15 @@ write under the session's checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlens.operators.quality import constraint_violations, valid_transactions
 from cardlens.operators.retries import (PARENT_COLUMNS, is_retry, link_retries as link_retry_rows, link_to_parent,
                                         retried)
 from cardlens.operators.timewindow import midnight_bounds, rolling_bounds, to_instant
-from cardlens.plans import (approvals, business, decisions, declines, profiles, retries,
+from cardlens.plans import (approvals, business, decisions, declines, monitoring, profiles, retries,
                             screening)
 from cardlens.plans.silver import decorate, fact_columns
 from cardlens.sources.tables import read_table
@@ -372,6 +374,47 @@ def aml_screen(spark, root):
     return screening.aml_screen(s, ch, m)
 
 
+def velocity_by_merchant(spark, root):
+    from cardlens.operators.velocity import velocity_features as velocity
+    counts = velocity(silver(spark, root, columns=("merchant_id",)), key="merchant_id", keep_key=True)
+    return counts.select("transaction_id", "merchant_id", counts["velocity_1h"].alias("merchant_velocity_1h"),
+                         counts["velocity_24h"].alias("merchant_velocity_24h"))
+
+
+def fraud_signal_drift(spark, root):
+    (signals,) = tables(spark, root, "fraud_signals")
+    return monitoring.fraud_signal_drift(silver(spark, root, columns=("fraud_score",)), signals)
+
+
+def aml_rescreen_queue(spark, root, as_of=None, max_age_days: int = 30):
+    s, ch, m = tables(spark, root, "aml_screenings", "cardholders", "merchants")
+    return monitoring.aml_rescreen_queue(s, ch, m, to_instant(as_of), max_age_days)
+
+
+def compromised_merchants(spark, root):
+    return monitoring.compromised_merchants(
+        silver(spark, root, columns=("merchant_id", "cardholder_id", "decline_reason_code")))
+
+
+def sliced_dashboard(spark, root, first_date="2025-09-28", last_date="2025-10-05",
+                     geographies=monitoring.SLICE_GEOGRAPHIES):
+    """Overview of a range of dates (both included) and a set of geographies."""
+    return monitoring.sliced_dashboard(
+        silver(spark, root, columns=("geography", "amount", "processing_time_ms", "decline_reason_description")),
+        date.fromisoformat(str(first_date)), date.fromisoformat(str(last_date)), geographies)
+
+
+def measured_solution_lift(spark, root):
+    return monitoring.measured_solution_lift(silver(spark, root, columns=(
+        "payment_solutions_applied", "geography", "transaction_type", "amount", "fraud_score")))
+
+
+def payment_outcomes(spark, root):
+    """Every payment followed through its whole tree of retries."""
+    links = monitoring.first_attempts(spark, silver(spark, root, columns=("original_transaction_id",)))
+    return monitoring.payment_outcomes(silver(spark, root, columns=("amount", "decline_reason_code")), links)
+
+
 def merchant_risk_profile(spark, root):
     (m,) = tables(spark, root, "merchants")
     return screening.merchant_risk_profile(m)
@@ -512,6 +555,20 @@ def cluster_transactions(spark, root, target_rows_per_file: int = 1_000_000):
     return read_path(spark, path, CARD_TXNS_SCHEMA)
 
 
+def cluster_dimensions(spark, root, target_rows_per_file: int = 1_000_000):
+    """Rewrite both dimensions clustered by id; returns the rows stored under each id."""
+    from pyspark.sql import functions as F
+    from cardlens.sources.writers import cluster_table
+    base, found = _workspace(spark, "clustered"), None
+    for name, key in (("cardholders", "cardholder_id"), ("merchants", "merchant_id")):
+        (rows,) = tables(spark, root, name)
+        cluster_table(rows, [key], f"{base}/{name}", target_rows_per_file)
+        ids = spark.read.schema(rows.schema).parquet(f"{base}/{name}").groupBy(F.col(key).alias("id")).agg(
+            F.count(F.lit(1)).alias("stored_rows")).select(F.lit(name).alias("table_name"), "id", "stored_rows")
+        found = ids if found is None else found.unionByName(ids)
+    return found
+
+
 def export_transactions_csv(spark, root):
     from cardlens.sources.writers import export_csv, read_csv_text
     (tx,) = tables(spark, root, "card_txns")

@@ -6,12 +6,16 @@ from: rewrites go to a new location.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.operators.quality import dedupe
 
 
+#: Rows whose keys are sampled to find range bounds.
+BOUNDARY_ROWS = 20_000
+
+
 class DuplicateKeyError(Exception):
     """Raised when a dimension would be published with a repeated key."""
 
@@ -51,20 +55,41 @@ def append_transactions(df: DataFrame, path: str, partition_column: str = "event
     df.write.mode("append").partitionBy(partition_column).format("parquet").save(path)
 
 
+def _interleaved(df: DataFrame, keys: list[str], bits: int, total: int) -> Column:
+    """Place of a row on a Z-order curve over 2 ** ``bits`` ranges of every key.
+
+    Range bounds come from a sample of about ``BOUNDARY_ROWS`` rows; they shape files, not results.
+    """
+    sample = df.select(*keys).sample(min(1.0, BOUNDARY_ROWS / max(total, 1)), seed=7).collect()
+    ranges = []
+    for k in keys:
+        values = sorted(r[k] for r in sample if r[k] is not None)
+        bounds = sorted({values[len(values) * i >> bits] for i in range(1, 1 << bits)}) if values else []
+        ranges.append(sum((F.when(F.col(k) >= F.lit(b), 1).otherwise(0) for b in bounds), F.lit(0)))
+    curve = F.lit(0).cast("long")
+    for bit in reversed(range(bits)):
+        for r in ranges:
+            curve = curve * 2 + F.shiftright(r, bit).bitwiseAND(1)
+    return curve
+
+
 def cluster_table(df: DataFrame, keys: list[str], path: str, target_rows_per_file: int = 1_000_000,
                   partitions: int | None = None) -> None:
     """Rewrite rows to a new path so that rows close in ``keys`` share files.
 
-    Range partitioning on the keys (sampled boundaries, so a hot key value is
-    split across files rather than piled into one) followed by a sort within
-    each partition: every file covers a narrow (time, cardholder, merchant)
-    range, and Parquet min/max statistics let range filters skip files. Rows
-    are rewritten unchanged.
+    With several keys, rows follow a Z-order curve, so every file covers a narrow range of each of
+    them and Parquet min/max statistics let a filter on any one key skip files. Range partitioning
+    on the curve and then the keys splits a hot value across files. Rows are rewritten unchanged.
     """
+    total = df.count()
     if partitions is None:
-        total = df.count()
         partitions = max(1, -(-total // target_rows_per_file))
-    (df.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys)
+    order = [F.col(k) for k in keys]
+    if len(keys) > 1 and partitions > 1:
+        bits = -(-(partitions - 1).bit_length() // len(keys)) + 1
+        df = df.withColumn("__curve", _interleaved(df, keys, bits, total))
+        order = [F.col("__curve"), *order]
+    (df.repartitionByRange(partitions, *order).sortWithinPartitions(*order).drop("__curve")
      .write.mode("errorifexists").format("parquet").save(path))
 
 

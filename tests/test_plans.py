@@ -64,3 +64,17 @@ def test_only_named_parents_are_deduplicated(spark, sf):
     jobs.tables(spark, sf)
     plan = jobs.linked(spark, sf, *jobs.week())._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftSemi" in plan
+
+
+def test_payments_follow_chains_and_branches_but_not_circles(spark):
+    from cardlens.plans import monitoring
+    # Links made up for the test: a chain of five, a branch, an unknown parent, and a circle with a tail.
+    up = {"a": None, "b": "a", "c": "b", "d": "c", "e": "d", "f": "b", "g": "gone", "x": "y", "y": "x", "z": "x"}
+    rows = spark.createDataFrame(
+        [(k, v, 1_700_000_000 + 3600 * i, 10.0, k == "e", None) for i, (k, v) in enumerate(up.items())],
+        "transaction_id string, original_transaction_id string, t long, amount double, is_approved boolean, "
+        "decline_reason_code string").selectExpr("*", "timestamp_seconds(t) AS timestamp").drop("t")
+    links = monitoring.first_attempts(spark, rows)
+    found = monitoring.payment_outcomes(rows.drop("original_transaction_id"), links).collect()
+    assert {r.payment_id: (r.attempts, r.finally_approved, r.hours_to_approval) for r in found} == {
+        "a": (6, True, 4.0), "g": (1, False, None)}

@@ -62,6 +62,14 @@ def test_cluster_keeps_every_row(spark, sf):
     assert out.exceptAll(tx).count() == 0 and tx.exceptAll(out).count() == 0
 
 
+def test_filters_on_each_clustering_key_skip_files(spark, sf):
+    out = jobs.cluster_transactions(spark, sf, target_rows_per_file=1000)
+    for key in ("timestamp", "cardholder_id", "merchant_id"):
+        files = out.groupBy(F.input_file_name()).agg(F.min(key).alias("low"), F.max(key).alias("high")).collect()
+        wanted = out.select(key).orderBy(key).collect()[out.count() // 3][0]
+        assert len(files) > 8 and sum(f.low <= wanted <= f.high for f in files) <= 0.7 * len(files), key
+
+
 def test_csv_export_round_trips(spark, sf):
     tx = read_table(spark, sf, "card_txns")
     text = jobs.export_transactions_csv(spark, sf)
