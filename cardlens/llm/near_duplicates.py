@@ -3,10 +3,11 @@
 A document is the set of its word shingles. Documents descend trees: at each node a token is chosen
 by a random order of all tokens (the smallest one of the set under that order), and documents that
 choose the same token go to the same child. Similar sets choose the same tokens and stay together.
-The first levels are walked in one step, because there every node is large. Nodes that are still
-large branch further, on one token or sometimes two, so that a pair at the similarity threshold is
-expected to keep one common path. Small nodes are compared exhaustively. Independent trees are
-repeated until a pair at the threshold is missed about once in 40,000 cases.
+Small nodes are compared exhaustively. Documents in large nodes descend further trees, which are
+deeper and therefore more; what shares a large node even there is one group. Every set of trees is
+large enough that a pair at the similarity threshold meets in it. The chances to miss each other in
+any of them, or to have too different sketches, add up to less than 1 in 40,000, however large the
+nodes are.
 
 Sets that are equal are joined before the trees. What the trees link is only a superset: whole sets
 of linked documents are then compared, and links are those with the wanted similarity exactly.
@@ -31,9 +32,10 @@ from cardlens.llm.text_arrays import as_bytes, lower_ascii, mix, prefix_sums, sp
 
 WORDS = 5
 SIMILARITY_PERCENT = 80
-TREES = 20
+TREES = 24
 START_DEPTH = 4
-MAX_DEPTH = 12
+#: Trees for documents in large nodes: their depth, and how often all orders are dealt out to such trees.
+FURTHER_TREES = ((6, 5), (8, 17))
 #: Nodes with at most this many documents are compared exhaustively.
 LEAF_ROWS = 4096
 #: Linked documents that one task compares by their whole sets.
@@ -111,29 +113,42 @@ def _leaf_links(batches: Iterable[pa.Table], share: float) -> Iterator[pa.Table]
         yield pa.table({"a": pa.array([a for a, _ in ends], pa.int64()), "b": pa.array([b for _, b in ends], pa.int64())})
 
 
+def _further_nodes(sets: DataFrame, depth: int, deals: int) -> DataFrame:
+    """Nodes of documents in deeper trees, whose tokens are those of the sketches: (row, node)."""
+    rng = np.random.default_rng(depth)
+    tokens = np.concatenate([rng.permutation(len(_ORDERS)).reshape(-1, depth) for _ in range(deals)])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, len(_ORDERS))
+            node = np.repeat(np.arange(len(tokens), dtype=np.uint64)[None] << np.uint64(8), len(sketch), 0)
+            for chosen in tokens.T:
+                node = mix(node ^ sketch[:, chosen])
+            nodes = pa.ListArray.from_arrays(pa.array(np.arange(len(sketch) + 1) * len(tokens), pa.int32()),
+                                             pa.array(node.ravel().view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("row"), nodes], names=["row", "nodes"])
+
+    found = sets.select("row", "sketch").mapInArrow(run, "row long, nodes array<long>")
+    return stored(found.select("row", F.explode("nodes").alias("node")), "duplicate-branches")
+
+
 def _tree_links(sets: DataFrame) -> DataFrame:
     """Links between documents that meet in a small node and have similar sketches."""
     entries = sets.select("row", F.explode("nodes").alias("node"))
     links = None
-    for depth in range(START_DEPTH, MAX_DEPTH + 1):
+    for further in (*FURTHER_TREES, None):
         sizes = entries.groupBy("node").agg(F.count("*").alias("n"), F.min("row").alias("low")).where("n > 1")
-        held = entries.join(sizes, "node").join(sets.select("row", "sketch"), "row")
-        if depth == MAX_DEPTH:
-            # What still chooses alike after so many tokens is one group; its sets are compared later.
-            more = held.where("row <> low").select(F.col("low").alias("a"), F.col("row").alias("b"))
-        else:
-            held = stored(held, "duplicate-nodes")
-            more = held.where(F.col("n") <= LEAF_ROWS).groupBy("node").applyInArrow(
-                lambda group: next(_leaf_links([group], SKETCH_SHARE)), "a long, b long")
+        held = stored(entries.join(sizes, "node"), "duplicate-nodes")
+        more = (held.where(F.col("n") <= LEAF_ROWS).join(sets.select("row", "sketch"), "row").groupBy("node")
+                .applyInArrow(lambda group: next(_leaf_links([group], SKETCH_SHARE)), "a long, b long"))
         links = more if links is None else links.unionByName(more)
         large = held.where(F.col("n") > LEAF_ROWS)
-        if depth == MAX_DEPTH or large.isEmpty():
+        if large.isEmpty():
             return links.distinct()
-        # One more token for every node, and a second one for a quarter of the nodes.
-        token = [F.pmod(F.xxhash64("node", F.lit(k)), F.lit(len(_ORDERS))).cast("int") for k in (1, 2)]
-        wanted = F.when(F.pmod(F.xxhash64("node", F.lit(3)), F.lit(4)) == 0, F.array(*token)).otherwise(F.array(token[0]))
-        entries = stored(large.withColumn("token", F.explode(F.array_distinct(wanted))).select("row", F.xxhash64(
-            "node", "token", F.substring("sketch", F.col("token") + 1, F.lit(1))).alias("node")), "duplicate-branches")
+        if further:
+            entries = _further_nodes(sets.join(large.select("row").distinct(), "row"), *further)
+    # What still chooses alike after so many tokens is one group; its sets are compared later.
+    return links.unionByName(large.where("row <> low").select(F.col("low").alias("a"), F.col("row").alias("b"))).distinct()
 
 
 def _set_links(group: pa.Table, percent: int) -> pa.Table:

@@ -122,6 +122,15 @@ def test_near_duplicates_like_all_pairs(docs, texts, words):
     assert {r.doc_id for r in left.collect()} == set(root.values()) and left.columns == docs.columns
 
 
+def test_pairs_at_the_threshold_are_found_in_large_nodes(spark, monkeypatch):
+    # Made-up words: each pair has 40 of its 50 words in common, and no words with other pairs.
+    monkeypatch.setattr(near_duplicates, "LEAF_ROWS", 1)
+    rows = [(2 * k + own, " ".join(f"w{k}x{i}" for i in [*range(40), *range(40 + 5 * own, 45 + 5 * own)]))
+            for k in range(3000) for own in (0, 1)]
+    found = near_duplicates.near_duplicates(store_chunks(spark.createDataFrame(rows, "doc_id long, text string")), 1)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_encoding_equals_the_tokenizer(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = load_tokenizer(path)
