@@ -12,7 +12,6 @@ blocks, until one block is left.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -40,7 +39,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     """Token ids of every document with ``end_id`` behind them, cut where longer than ``capacity``.
 
     One row per piece: doc_id, piece (from 0), start (ids of the document before it), length, and
-    ids_crc32 over its little-endian 32-bit ids. A null or empty text is one piece of ``end_id``.
+    its ids. A null or empty text is one piece of ``end_id``.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
@@ -48,22 +47,22 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
         encoder = worker_encoder(tokenizer_file)
         for part, _, _ in blocks(batches):
             ids, offsets = encoder.encode(part.column("text"))
-            ids = np.insert(ids.astype("<u4"), offsets[1:], end_id)
+            ids = np.insert(ids, offsets[1:], end_id)
             offsets = offsets + np.arange(len(offsets))
             n_pieces = -(-np.diff(offsets) // capacity)
             owner = np.repeat(np.arange(part.num_rows), n_pieces)
             piece = np.arange(len(owner)) - np.repeat(np.cumsum(n_pieces) - n_pieces, n_pieces)
             start = piece * capacity
             length = np.minimum(np.diff(offsets)[owner] - start, capacity)
-            begin = offsets[owner] + start
-            crc = [zlib.crc32(ids[a:b]) for a, b in zip(begin, begin + length, strict=True)]
+            # Pieces follow each other without a gap, so their lengths cut the ids of all documents.
+            own = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(length)], pa.int32()), pa.array(ids, pa.int32()))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").take(pa.array(owner)), pa.array(piece.astype(np.int32)), pa.array(start),
-                 pa.array(length), pa.array(crc, pa.int64())],
-                names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                 pa.array(length), own],
+                names=["doc_id", "piece", "start", "length", "ids"])
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long")
+    return rows.mapInArrow(run, f"doc_id {id_type}, piece int, start long, length long, ids array<int>")
 
 
 class _Groups:

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import os
+import zlib
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,11 +51,22 @@ def document_rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:
-    """Place of every piece of every document in sequences of 2048 tokens."""
+    """Place of every piece of every document in sequences of 2048 tokens, with a checksum of its ids."""
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = best_fit_packing.token_pieces(table(spark, root, "documents"), path)
-    return best_fit_packing.pack(pieces).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    packed = best_fit_packing.pack(best_fit_packing.token_pieces(table(spark, root, "documents"), path))
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+
+    def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            values = ids.flatten().to_numpy().astype("<u4")
+            ends = np.r_[0, np.cumsum(ids.value_lengths().to_numpy())]
+            crc = pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.int64())
+            yield pa.RecordBatch.from_arrays([crc if c == "ids_crc32" else batch.column(c) for c in columns], names=columns)
+
+    id_type = packed.schema["doc_id"].dataType.simpleString()
+    return packed.mapInArrow(digests, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long, "
+                                      "sequence_id long, offset long")
 
 
 def passages_removed(spark: SparkSession, root: str) -> DataFrame:

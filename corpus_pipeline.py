@@ -41,7 +41,7 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Place every document in sequences of 2048 tokens."""
+    """Place the token ids of every document in sequences of 2048 tokens."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return best_fit_packing.pack(best_fit_packing.token_pieces(docs, path))
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardlens.llm import (best_fit_packing, curve_neighbours, extendible_shards, language_id, near_duplicates,
-                          quality_trees, repeated_passages, rule_ledger, suffix_levels, tree_encoding)
+                          quality_trees, queries, repeated_passages, rule_ledger, suffix_levels, tree_encoding)
 from cardlens.llm.chunks import store_chunks
 from cardlens.llm.subwords import Encoder, load_tokenizer
 
@@ -177,8 +177,7 @@ def test_packing_is_gapless_and_tight(docs, texts):
         ids = [*load_tokenizer(path).encode(text, add_special_tokens=False).ids, 0]
         for k, r in enumerate(sorted(own[i], key=lambda r: r.piece)):
             part = ids[512 * k:512 * k + 512]
-            crc = zlib.crc32(b"".join(x.to_bytes(4, "little") for x in part))
-            assert (r.piece, r.start, r.length, r.ids_crc32) == (k, 512 * k, len(part), crc)
+            assert (r.piece, r.start, r.length, r.ids) == (k, 512 * k, len(part), part)
         assert sum(r.length for r in own[i]) == len(ids)
     for places in sequences.values():
         places.sort()
@@ -187,6 +186,26 @@ def test_packing_is_gapless_and_tight(docs, texts):
     assert len(sequences) <= -(-sum(r.length for r in rows) // 512) + 2
 
 
+def test_digests_cover_ids_and_texts(spark, docs, texts, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    word, byte = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("word_bpe_49k.json", "byte_bpe_50k.json"))
+    for r in queries.encoded_documents(spark, str(tmp_path), byte).collect():
+        ids = load_tokenizer(byte).encode(texts[r.doc_id], add_special_tokens=False).ids
+        assert r.n_tokens == len(ids) and r.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+        assert r.decoded_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest()
+    for r in queries.packed_sequences(spark, str(tmp_path), word).collect():
+        ids = [*load_tokenizer(word).encode(texts[r.doc_id], add_special_tokens=False).ids, 0][r.start:r.start + r.length]
+        assert r.ids_crc32 == zlib.crc32(b"".join(x.to_bytes(4, "little") for x in ids))
+
+
+def test_only_texts_that_cutting_empties_are_dropped(spark):
+    long = "".join(chr(97 + k * k % 23) for k in range(500))
+    rows = [(1, None, 0), (2, "", 0), (3, "  ", 2), (4, long, 500), (5, long, 500), (6, long + " rest", 505)]
+    left = corpus_pipeline.cut_repeated_strings(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), "")
+    assert {r.doc_id: (r.text, r.n_chars) for r in left.collect()} == {
+        1: (None, 0), 2: ("", 0), 3: ("  ", 2), 6: (" rest", 5)}
+
+
 def test_shards_fit_and_split_identical_rows(spark, docs):
     same = spark.range(500).select(F.lit(1).cast("long").alias("doc_id"), F.lit("0123456789").alias("text"))
     rows = extendible_shards.assign_shards(docs.select("doc_id", "text").unionByName(same), 1000).collect()
