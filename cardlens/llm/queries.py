@@ -98,7 +98,10 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return tree_encoding.encode_digests(table(spark, root, "documents"), path)
+    decoded = tree_encoding.decode(tree_encoding.encode(table(spark, root, "documents"), path), path)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:

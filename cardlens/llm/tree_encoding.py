@@ -12,7 +12,6 @@ text when decoded. Repeated rows give repeated results.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -20,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cardlens.llm.subwords import load_tokenizer, worker_encoder
 from cardlens.llm.text_arrays import blocks
@@ -29,8 +29,6 @@ PART_CHARS = 1 << 15
 #: Tokens on either side of a window that must agree before a join is accepted.
 AGREEING = 6
 
-ENCODED = "n_tokens long, ids_sha256 string, decoded_sha256 string"
-
 
 @lru_cache(maxsize=2)
 def token_bytes(path: str) -> list[bytes]:
@@ -83,34 +81,23 @@ def join_tree(parts: list[list[int]], encode, table: list[bytes]) -> list[int]:
     return parts[0] if parts else []
 
 
-def _digests(ids: list[int], table: list[bytes], decimal: list[str]) -> tuple[int, str, str]:
-    decoded = b"".join(map(table.__getitem__, ids)).decode("utf-8", "replace")
-    return (len(ids), hashlib.sha256(",".join(map(decimal.__getitem__, ids)).encode()).hexdigest(),
-            hashlib.sha256(decoded.encode()).hexdigest())
-
-
 def _special(path: str) -> tuple[str, ...]:
     return tuple(t.content for t in load_tokenizer(path).get_added_tokens_decoder().values())
 
 
-def encode_digests(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text",
-                   part_chars: int = PART_CHARS) -> DataFrame:
-    """Per document: its id, the number of tokens, and digests of the ids and of the decoded text.
-
-    ``ids_sha256`` covers the decimal ids joined by commas, ``decoded_sha256`` the decoded text.
-    """
+def encode(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text",
+           part_chars: int = PART_CHARS) -> DataFrame:
+    """Per document: doc_id and the token ids of its text, as an array."""
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
     is_long = F.length("text") > part_chars
 
     def whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, table = worker_encoder(tokenizer_file), token_bytes(tokenizer_file)
-        decimal = [str(i) for i in range(len(table))]
+        encoder = worker_encoder(tokenizer_file)
         for part, _, _ in blocks(batches):
             ids, offsets = encoder.encode(part.column("text"))
-            found = [_digests(ids[a:b].tolist(), table, decimal) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, zip(*found, strict=True))],
-                                             names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            found = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), found], names=["doc_id", "ids"])
 
     def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         special = _special(tokenizer_file)
@@ -137,15 +124,31 @@ def encode_digests(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id",
         group = group.sort_by("part")
         lists = [np.frombuffer(x, np.int32).tolist() for x in group["ids"].to_pylist()]
         ids = join_tree(lists, lambda t: encoder.encode_whole([t])[0], table)
-        found = _digests(ids, table, [str(i) for i in range(len(table))])
-        return pa.table({"doc_id": group["doc_id"][:1], "copies": group["copies"][:1]}
-                        | {c: [v] for c, v in zip(("n_tokens", "ids_sha256", "decoded_sha256"), found, strict=True)})
+        return pa.table({"doc_id": group["doc_id"][:1], "copies": group["copies"][:1],
+                         "ids": pa.array([ids], pa.list_(pa.int32()))})
 
     key = f"doc_id {id_type}, text_key string, copies long"
     long_texts = (rows.where(is_long).groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
                   .withColumn("text_key", F.sha2("text", 256)))
     spread = long_texts.mapInArrow(parts, f"{key}, part int, text string").repartition("text_key", "part")
     of_long = (spread.mapInArrow(ids_of_parts, f"{key}, part int, ids binary").groupBy("doc_id", "text_key")
-               .applyInArrow(joined, f"doc_id {id_type}, copies long, {ENCODED}")
+               .applyInArrow(joined, f"doc_id {id_type}, copies long, ids array<int>")
                .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).drop("copy", "copies"))
-    return rows.where(~is_long).mapInArrow(whole, f"doc_id {id_type}, {ENCODED}").unionByName(of_long)
+    return rows.where(~is_long).mapInArrow(whole, f"doc_id {id_type}, ids array<int>").unionByName(of_long)
+
+
+def decode(rows: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "text") -> DataFrame:
+    """Add the text that the token ids stand for, in column ``text``; null ids give the empty text."""
+    kept = rows.drop(text)
+    schema = StructType([*kept.schema.fields, StructField(text, StringType())])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = token_bytes(tokenizer_file)
+        for batch in batches:
+            column = batch.column(batch.schema.get_field_index(ids))
+            values = column.flatten().to_numpy(zero_copy_only=False).tolist()
+            ends = np.r_[0, np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))].tolist()
+            found = [b"".join(map(table.__getitem__, values[a:b])).decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], names=schema.names)
+
+    return kept.mapInArrow(run, schema)

@@ -135,12 +135,11 @@ def test_encoding_equals_the_tokenizer(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = load_tokenizer(path)
     twice = docs.unionByName(docs.where("doc_id = 82"))
-    rows = tree_encoding.encode_digests(twice, path, part_chars=500).collect()
+    rows = tree_encoding.decode(tree_encoding.encode(twice, path, part_chars=500), path).collect()
     assert Counter(r.doc_id for r in rows) == Counter([*texts, 82])
     for r in rows:
         ids = tokenizer.encode(texts[r.doc_id], add_special_tokens=False).ids
-        assert r.n_tokens == len(ids) and r.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
-        assert r.decoded_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest()
+        assert r.ids == ids and r.text == texts[r.doc_id]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k", "word_bpe_49k"])
@@ -265,7 +264,7 @@ def test_empty_tables_stay_empty(spark, no_docs):
     assert rule_ledger.rule_ledger(no_docs).count() == 0
     assert suffix_levels.remove_repeated_strings(no_docs).count() == 0
     assert near_duplicates.near_duplicates(store_chunks(no_docs)).count() == 0
-    assert tree_encoding.encode_digests(no_docs, byte).count() == 0
+    assert tree_encoding.decode(tree_encoding.encode(no_docs, byte), byte).count() == 0
     assert extendible_shards.assign_shards(no_docs).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert curve_neighbours.nearest(vectors, F.col("vec_id") == 0).count() == 0
