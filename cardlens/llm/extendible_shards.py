@@ -11,9 +11,14 @@ limit exceeds it, in a shard of its own. Null texts count as empty. An empty tab
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from cardlens.llm.chunks import over_chunks, store_chunks
 from cardlens.llm.storage import stored
 
 SHARD_BYTES = 64 << 20
@@ -39,14 +44,14 @@ def split_buckets(cells: DataFrame, known: int, limit: int) -> DataFrame:
 
 
 def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, doc_id: str = "doc_id", text: str = "text",
-                  step_bits: int = STEP_BITS) -> DataFrame:
-    """Per document: doc_id, n_bytes of its text, and its shard.
+                  step_bits: int = STEP_BITS, keep: Sequence[str] = ()) -> DataFrame:
+    """Per document: doc_id, n_bytes of its text, its shard, and the columns to ``keep``.
 
     A shard is named "b" and the hash bits that lead to it; ``depth`` is their number.
     """
     sizes = stored(docs.select(
         F.col(doc_id).alias("doc_id"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
-        F.xxhash64(doc_id, text).alias("hash"), F.monotonically_increasing_id().alias("row")), "shard-sizes")
+        F.xxhash64(doc_id, text).alias("hash"), F.monotonically_increasing_id().alias("row"), *keep), "shard-sizes")
     waiting = sizes.withColumn("copy_hash", F.xxhash64("row")).drop("row")
     placed, known = None, 0
     while True:
@@ -56,7 +61,7 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, doc_id: str = "doc_
         directory = stored(split_buckets(cells, known, limit), "shard-directory")
         found = rows.join(directory, "cell", "left")
         part = found.where("depth is not null").select(
-            "doc_id", "n_bytes", F.expr("concat('b', left(cell, depth))").alias("shard"), "depth")
+            "doc_id", "n_bytes", F.expr("concat('b', left(cell, depth))").alias("shard"), "depth", *keep)
         placed = part if placed is None else placed.unionByName(part)
         waiting = found.where("depth is null").drop("cell", "depth")
         known += step_bits
@@ -65,7 +70,23 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, doc_id: str = "doc_
         waiting = stored(waiting, "shard-oversized")
 
 
-def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES, doc_id: str = "doc_id") -> None:
-    """Write documents with unique ids to ``path``, one folder and one task per shard."""
-    shards = assign_shards(docs, limit, doc_id).select(F.col("doc_id").alias(doc_id), "shard")
-    docs.join(shards, doc_id).repartition("shard").write.partitionBy("shard").parquet(path)
+def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES, doc_id: str = "doc_id",
+                 text: str = "text") -> DataFrame:
+    """Write every row with all its columns to ``path``, one folder and one task per shard; the rows written.
+
+    A row is known by its place in the stored documents, so ids may be null or repeat.
+    """
+    chunks = store_chunks(docs, text)
+    rows = chunks.table.select("chunk", F.posexplode("docs").alias("at", "doc")).select(
+        "chunk", "at", F.col("doc")[doc_id].alias("doc_id"), F.col("doc")[text].alias("text"))
+    placed = assign_shards(rows, limit, keep=("chunk", "at"))
+    answers = placed.groupBy("chunk").agg(F.collect_list(F.struct("at", "shard")).alias("answers"))
+    schema = StructType([*chunks.fields, StructField("shard", StringType())])
+
+    def run(chunk: int, held: pa.RecordBatch, found: list[dict]) -> Iterator[pa.RecordBatch]:
+        shards = {x["at"]: x["shard"] for x in found}
+        column = pa.array([shards[at] for at in range(held.num_rows)], pa.string())
+        yield pa.RecordBatch.from_arrays([*held.columns, column], names=schema.names)
+
+    over_chunks(chunks, [answers], run, schema).repartition("shard").write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(schema).parquet(path)

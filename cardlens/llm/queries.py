@@ -15,6 +15,7 @@ from cardlens.llm import (best_fit_packing, curve_neighbours, extendible_shards,
                           quality_trees, repeated_passages, rule_ledger, suffix_levels, tree_encoding)
 from cardlens.llm.chunks import store_chunks
 from cardlens.llm.columns import id_remainder
+from cardlens.session import workspace
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -105,5 +106,8 @@ def encoded_documents(spark: SparkSession, root: str, tokenizer_file: str | None
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """Shard of every document, none larger than the byte limit."""
-    return extendible_shards.assign_shards(table(spark, root, "documents"))
+    """Documents written in shards, none larger than the byte limit: what each shard holds."""
+    path = f"{workspace(spark, 'shards')}/data"
+    written = extendible_shards.write_shards(table(spark, root, "documents"), path)
+    return written.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                          "shard", (F.length("shard") - 1).alias("depth"))

@@ -217,6 +217,15 @@ def test_shards_fit_and_split_identical_rows(spark, docs):
 
 
 def test_neighbours_like_brute_force(spark):
+def test_written_shards_hold_every_row_once(docs, tmp_path):
+    ids = F.when(F.col("doc_id") % 3 > 0, F.col("doc_id") % 3)  # null, 1 and 2, many times each
+    odd = docs.withColumn("doc_id", ids)
+    written = extendible_shards.write_shards(odd, str(tmp_path / "shards"), 1000)
+    assert Counter(map(tuple, written.drop("shard").collect())) == Counter(map(tuple, odd.collect()))
+    sizes = written.groupBy("shard").agg(F.sum(F.octet_length("text")).alias("n_bytes"), F.count("*").alias("n"))
+    assert sizes.count() > 5 and sizes.where("n_bytes > 1000 and n > 1").count() == 0
+
+
     rng = random.Random(3)
     vectors = [[rng.gauss(0, 1) for _ in range(8)] for _ in range(300)]
     vectors[10:40] = [vectors[0]] * 30  # many equal vectors
@@ -254,7 +263,7 @@ def test_classifiers_on_held_out_rows(spark):
     assert all(0 <= r.score <= 1 for r in quality_trees.score_quality(odd, trees).collect())
 
 
-def test_empty_tables_stay_empty(spark, no_docs):
+def test_empty_tables_stay_empty(spark, no_docs, tmp_path):
     word, byte = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("word_bpe_49k.json", "byte_bpe_50k.json"))
     assert language_id.identify_language(no_docs, language_id.fit_languages(no_docs)).count() == 0
     labels = spark.createDataFrame([], "doc_id long, quality int")
@@ -267,4 +276,5 @@ def test_empty_tables_stay_empty(spark, no_docs):
     assert tree_encoding.decode(tree_encoding.encode(no_docs, byte), byte).count() == 0
     assert extendible_shards.assign_shards(no_docs).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert extendible_shards.write_shards(no_docs, str(tmp_path / "shards")).count() == 0
     assert curve_neighbours.nearest(vectors, F.col("vec_id") == 0).count() == 0
