@@ -35,9 +35,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut strings of 400 bytes that occur more than once; documents left without text go."""
-    cut = suffix_levels.text_without(suffix_levels.remove_repeated_strings(docs))
-    return cut.withColumn("n_chars", F.length("text").cast("long")).where(F.trim("text") != "")
+    """Cut strings of 400 bytes that occur more than once; documents that this leaves without text go."""
+    found = suffix_levels.remove_repeated_strings(docs).withColumn("was_cut", F.col("n_removed") > 0)
+    left = suffix_levels.text_without(found).where(~F.col("was_cut") | (F.trim("text") != ""))
+    n_chars = F.when(F.col("was_cut"), F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    return left.withColumn("n_chars", n_chars).drop("was_cut")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
