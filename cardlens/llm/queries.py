@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.llm import (best_fit_packing, curve_neighbours, extendible_shards, language_id, near_duplicates,
-                          quality_trees, repeated_passages, rule_ledger, suffix_levels, tree_encoding)
+                          quality_trees, repeated_passages, rule_ledger, source_mixing, suffix_levels, tree_encoding)
 from cardlens.llm.chunks import store_chunks
 from cardlens.llm.columns import id_remainder
 from cardlens.session import workspace
@@ -111,3 +111,10 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     written = extendible_shards.write_shards(table(spark, root, "documents"), path)
     return written.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                           "shard", (F.length("shard") - 1).alias("depth"))
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a mix of all sources takes from every document, with its source's target."""
+    docs = table(spark, root, "documents").select("doc_id", "source", "text")
+    return source_mixing.mix_sources(docs).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("places")).alias("taken"))
