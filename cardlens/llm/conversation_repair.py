@@ -235,7 +235,7 @@ def repair_conversations(rows: DataFrame) -> DataFrame:
     conv_type = turns.schema["conv_id"].dataType.simpleString()
     edits = segments.select("conv_id", "first", "codes", "rows").join(_crossings(segments), "first").mapInArrow(
         _edited, f"conv_id {conv_type}, row long, edits array<struct<edit:string,new_role:string>>, cost long")
-    return turns.join(edits.drop("conv_id"), "row")
+    return turns.join(stored(edits.drop("conv_id"), "conversation-edits"), "row")
 
 
 def repaired_turns(edited: DataFrame) -> DataFrame:

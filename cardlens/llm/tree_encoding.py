@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cardlens.llm.subwords import load_tokenizer, worker_encoder
-from cardlens.llm.text_arrays import blocks
+from cardlens.llm.text_arrays import blocks, ranges
 
 #: Texts with more characters are encoded in parts of at most this size.
 PART_CHARS = 1 << 15
 #: Tokens on either side of a window that must agree before a join is accepted.
 AGREEING = 6
+#: Ids that a task turns into text at a time; one longer list is decoded on its own.
+DECODED_IDS = 1 << 18
 
 
 @lru_cache(maxsize=2)
@@ -143,12 +145,37 @@ def decode(rows: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "
     schema = StructType([*kept.schema.fields, StructField(text, StringType())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = token_bytes(tokenizer_file)
+        table, begins = _vocabulary(tokenizer_file)
         for batch in batches:
             column = batch.column(batch.schema.get_field_index(ids))
-            values = column.flatten().to_numpy(zero_copy_only=False).tolist()
-            ends = np.r_[0, np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))].tolist()
-            found = [b"".join(map(table.__getitem__, values[a:b])).decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], names=schema.names)
+            ends = np.r_[0, np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]
+            start = 0
+            while start < batch.num_rows:
+                end = int(np.searchsorted(ends, ends[start] + DECODED_IDS, side="right")) - 1
+                end = min(max(end, start + 1), batch.num_rows)
+                part = column.slice(start, end - start).flatten().to_numpy(zero_copy_only=False)
+                sizes = begins[part + 1] - begins[part]
+                places = np.r_[0, np.cumsum(sizes)][ends[start:end + 1] - ends[start]]
+                data = table[ranges(begins[part], sizes)]
+                yield pa.RecordBatch.from_arrays([*batch.slice(start, end - start).columns, _as_texts(data, places)],
+                                                 names=schema.names)
+                start = end
 
     return kept.mapInArrow(run, schema)
+
+
+@lru_cache(maxsize=2)
+def _vocabulary(path: str) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all ids in one array, and where each begins."""
+    table = token_bytes(path)
+    return np.frombuffer(b"".join(table), np.uint8), np.r_[0, np.cumsum([len(t) for t in table])]
+
+
+def _as_texts(data: np.ndarray, places: np.ndarray) -> pa.Array:
+    """Texts from their bytes; where these are no valid UTF-8, the replacement character stands in."""
+    whole = pa.Array.from_buffers(pa.large_binary(), len(places) - 1,
+                                  [None, pa.py_buffer(places.astype(np.int64)), pa.py_buffer(data)])
+    try:
+        return whole.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([b.decode("utf-8", "replace") for b in whole.to_pylist()], pa.string())

@@ -148,13 +148,22 @@ def test_remembered_words_change_no_ids(name):
     # Made-up texts: closing marks behind letters, digits, marks and accents; odd white space; no text at all.
     texts = ["It's done. Yes, done; 3.5, x: why?! \u0130. e\u0301. \u00e9. ...", "done done. done.\ndone, Done.", None, "",
              " lead", "two  gaps.", "tab\tdone.", "\u6f22. \u00aa. A", "done. It's"]
-    encoder = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.json"), remembered=12)
+    encoder = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.json"), remembered=400)
     expected = encoder.encode_whole([t or "" for t in texts])
     for column in (pa.array(texts), pa.array(texts).slice(2)):
         ids, offsets = encoder.encode(column)
         assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])] == expected[-len(column):]
 
 
+def test_decoding_ids_that_split_characters(spark, monkeypatch):
+    monkeypatch.setattr(tree_encoding, "DECODED_IDS", 3)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    ids = load_tokenizer(path).encode("a \u6f22\u5b57 b", add_special_tokens=False).ids
+    rows = [(0, ids), (1, ids[:3]), (2, None), (3, []), (4, ids * 9), (5, ids[:3])]
+    found = tree_encoding.decode(spark.createDataFrame(rows, "k int, ids array<int>"), path).collect()
+    assert {r.k: r.text for r in found} == {k: load_tokenizer(path).decode(v or [], skip_special_tokens=False) for k, v in rows}
+
+
 def test_joined_halves_equal_the_whole():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     table, rng = tree_encoding.token_bytes(path), random.Random(2)
