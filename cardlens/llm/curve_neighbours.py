@@ -30,6 +30,8 @@ DIRECTIONS = 4
 BLOCK_ROWS = 4096
 CALIBRATION_QUERIES = 200
 TARGET_RECALL = 0.95
+#: More than a matrix product of unit vectors can be off.
+ROUNDING = 1e-9
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -58,9 +60,8 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    """Unit rows, in double precision."""
-    rows = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    """Vectors as rows, in double precision."""
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
 def _usable(vector: Column) -> Column:
@@ -82,6 +83,7 @@ def _placed(points: DataFrame, curves: int, seed: int) -> DataFrame:
             if not batch.num_rows:
                 continue
             rows = _matrix(batch.column("vector"))
+            rows /= np.linalg.norm(rows, axis=1, keepdims=True)
             rng = np.random.default_rng(seed)
             width = min(DIRECTIONS, rows.shape[1])
             bits = 60 // width if width > 3 else 20
@@ -115,12 +117,28 @@ def _best(pairs: DataFrame, k: int) -> DataFrame:
     return pairs.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k).drop("place")
 
 
-def _top_rows(scores: np.ndarray, queries: np.ndarray, points: np.ndarray, k: int) -> pa.RecordBatch:
-    k = min(k, scores.shape[1])
-    top = np.argpartition(-scores, k - 1, axis=1)[:, :k]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.repeat(queries, k)), pa.array(points[top].ravel()),
-         pa.array(np.take_along_axis(scores, top, 1).ravel())], names=["query", "point", "score"])
+def _ordered_sums(values: np.ndarray) -> np.ndarray:
+    """Sums of rows, added from left to right as ``_cosine`` does."""
+    return np.add.accumulate(values, axis=1)[:, -1]
+
+
+def _top_rows(asked: np.ndarray, queries: np.ndarray, rows: np.ndarray, points: np.ndarray, k: int) -> pa.RecordBatch:
+    """The k best points of each query, by exact score and then by point.
+
+    A matrix product finds the candidates; all within rounding distance of the last place are scored exactly.
+    """
+    k = min(k, len(rows))
+    norms = [np.sqrt(_ordered_sums(x * x)) for x in (asked, rows)]
+    rough = (asked / norms[0][:, None]) @ (rows / norms[1][:, None]).T
+    least = np.partition(rough, -k, axis=1)[:, -k] - ROUNDING
+    top, best = np.empty((len(asked), k), np.int64), np.empty((len(asked), k))
+    for i in range(len(asked)):
+        near = np.flatnonzero(rough[i] >= least[i])
+        score = _ordered_sums(asked[i] * rows[near]) / (norms[0][i] * norms[1][near])
+        order = np.lexsort((points[near], -score))[:k]
+        top[i], best[i] = points[near[order]], score[order]
+    return pa.RecordBatch.from_arrays([pa.array(np.repeat(queries, k)), pa.array(top.ravel()), pa.array(best.ravel())],
+                                      names=["query", "point", "score"])
 
 
 def _window_width(points: DataFrame, places: DataFrame, k: int, recall: float, queries: int) -> int:
@@ -131,12 +149,11 @@ def _window_width(points: DataFrame, places: DataFrame, k: int, recall: float, q
         return 0
     ids = sample["point"].to_numpy()
     rows = np.stack(sample["vector"]).astype(np.float64)
-    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
 
     def exact(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                yield _top_rows(rows @ _matrix(batch.column("vector")).T, ids, batch.column("point").to_numpy(), k)
+                yield _top_rows(rows, ids, _matrix(batch.column("vector")), batch.column("point").to_numpy(), k)
 
     truth = _best(points.select("point", "vector").mapInArrow(exact, "query long, point long, score double"), k)
     truth = truth.where("query <> point")
@@ -165,8 +182,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec
     kept = (rows.withColumn("place", F.row_number().over(first)).where(F.col("place") <= k + 1)
             .groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")))
     asked = rows.where("is_query").groupBy("vector").agg(F.lit(True).alias("is_query"))
-    points = stored(kept.join(asked, "vector", "left").select(
-        F.col("ids")[0].alias("first_id"), "ids", "vector", F.coalesce("is_query", F.lit(False)).alias("is_query"),
+    # Points are numbered in the order of their first ids, so that ties between points go to smaller ids.
+    points = stored(kept.join(asked, "vector", "left").withColumn("first_id", F.col("ids")[0]).orderBy("first_id").select(
+        "ids", "vector", F.coalesce("is_query", F.lit(False)).alias("is_query"),
         F.monotonically_increasing_id().alias("point")), "curve-points")
     places = stored(_placed(points, curves, seed), "curve-places")
     width = _window_width(points, places, k + 1, recall, CALIBRATION_QUERIES)
@@ -187,20 +205,20 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec
             curve, block, asks = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("curve", "block", "asks"))
             if not len(curve):
                 continue
-            ids, unit = batch.column("point").to_numpy(), _matrix(batch.column("vector"))
+            ids, rows = batch.column("point").to_numpy(), _matrix(batch.column("vector"))
             edges = np.flatnonzero((np.diff(curve) != 0) | (np.diff(block) != 0) | (np.diff(asks.astype(int)) != 0)) + 1
             for a, b in zip(np.r_[0, edges], np.r_[edges, len(curve)], strict=True):
                 if held != (curve[a], block[a]):
                     held, parts, stack = (curve[a], block[a]), [], None
                 if not asks[a]:
-                    parts.append((ids[a:b], unit[a:b]))
+                    parts.append((ids[a:b], rows[a:b]))
                     continue
                 if stack is None and parts:
                     stack = tuple(np.concatenate(x) for x in zip(*parts, strict=True))
                 if stack is not None:
                     for at in range(a, b, 512):
                         own = slice(at, min(at + 512, b))
-                        yield _top_rows(unit[own] @ stack[1].T, ids[own], stack[0], k + 1)
+                        yield _top_rows(rows[own], ids[own], stack[1], stack[0], k + 1)
 
     pairs = met.mapInArrow(compare, "query long, point long, score double")
     pairs = _best(pairs.groupBy("query", "point").agg(F.max("score").alias("score")), k + 1)

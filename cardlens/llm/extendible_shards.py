@@ -74,8 +74,10 @@ def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES, doc_id: s
                  text: str = "text") -> DataFrame:
     """Write every row with all its columns to ``path``, one folder and one task per shard; the rows written.
 
-    A row is known by its place in the stored documents, so ids may be null or repeat.
+    A row is known by its place in the stored documents, so ids may be null or repeat. An input column
+    ``shard`` is replaced.
     """
+    docs = docs.drop("shard")
     chunks = store_chunks(docs, text)
     rows = chunks.table.select("chunk", F.posexplode("docs").alias("at", "doc")).select(
         "chunk", "at", F.col("doc")[doc_id].alias("doc_id"), F.col("doc")[text].alias("text"))

@@ -128,7 +128,8 @@ def fit_languages(docs: DataFrame, rows: int = TRAINING_ROWS, doc_id: str = "doc
     """Learn from documents with a text and a language, at most ``rows`` of each language.
 
     The documents with the smallest hash of their id are chosen before any text is read. Their
-    n-gram counts, not their texts, reach the driver. None if no document has a language.
+    n-gram counts, not their texts, reach the driver. Rows with the same id and language give one
+    text, the first in order. None if no document has a language.
     """
     first = Window.partitionBy("__lang").orderBy("__hash", "__id")
     chosen = (docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull() & F.col(doc_id).isNotNull())
@@ -136,7 +137,7 @@ def fit_languages(docs: DataFrame, rows: int = TRAINING_ROWS, doc_id: str = "doc
               .distinct().withColumn("__rank", F.row_number().over(first)).where(F.col("__rank") <= rows)
               .select("__id", "__lang"))
     sample = (docs.select(F.col(doc_id).alias("__id"), F.col(lang).alias("__lang"), F.col(text).alias("text"))
-              .join(F.broadcast(chosen), ["__id", "__lang"]))
+              .join(F.broadcast(chosen), ["__id", "__lang"]).groupBy("__id", "__lang").agg(F.min("text").alias("text")))
 
     def counts(data: np.ndarray, offsets: np.ndarray) -> dict:
         out: dict = {"bucket": [], "n": []}

@@ -154,14 +154,16 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, d
                 text: str = "text", label: str = "quality") -> QualityTrees:
     """Learn from the labelled documents, at most ``rows`` of them.
 
-    Labels without an id or a value are left out; of several labels for an id the majority counts.
+    Labels without an id or a value are left out; of several labels for an id the majority counts,
+    and of several texts the first in order.
     Only the chosen documents' statistics reach the driver. Without any labelled document the model
     gives 0.5 to every text.
     """
     chosen = (labels.where(F.col(doc_id).isNotNull() & F.col(label).isNotNull())
               .groupBy(F.col(doc_id).alias("__id")).agg((F.avg(label) >= 0.5).cast("double").alias("__label"))
               .orderBy(F.xxhash64("__id"), "__id").limit(rows))
-    sample = docs.select(F.col(doc_id).alias("__id"), F.col(text).alias("text")).join(F.broadcast(chosen), "__id")
+    sample = (docs.select(F.col(doc_id).alias("__id"), F.col(text).alias("text")).join(F.broadcast(chosen), "__id")
+              .groupBy("__id", "__label").agg(F.min("text").alias("text")))
 
     def rows_of(data: np.ndarray, offsets: np.ndarray) -> dict:
         return {"x": list(statistics(data, offsets))}

@@ -209,10 +209,33 @@ def test_digests_cover_ids_and_texts(spark, docs, texts, tmp_path):
 
 def test_only_texts_that_cutting_empties_are_dropped(spark):
     long = "".join(chr(97 + k * k % 23) for k in range(500))
-    rows = [(1, None, 0), (2, "", 0), (3, "  ", 2), (4, long, 500), (5, long, 500), (6, long + " rest", 505)]
-    left = corpus_pipeline.cut_repeated_strings(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), "")
-    assert {r.doc_id: (r.text, r.n_chars) for r in left.collect()} == {
-        1: (None, 0), 2: ("", 0), 3: ("  ", 2), 6: (" rest", 5)}
+    rows = [(1, None, 0, 9), (2, "", 0, 9), (3, "  ", 2, 9), (4, long, 500, 9), (5, long, 500, 9), (6, long + " rest", 505, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, n_bytes int")
+    left = corpus_pipeline.cut_repeated_strings(spark, docs, "")
+    assert {r.doc_id: (r.text, r.n_chars, r.n_bytes) for r in left.collect()} == {
+        1: (None, 0, 9), 2: ("", 0, 9), 3: ("  ", 2, 9), 6: (" rest", 5, 9)}
+
+
+def test_the_whole_pipeline_keeps_columns_and_clean_documents(spark, tmp_path):
+    """Made-up prose, labelled by whether symbols spoil it, with copies and columns named like results."""
+    rng = random.Random(9)
+    prose = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 9))) for _ in range(n)) + "."
+    shared = prose(55)
+    texts = {i: prose(60) + (" ###" * 60 if i % 5 == 0 else "") for i in range(200)}
+    texts |= {201: texts[1], 202: texts[2] + " end", 203: prose(80) + " " + shared, 204: shared + " " + prose(80), 205: None}
+    rows = [(i, t, len(t or ""), 0.25, 7, 8) for i, t in texts.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, score double, n_words int, n_bytes int")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, int(i % 5 > 0)) for i in range(200)], "doc_id long, quality int").write.parquet(
+        str(tmp_path / "labels.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == ["doc_id", "text", "n_chars", "score", "n_words", "n_bytes"], name
+        assert docs.where("score <> 0.25 OR n_words <> 7 OR n_bytes <> 8").count() == 0, name
+    kept = {r.doc_id: r.text for r in docs.collect()}
+    assert {i for i in range(200) if i % 5} <= kept.keys() and not {i for i in range(0, 200, 5)} & kept.keys()
+    assert kept.keys().isdisjoint({201, 202}) and shared[:250] not in kept[203] + kept[204]
+    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()} == kept.keys()
 
 
 def test_shards_fit_and_split_identical_rows(spark, docs):
@@ -229,6 +252,7 @@ def test_shards_fit_and_split_identical_rows(spark, docs):
 def test_written_shards_hold_every_row_once(docs, tmp_path):
     ids = F.when(F.col("doc_id") % 3 > 0, F.col("doc_id") % 3)  # null, 1 and 2, many times each
     odd = docs.withColumn("doc_id", ids)
+    assert extendible_shards.write_shards(odd.withColumn("shard", F.lit(1)), str(tmp_path / "again"), 1000).count() == odd.count()
     written = extendible_shards.write_shards(odd, str(tmp_path / "shards"), 1000)
     assert Counter(map(tuple, written.drop("shard").collect())) == Counter(map(tuple, odd.collect()))
     sizes = written.groupBy("shard").agg(F.sum(F.octet_length("text")).alias("n_bytes"), F.count("*").alias("n"))
@@ -255,6 +279,35 @@ def test_neighbours_like_brute_force(spark):
     assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == 0] == [10, 11, 12, 13, 14]
 
 
+def test_neighbours_in_the_same_direction_rank_by_score_and_id(spark):
+    rng = random.Random(6)
+    base = [rng.gauss(0, 1) for _ in range(8)]
+    vectors = [[x * (1 + i / 7) for x in base] for i in range(31)]
+    vectors += [[rng.gauss(0, 1) for _ in range(8)] for _ in range(100)]
+    found = curve_neighbours.nearest(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>"),
+                                     F.col("vec_id") == 0).orderBy("rank").collect()
+
+    def total(a, b):
+        result = 0.0
+        for x, y in zip(a, b):
+            result += x * y
+        return result
+
+    score = lambda i: total(vectors[0], vectors[i]) / (total(vectors[0], vectors[0]) ** 0.5 * total(vectors[i], vectors[i]) ** 0.5)
+    assert [(r.vec_id, r.score) for r in found] == sorted(((i, score(i)) for i in range(1, 131)), key=lambda x: (-x[1], x[0]))[:5]
+
+
+def test_samples_stay_bounded_with_repeated_ids(spark, monkeypatch):
+    rows = spark.range(3000).select(F.lit(7).cast("long").alias("doc_id"), F.concat(F.lit("some text "), "id").alias("text"),
+                                    F.lit("aa").alias("lang"))
+    seen = []
+    monkeypatch.setattr(language_id, "train", lambda samples, *_: seen.append(len(samples)))
+    monkeypatch.setattr(quality_trees, "grow", lambda x, y: seen.append(len(x)))
+    language_id.fit_languages(rows)
+    quality_trees.fit_quality(rows, spark.createDataFrame([(7, 1)], "doc_id long, quality int"))
+    assert seen == [1, 1]
+
+
 def test_classifiers_on_held_out_rows(spark):
     rng = random.Random(8)
     words = {"aa": ["the", "and", "with", "that"], "bb": ["und", "der", "nicht", "mit"]}  # invented languages
