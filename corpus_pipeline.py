@@ -16,17 +16,31 @@ from cardlens.llm import best_fit_packing, near_duplicates, quality_trees, rule_
 from cardlens.llm.storage import stored
 
 
+#: Copied passages of fifty words or more hold a string of so many bytes, also when their words are short.
+REPEATED_BYTES = 200
+
+
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """Id and text, with all other columns in one, so that operators can add columns of any name."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("__none"), *others).alias("__others"))
+
+
+def _as_before(found: DataFrame, columns: list[str]) -> DataFrame:
+    return found.select(*[F.col(c) if c in ("doc_id", "text") else F.col("__others")[c].alias(c) for c in columns])
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the classifier, learned from the labels under ``root``, finds bad."""
     labels = spark.read.parquet(f"{root}/labels.parquet")
     model = quality_trees.fit_quality(docs, labels)
-    return quality_trees.score_quality(docs, model).where("score >= 0.5").select(docs.columns)
+    return _as_before(quality_trees.score_quality(_set_aside(docs), model).where("score >= 0.5"), docs.columns)
 
 
 def drop_rule_breakers(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents made of symbols, capitals, or stuttering; short clean ones stay."""
-    ledger = rule_ledger.rule_ledger(docs)
-    return ledger.where(rule_ledger.passes("clean-1")).select(docs.columns)
+    ledger = rule_ledger.rule_ledger(_set_aside(docs))
+    return _as_before(ledger.where(rule_ledger.passes("clean-1")), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -35,11 +49,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut strings of 400 bytes that occur more than once; documents that this leaves without text go."""
-    found = suffix_levels.remove_repeated_strings(docs).withColumn("was_cut", F.col("n_removed") > 0)
-    left = suffix_levels.text_without(found).where(~F.col("was_cut") | (F.trim("text") != ""))
-    n_chars = F.when(F.col("was_cut"), F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return left.withColumn("n_chars", n_chars).drop("was_cut")
+    """Cut strings of 200 bytes that occur more than once; documents that this leaves without text go."""
+    found = suffix_levels.remove_repeated_strings(_set_aside(docs), REPEATED_BYTES)
+    found = found.withColumn("__others", F.col("__others").withField("__none", F.when(F.col("n_removed") > 0, 1).otherwise(0)))
+    was_cut = F.col("__others.__none") == 1
+    left = suffix_levels.text_without(found).where(~was_cut | (F.trim("text") != ""))
+    n_chars = F.when(was_cut, F.length("text").cast("long")).otherwise(F.col("__others.n_chars"))
+    return _as_before(left.withColumn("__others", F.col("__others").withField("n_chars", n_chars)), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
