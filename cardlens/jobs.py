@@ -260,8 +260,14 @@ def decline_summary(spark, root):
     return declines.decline_summary(silver(spark, root, columns=()))
 
 
+def _own_gold(spark, root, name, report):
+    """Replace the gold table of one report, ``gold_<name>``, and return it."""
+    from cardlens.sources.writers import publish_gold
+    return publish_gold(report, f"{_workspace(spark, 'gold')}/{name}", f"gold_{name}")
+
+
 def reason_distribution(spark, root):
-    return declines.reason_distribution(silver(spark, root, decisions_=RISK, columns=('decline_reason_code', 'decline_reason_description', 'amount', 'fraud_score')))
+    return _own_gold(spark, root, "reason_distribution", declines.reason_distribution(silver(spark, root, decisions_=RISK, columns=('decline_reason_code', 'decline_reason_description', 'amount', 'fraud_score'))))
 
 
 def reason_mix_by_geography(spark, root):
@@ -277,7 +283,8 @@ def root_cause_summary(spark, root):
 
 
 def decline_recommendations(spark, root):
-    return declines.decline_recommendations(silver(spark, root, columns=('decline_reason_code',)))
+    return _own_gold(spark, root, "decline_recommendations", declines.decline_recommendations(
+        silver(spark, root, columns=('decline_reason_code',))))
 
 
 def root_cause_daily_trend(spark, root):
@@ -285,7 +292,8 @@ def root_cause_daily_trend(spark, root):
 
 
 def issuer_performance(spark, root):
-    return declines.issuer_performance(silver(spark, root, columns=('cardholder_country', 'card_network', 'processing_time_ms')))
+    return _own_gold(spark, root, "issuer_performance", declines.issuer_performance(
+        silver(spark, root, columns=('cardholder_country', 'card_network', 'processing_time_ms'))))
 
 
 def underperforming_issuers(spark, root):
@@ -357,9 +365,14 @@ def baseline_approval(spark, root, by: str = "geography"):
     return decisions.baseline_approval(silver(spark, root, columns=('amount', 'geography', 'transaction_type', 'hour_of_day', 'is_weekend')), by)
 
 
-def check_transaction_constraints(spark, root):
+def check_transaction_constraints(spark, root, mode="split"):
+    """Write transactions to bronze and quarantine by the bronze rules; the rows that broke one.
+
+    With ``mode="fail"`` nothing is written if any row breaks a rule.
+    """
+    from cardlens.sources.writers import write_checked
     (tx,) = tables(spark, root, "card_txns")
-    return constraint_violations(tx)
+    return constraint_violations(write_checked(tx, _workspace(spark, "checked") + "/card_txns", mode)[1])
 
 
 # --- Screening and profiles ----------------------------------------------------
@@ -409,6 +422,24 @@ def measured_solution_lift(spark, root):
         "payment_solutions_applied", "geography", "transaction_type", "amount", "fraud_score")))
 
 
+def retry_policy_backtest(spark, root):
+    """Success of the retries that followed each retry policy, came too early for it or went against it."""
+    tx, ch, m = tables(spark, root, "card_txns", "cardholders", "merchants")
+    made = valid_transactions(tx, columns=["original_transaction_id", "timestamp", "is_approved", "amount"], where=is_retry())
+    facts = fact_columns(("decline_reason_code", "retry_attempt"), PROBABILITY)
+    parents = valid_transactions(retried(tx, made), columns=facts, where=~tx["is_approved"])
+    return monitoring.retry_policy_backtest(made, decorate(parents, ch, m, PROBABILITY))
+
+
+def feature_drift(spark, root, as_of=None):
+    """How far each input of the approval model moved from the week before last to the last week."""
+    from cardlens.ml import features as X
+    start, end = rolling_bounds(as_of, days=14)
+    rows = silver(spark, root, start, end, decisions_=RISK, attributes=X.APPROVAL_ATTRIBUTES, columns=X.APPROVAL_FACT_COLUMNS)
+    middle = rolling_bounds(as_of, days=7)[0]
+    return monitoring.feature_drift(rows.where(rows["timestamp"] > start), middle)
+
+
 def payment_outcomes(spark, root):
     """Every payment followed through its whole tree of retries."""
     links = monitoring.first_attempts(spark, silver(spark, root, columns=("original_transaction_id",)))
@@ -499,6 +530,11 @@ def _workspace(spark, name):
     return workspace(spark, name)
 
 
+def _source_workspace(spark, name, source):
+    from cardlens.session import source_workspace
+    return source_workspace(spark, name, source)
+
+
 def build_silver(spark, root):
     """Batch build of silver, written partitioned by event date, read back."""
     from cardlens.plans.silver import build_silver as build
@@ -578,11 +614,14 @@ def export_transactions_csv(spark, root):
 
 
 def ingest_transaction_feed(spark, root):
-    """Type the feed as a checkpointed stream into bronze (by event date) and quarantine."""
+    """Type the feed as a checkpointed stream into bronze (by event date) and quarantine.
+
+    Both tables belong to the source; a later call appends only what arrived since.
+    """
     from cardlens.streaming import flows
     from cardlens.sources.feed import accepted, rejected, type_feed
     from cardlens.sources.tables import CARD_TXNS_SCHEMA, read_path, register_table
-    base = _workspace(spark, "ingest")
+    base = _source_workspace(spark, "ingest", root)
     feed = flows.stream_table(spark, root, "txn_feed")
     typed = type_feed(feed)
     for q in (
@@ -603,15 +642,12 @@ def _silver_stream_to(spark, root, basic=False):
     Folder and checkpoint belong to the source, so every later call, and every gold stream, goes on
     from where the last one stopped.
     """
-    from cardlens.session import source_workspace
     from cardlens.streaming import flows
-    base = source_workspace(spark, "stream-silver-basic" if basic else "stream-silver", root)
+    base = _source_workspace(spark, "silver-basic" if basic else "silver", root)
     ch, m = tables(spark, root, "cardholders", "merchants")
-    stream = flows.stream_table(spark, root, "card_txns")
-    df = (flows.silver_basic_stream if basic else flows.silver_stream)(stream, ch, m)
-    q = flows.start(df, f"{base}/silver", f"{base}/_checkpoints/silver", flows.SILVER_TRIGGER, True,
-                    partition_by=["event_date"])
-    q.awaitTermination()
+    build = flows.silver_basic_rows if basic else flows.silver_rows
+    flows.append_each_once(flows.stream_table(spark, root, "card_txns"), lambda tx: build(tx, ch, m), f"{base}/silver",
+                           f"{base}/_checkpoints/silver", flows.SILVER_TRIGGER, True).awaitTermination()
     return f"{base}/silver"
 
 
@@ -626,7 +662,7 @@ def stream_silver_basic(spark, root):
 def stream_new_transactions(spark, root, since="2025-10-01T00:00:00+00:00"):
     from cardlens.streaming import flows
     from cardlens.sources.tables import CARD_TXNS_SCHEMA
-    base = _workspace(spark, "stream-new")
+    base = _source_workspace(spark, "stream-new", f"{root} {since}")
     q = flows.start(flows.new_arrivals(flows.stream_table(spark, root, "card_txns"), since),
                     f"{base}/out", f"{base}/_checkpoints/out", flows.SILVER_TRIGGER, True)
     q.awaitTermination()
@@ -635,7 +671,7 @@ def stream_new_transactions(spark, root, since="2025-10-01T00:00:00+00:00"):
 
 def _gold_stream(spark, root, name, build, basic=False, trigger=None):
     from cardlens.streaming import flows
-    base = _workspace(spark, f"stream-{name}")
+    base = _source_workspace(spark, f"stream-{name}", root)
     silver_path = _silver_stream_to(spark, root, basic=basic)
     source = flows.stream_source(spark, silver_path, spark.read.parquet(silver_path).schema,
                                  max_files_per_trigger=None)
@@ -678,14 +714,24 @@ def stream_decline_reach(spark, root):
 
 def stream_live_approval(spark, root):
     from cardlens.streaming import flows
-    base = _workspace(spark, "stream-live")
+    base = _source_workspace(spark, "stream-live", root)
     silver_path = _silver_stream_to(spark, root)
     source = flows.stream_source(spark, silver_path, spark.read.parquet(silver_path).schema,
                                  max_files_per_trigger=None)
-    q = flows.overwrite_each_trigger(flows.live_approval(source), f"{base}/live",
-                                     f"{base}/_checkpoints/live", True)
-    q.awaitTermination()
-    return spark.read.parquet(f"{base}/live").orderBy("window_start", "geography")
+    flows.append_changes(flows.live_approval(source), f"{base}/live", f"{base}/_checkpoints/live", True).awaitTermination()
+    return flows.latest_changes(spark.read.parquet(f"{base}/live"), ["window_start", "geography"]).orderBy(
+        "window_start", "geography")
+
+
+def restate_late_windows(spark, root):
+    """Correct figures of 5-minute windows that late transactions missed, in a table beside the published ones."""
+    from cardlens.sources.writers import publish_gold
+    from cardlens.streaming import flows
+    tx, ch, m = tables(spark, root, "card_txns", "cardholders", "merchants")
+    rows = valid_transactions(tx, columns=fact_columns(("geography", "ingested_at"), PROBABILITY))
+    corrected = flows.corrected_geography_windows(decorate(flows.touched_by_late_rows(rows), ch, m, PROBABILITY))
+    return publish_gold(corrected.orderBy("window_start", "geography"),
+                        f"{_source_workspace(spark, 'late-windows', root)}/corrections", "gold_geography_corrections")
 
 
 # --- Models ----------------------------------------------------------------------
@@ -831,17 +877,14 @@ def score_retries(spark, root, as_of=None):
 
 
 def stream_score_approval(spark, root, as_of=None):
-    """Score transactions with the saved approval model as they stream in, each once."""
-    from pyspark.sql import functions as F
+    """Score transactions with the saved approval model as they reach streaming silver, each once."""
     from cardlens.ml import features as X, training as T
-    from cardlens.plans.silver import decorate as decorate_rows
     from cardlens.streaming import flows
     model = _saved_approval_model(spark, root, as_of)
-    base = _workspace(spark, "stream-score")
-    ch, m = tables(spark, root, "cardholders", "merchants")
-    stream = flows.deduplicated_valid(flows.stream_table(spark, root, "card_txns"))
-    rows = X.approval_features(decorate_rows(stream, ch, m, RISK, X.APPROVAL_ATTRIBUTES))
-    scored = T.score(model, rows, "approval_score").select("transaction_id", "approval_score")
+    base = _source_workspace(spark, "stream-score", root)
+    silver_path = _silver_stream_to(spark, root)
+    source = flows.stream_source(spark, silver_path, spark.read.parquet(silver_path).schema, max_files_per_trigger=None)
+    scored = T.score(model, X.approval_features(source), "approval_score").select("transaction_id", "approval_score")
     q = flows.start(scored, f"{base}/scores", f"{base}/_checkpoints/scores", flows.SILVER_TRIGGER, True)
     q.awaitTermination()
     return spark.read.parquet(f"{base}/scores")

@@ -71,17 +71,3 @@ def constraint_violations(tx: DataFrame) -> DataFrame:
 
 class ConstraintViolation(Exception):
     """Raised when a write in fail mode meets rows that break a rule."""
-
-
-def enforce_constraints(tx: DataFrame, mode: str = "split") -> tuple[DataFrame, DataFrame]:
-    """Split rows into (good, bad) by the bronze rules, or fail on any bad row.
-
-    ``mode='fail'`` raises ``ConstraintViolation`` when any row breaks a rule
-    (checked with a bounded ``isEmpty`` probe, not a count).
-    """
-    checked = tx.withColumn("violations", violations())
-    bad = checked.where(F.size("violations") > 0)
-    good = checked.where(F.size("violations") == 0).drop("violations")
-    if mode == "fail" and not bad.isEmpty():
-        raise ConstraintViolation("transactions break bronze constraints")
-    return good, bad

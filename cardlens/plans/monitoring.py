@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions import codes, rules
+from cardlens.ml import features as X
 from cardlens.operators.timewindow import filter_slice
 from cardlens.plans.screening import latest_fraud_signal
 from cardlens.session import workspace
@@ -179,3 +180,64 @@ def payment_outcomes(valid: DataFrame, links: DataFrame) -> DataFrame:
                  F.coalesce(F.bool_or("is_approved"), F.lit(False)).alias("finally_approved"),
                  F.min(F.when(F.col("is_approved"), F.col("timestamp"))).alias("approved_at"))
             .withColumn("hours_to_approval", hours))
+
+
+def retry_policy_backtest(made: DataFrame, parents: DataFrame) -> DataFrame:
+    """Retries and their success by policy and by whether they kept to it.
+
+    ``made`` has the retries, ``parents`` the declined attempts with their approval probability. Each
+    policy judges a decline at the moment it happened.
+    """
+    code, attempt, now = F.col("decline_reason_code"), F.col("retry_attempt"), F.lit(0)
+    policies = {"decision": rules.retry_decision(code, attempt, F.col("predicted_approval_probability"), now),
+                "advice": rules.retry_advice(code, attempt, now)}
+    advised = parents.select(
+        F.col("transaction_id").alias("original_transaction_id"), F.col("timestamp").alias("declined_at"),
+        F.array(*[F.struct(F.lit(name).alias("policy"), p["should_retry"].alias("yes"),
+                           p["recommended_delay_hours"].alias("hours")) for name, p in policies.items()]).alias("advice"))
+    waited = F.unix_micros("timestamp") - F.unix_micros("declined_at")
+    judged = made.join(advised, "original_transaction_id").select("is_approved", "amount", waited.alias("waited"), F.inline("advice"))
+    adherence = F.when(~F.col("yes"), "against").when(F.col("waited") < F.col("hours") * F.lit(3_600_000_000), "early").otherwise("followed")
+    n, won = F.count(F.lit(1)), rules.count_if(F.col("is_approved"))
+    return judged.groupBy("policy", adherence.alias("adherence")).agg(
+        n.alias("retries"), won.alias("successful_retries"), (won / n).alias("success_rate"),
+        F.coalesce(F.sum(F.when(F.col("is_approved"), F.col("amount"))).cast("double"), F.lit(0.0)).alias("recovered_revenue")
+    ).orderBy("policy", "adherence")
+
+
+#: Least share of a bin in the stability index, so that empty bins have a logarithm.
+LEAST_SHARE = 0.0001
+
+
+def feature_drift(silver: DataFrame, since) -> DataFrame:
+    """Population stability index of each approval feature between the rows until ``since`` and those after.
+
+    Rows are first counted per feature and value. Decile borders of the earlier rows and the bins of
+    all values then come from running sums over these counts, so no task holds the rows of a feature.
+    """
+    recent = (F.col("timestamp") > F.lit(since)).alias("is_recent")
+    rows = X.approval_features(silver, recent)
+    null = F.lit(None)
+    values = [F.struct(F.lit(c).alias("feature"), F.col(c).alias("number"), null.cast("string").alias("value")) for c in X.APPROVAL_NUMERIC]
+    values += [F.struct(F.lit(c).alias("feature"), null.cast("double").alias("number"), F.col(c).cast("string").alias("value"))
+               for c in (*X.APPROVAL_BINARY, *X.APPROVAL_CATEGORICAL)]
+    counts = rows.select("is_recent", F.inline(F.array(*values))).groupBy("feature", "number", "value").agg(
+        rules.count_if(~F.col("is_recent")).alias("before"), rules.count_if(F.col("is_recent")).alias("after"))
+
+    known = F.when(F.col("number").isNotNull(), F.col("before")).otherwise(0)
+    order = Window.partitionBy("feature").orderBy("number")
+    tenths = lambda n: F.floor(F.try_divide(10 * n, F.col("known")))
+    summed = counts.withColumn("known", F.sum(known).over(Window.partitionBy("feature"))).withColumn("up_to", F.sum(known).over(order))
+    is_cut = F.col("number").isNotNull() & (
+        F.least(tenths(F.col("up_to")), F.lit(9)) > tenths(F.col("up_to") - F.col("before")))
+    cuts_below = F.sum(F.when(is_cut, 1).otherwise(0)).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    bin_ = F.when(F.col("number").isNotNull(), F.coalesce(cuts_below, F.lit(0)).cast("string")).otherwise(F.col("value"))
+    bins = summed.withColumn("bin", bin_).groupBy("feature", "bin").agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+    every = Window.partitionBy("feature")
+    share = lambda c: F.greatest(F.try_divide(F.col(c), F.sum(c).over(every)), F.lit(LEAST_SHARE))
+    empty = (F.sum("before").over(every) == 0) | (F.sum("after").over(every) == 0)
+    shares = bins.select("feature", empty.alias("empty"), share("before").alias("b"), share("after").alias("c"))
+    psi = shares.groupBy("feature").agg(F.sum(F.when(~F.col("empty"), (F.col("c") - F.col("b")) * F.ln(F.col("c") / F.col("b")))).alias("psi"))
+    names = [F.lit(c) for c in (*X.APPROVAL_NUMERIC, *X.APPROVAL_BINARY, *X.APPROVAL_CATEGORICAL)]
+    features = silver.sparkSession.range(1).select(F.explode(F.array(*names)).alias("feature"))
+    return features.join(psi, "feature", "left").orderBy("feature")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from cardlens.plans.sql_text import AS_OF, VALID_TX
+from cardlens.ml.features import APPROVAL_BINARY, APPROVAL_CATEGORICAL, APPROVAL_NUMERIC
+from cardlens.plans.business_sql import STREAM_APPROVAL_BY_GEOGRAPHY
+from cardlens.plans.questions_sql import APPROVAL_FEATURES
+from cardlens.plans.sql_text import APPROVAL_PROBABILITY, AS_OF, RISK_TX, VALID_TX
 
 VELOCITY_BY_MERCHANT = f"""
 WITH {VALID_TX}
@@ -113,7 +116,50 @@ SELECT 'cardholders' AS table_name, cardholder_id AS id, count(*) AS stored_rows
 UNION ALL SELECT 'merchants', merchant_id, count(*) FROM merchants GROUP BY merchant_id
 """
 
+RESTATE_LATE_WINDOWS = STREAM_APPROVAL_BY_GEOGRAPHY.replace(
+    "geography, count(*) AS total_transactions",
+    "geography, count(*) FILTER (WHERE ingested_at > ws + INTERVAL 15 MINUTE) AS late_transactions, count(*) AS total_transactions"
+).replace("SELECT * FROM g WHERE", "SELECT * FROM g WHERE late_transactions > 0 AND")
+
+_NEVER = "decline_reason_code IN ('41', '43', '59', '63', '54') OR retry_attempt >= 3"
+RETRY_POLICY_BACKTEST = f"""
+WITH {RISK_TX}, d AS (SELECT *, {APPROVAL_PROBABILITY} AS p FROM rtx WHERE NOT is_approved),
+a AS (SELECT 'decision' AS policy, transaction_id, timestamp, NOT coalesce({_NEVER} OR p < 0.30, false) AS yes,
+             CASE WHEN decline_reason_code IN ('05', '57', '62') THEN 6 ELSE 24 END AS hours FROM d
+      UNION ALL SELECT 'advice', transaction_id, timestamp, NOT coalesce({_NEVER}, false), 24 FROM d),
+j AS (SELECT a.policy, r.is_approved, r.amount, CASE WHEN NOT yes THEN 'against'
+        WHEN epoch_us(r.timestamp) - epoch_us(a.timestamp) < hours * 3600000000 THEN 'early' ELSE 'followed' END AS adherence
+      FROM rtx r JOIN a ON a.transaction_id = r.original_transaction_id WHERE r.retry_attempt > 0)
+SELECT policy, adherence, count(*) AS retries, count(*) FILTER (WHERE is_approved) AS successful_retries,
+       (count(*) FILTER (WHERE is_approved)) / count(*) AS success_rate,
+       coalesce(sum(amount) FILTER (WHERE is_approved), 0)::DOUBLE AS recovered_revenue
+FROM j GROUP BY policy, adherence
+"""
+
+_TWO_WEEKS = APPROVAL_FEATURES.replace(
+    "SELECT tx.transaction_id,", f"SELECT tx.timestamp > {AS_OF} - INTERVAL 7 DAY AS recent, tx.transaction_id,").replace(
+    "BETWEEN TIMESTAMPTZ '2025-09-28 00:00:00+00' AND", f"> {AS_OF} - INTERVAL 14 DAY AND tx.timestamp <=")
+_VALUES = " UNION ALL ".join(
+    [f"SELECT recent, '{c}' AS feature, {c}::DOUBLE AS number, NULL::VARCHAR AS value FROM f" for c in APPROVAL_NUMERIC]
+    + [f"SELECT recent, '{c}', NULL, {c}::VARCHAR FROM f" for c in (*APPROVAL_BINARY, *APPROVAL_CATEGORICAL)])
+FEATURE_DRIFT = f"""
+WITH f AS ({_TWO_WEEKS}), v AS ({_VALUES}),
+l AS (SELECT feature, list_sort(list(number)) AS sorted FROM v WHERE NOT recent AND number IS NOT NULL GROUP BY feature),
+cuts AS (SELECT DISTINCT feature, sorted[(k * len(sorted) + 9) // 10] AS cut FROM l, range(1, 10) t(k)),
+places AS (SELECT d.feature, d.number, count(cut) AS below FROM (SELECT DISTINCT feature, number FROM v WHERE number IS NOT NULL) d
+           LEFT JOIN cuts ON cuts.feature = d.feature AND cut < d.number GROUP BY ALL),
+b AS (SELECT v.feature, coalesce(below::VARCHAR, value) AS bin, count(*) FILTER (WHERE NOT recent) AS nb,
+             count(*) FILTER (WHERE recent) AS nc
+      FROM v LEFT JOIN places p ON p.feature = v.feature AND p.number = v.number GROUP BY ALL),
+s AS (SELECT feature, greatest(nb / sum(nb) OVER w, 0.0001) AS b, greatest(nc / sum(nc) OVER w, 0.0001) AS c
+      FROM b WINDOW w AS (PARTITION BY feature))
+SELECT feature, sum((c - b) * ln(c / b)) AS psi FROM s GROUP BY feature
+"""
+
 REFERENCE_SQL = {
+    "restate_late_windows": RESTATE_LATE_WINDOWS,
+    "retry_policy_backtest": RETRY_POLICY_BACKTEST,
+    "feature_drift": FEATURE_DRIFT,
     "velocity_by_merchant": VELOCITY_BY_MERCHANT,
     "fraud_signal_drift": FRAUD_SIGNAL_DRIFT,
     "aml_rescreen_queue": AML_RESCREEN_QUEUE,

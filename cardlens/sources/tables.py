@@ -155,11 +155,6 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
 
 
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    """Batch read by catalog name."""
-    return spark.table(name)
-
-
 def read_evolved(spark: SparkSession, path: str, schema: StructType = CARD_TXNS_SCHEMA) -> DataFrame:
     """Read a table whose later batches gained columns; older rows get NULL in the added columns.
 

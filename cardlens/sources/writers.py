@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.operators.quality import dedupe
+from cardlens.operators.quality import ConstraintViolation, dedupe, violations
 
 
 #: Rows whose keys are sampled to find range bounds.
 BOUNDARY_ROWS = 20_000
+BROKEN = "bronze rules broken"
 
 
 class DuplicateKeyError(Exception):
@@ -50,9 +51,30 @@ def publish_gold(df: DataFrame, path: str, table: str | None = None) -> DataFram
     return spark.read.parquet(path)
 
 
-def append_transactions(df: DataFrame, path: str, partition_column: str = "event_date") -> None:
-    """Append a batch of facts, partitioned by event date."""
-    df.write.mode("append").partitionBy(partition_column).format("parquet").save(path)
+def write_checked(tx: DataFrame, path: str, mode: str = "split") -> tuple[DataFrame, DataFrame]:
+    """Check the bronze rules while writing transactions, in one pass: (accepted, quarantined).
+
+    In mode "split", rows that break a rule go to a quarantine with the names of the rules. In mode
+    "fail", such a row ends the write with ``ConstraintViolation``; Spark publishes a write's files only
+    when all of it succeeded, so no part of it is left.
+    """
+    checked = tx.withColumn("violations", violations()).withColumn("event_date", F.to_date("timestamp"))
+    bad = F.size("violations") > 0
+    if mode == "fail":
+        bad = F.when(bad, F.raise_error(F.concat(F.lit(f"{BROKEN}: "), F.array_join("violations", ", "))).cast("boolean")
+                     ).otherwise(False)
+    elif mode != "split":
+        raise ValueError(f"unknown mode {mode}")
+    try:
+        (checked.withColumn("quarantined", bad).write.mode("errorifexists").partitionBy("quarantined", "event_date").parquet(path))
+    except Exception as error:
+        if BROKEN in str(error):
+            raise ConstraintViolation("transactions break bronze constraints; nothing was written") from error
+        raise
+    schema = checked.withColumn("quarantined", F.lit(True)).schema
+    written = tx.sparkSession.read.schema(schema).parquet(path)
+    accepted = written.where(~F.col("quarantined")).drop("quarantined", "violations")
+    return accepted, written.where("quarantined").drop("quarantined")
 
 
 def _interleaved(df: DataFrame, keys: list[str], bits: int, total: int) -> Column:

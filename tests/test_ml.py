@@ -40,6 +40,13 @@ def test_routing_score_to_solutions(spark):
     assert got == [["NetworkToken", "3DS", "Antifraud"], ["3DS", "Antifraud"], ["Antifraud"], ["DataShareOnly"]]
 
 
+def test_training_ends_after_twenty_rounds_without_gain():
+    better_late = [1.0, 0.5] + [0.6] * 19 + [0.4]
+    assert T.best_round(better_late) == (22, False)
+    assert T.best_round([1.0, 0.5] + [0.6] * 20 + [0.4]) == (2, True)
+    assert T.best_round([0.3]) == (1, False)
+
+
 def test_planted_signal_is_found_and_model_reloads(spark):
     # Made-up rows: approval depends only on fraud_score; the other inputs are noise.
     import random

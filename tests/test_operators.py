@@ -119,18 +119,21 @@ def test_cardholder_fold_matches_sequential_python(spark, sf):
         assert g.avg_transaction_amount == Decimal(avg).quantize(q2) and g.historical_decline_count == n
 
 
-def test_constraint_modes_split_and_fail(spark, sf):
+def test_checked_writes_split_or_leave_nothing(spark, sf, tmp_path):
     import pytest as _pytest
 
-    from cardlens.operators.quality import ConstraintViolation, enforce_constraints
+    from cardlens.operators.quality import ConstraintViolation
     from cardlens.sources.tables import read_table
+    from cardlens.sources.writers import write_checked
     tx = read_table(spark, sf, "card_txns")
-    good, bad = enforce_constraints(tx, "split")
-    assert good.count() + bad.count() == tx.count()
-    assert bad.where(F.size("violations") == 0).count() == 0
+    good, bad = write_checked(tx, str(tmp_path / "split"))
+    assert good.count() + bad.count() == tx.count() and good.count() > 0
+    assert bad.count() > 0 and bad.where(F.size("violations") == 0).count() == 0
     with _pytest.raises(ConstraintViolation):
-        enforce_constraints(tx, "fail")
-    enforce_constraints(good, "fail")
+        write_checked(tx, str(tmp_path / "fail"), "fail")
+    assert not list((tmp_path / "fail").rglob("*.parquet"))
+    again, none = write_checked(good.select(tx.columns), str(tmp_path / "good"), "fail")
+    assert again.count() == good.count() and none.isEmpty()
 
 
 def test_slice_filter_and_dimension_merge(spark, sf):

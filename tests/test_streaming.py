@@ -79,8 +79,8 @@ def test_stream_silver_restart_drops_redeliveries(spark, sf):
     for batch in (first, second):
         batch.write.mode("append").parquet(src)
         stream = flows.stream_source(spark, src, CARD_TXNS_SCHEMA, max_files_per_trigger=1)
-        flows.start(flows.silver_stream(stream, ch, m), out, ck, "1 second", True,
-                    partition_by=["event_date"]).awaitTermination()
+        flows.append_each_once(stream, lambda rows: flows.silver_rows(rows, ch, m), out, ck, "1 second",
+                               True).awaitTermination()
     got = spark.read.parquet(out).drop("processing_timestamp")
     assert got.count() == got.select("transaction_id").distinct().count()
     want = jobs.build_silver(spark, sf).drop("processing_timestamp")
@@ -99,3 +99,34 @@ def test_stream_silver_keeps_rows_of_files_out_of_order(spark, sf):
     for _ in range(2):  # the second call resumes and adds nothing
         got = jobs.stream_silver(spark, source).select("transaction_id")
         assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_later_runs_go_on_from_where_streams_stopped(spark, sf):
+    source = tempfile.mkdtemp(prefix="stream-lasting-")
+    for name in ("cardholders", "merchants"):
+        os.symlink(os.path.join(sf, f"{name}.parquet"), os.path.join(source, f"{name}.parquet"))
+    tx, feed = read_table(spark, sf, "card_txns"), read_table(spark, sf, "txn_feed")
+    cut = F.lit(datetime(2025, 10, 3, tzinfo=timezone.utc))
+    seen = None
+    for early in (True, False):
+        late = F.col("ingested_at") >= cut
+        tx.where(~late if early else late).write.mode("append").parquet(os.path.join(source, "card_txns.parquet"))
+        half = F.pmod(F.xxhash64("transaction_id"), F.lit(2)) == int(early)
+        feed.where(half).write.mode("append").parquet(os.path.join(source, "txn_feed.parquet"))
+        gold = jobs.stream_approval_by_geography(spark, source).collect()
+        assert len({(r.window_start, r.geography) for r in gold}) == len(gold)
+        assert seen is None or (set(seen) < set(gold))  # nothing published changed, and windows were added
+        seen = gold
+        live = {(r.window_start, r.geography): r.transaction_count for r in jobs.stream_live_approval(spark, source).collect()}
+    want = (valid_transactions(tx).groupBy(F.window("timestamp", "1 minute").start.alias("w"), "geography").count().collect())
+    assert live == {(r.w, r.geography): r["count"] for r in want}
+    arrived = jobs.stream_new_transactions(spark, source)
+    assert arrived.count() == tx.where(F.col("ingested_at") > F.lit(datetime(2025, 10, 1, tzinfo=timezone.utc))).count()
+    again = jobs.stream_new_transactions(spark, source)
+    assert again.count() == arrived.count()
+    bronze = jobs.ingest_transaction_feed(spark, source)
+    whole = jobs.ingest_transaction_feed(spark, sf)
+    assert bronze.exceptAll(whole).count() == 0 and whole.exceptAll(bronze).count() == 0
+    landed = spark.table("bronze_transactions").count()
+    jobs.ingest_transaction_feed(spark, sf)
+    assert spark.table("bronze_transactions").count() == landed  # the same source lands once
