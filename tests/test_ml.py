@@ -47,6 +47,19 @@ def test_training_ends_after_twenty_rounds_without_gain():
     assert T.best_round([0.3]) == (1, False)
 
 
+def test_medians_close_in_on_the_middle(spark):
+    import random
+    import statistics
+    rnd = random.Random(3)
+    columns = {"spread": [rnd.gauss(0, 9) for _ in range(6000)], "halves": [0.0] * 3000 + [1.0] * 3000,
+               "few": [float(rnd.randint(0, 3)) for _ in range(6000)], "gaps": [None if i % 3 else i / 7 for i in range(6000)],
+               "none": [None] * 6000, "heavy": [5.0] * 2999 + [rnd.uniform(5, 6) for _ in range(3001)]}
+    rows = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} double" for c in columns))
+    want = {c: statistics.median([v for v in values if v is not None]) if any(v is not None for v in values) else None
+            for c, values in columns.items()}
+    assert T.exact_medians(rows, list(columns), held=20) == want == T.exact_medians(rows, list(columns))
+
+
 def test_planted_signal_is_found_and_model_reloads(spark):
     # Made-up rows: approval depends only on fraud_score; the other inputs are noise.
     import random
