@@ -10,14 +10,16 @@ write under the session's checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
+from contextvars import ContextVar
 from datetime import date
+from functools import wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cardlens.operators.quality import constraint_violations, valid_transactions
 from cardlens.operators.retries import (PARENT_COLUMNS, is_retry, link_retries as link_retry_rows, link_to_parent,
                                         retried)
-from cardlens.operators.timewindow import midnight_bounds, rolling_bounds, to_instant
+from cardlens.operators.timewindow import midnight_bounds, rolling_bounds, slice_condition, to_instant
 from cardlens.plans import (approvals, business, decisions, declines, monitoring, profiles, retries,
                             screening)
 from cardlens.plans.silver import decorate, fact_columns
@@ -46,10 +48,35 @@ def silver(spark: SparkSession, root: str, start=None, end=None, decisions_=(),
     """
     tx, ch, m = tables(spark, root, "card_txns", "cardholders", "merchants")
     keep = None if columns is None else fact_columns(columns, decisions_, attributes)
-    return decorate(valid_transactions(tx, start, end, columns=keep, where=where), ch, m,
+    return decorate(valid_transactions(tx, start, end, columns=keep, where=_in_slice(where)), ch, m,
                     decisions_, attributes)
 
 
+#: Row filter of the dashboard job that is being planned.
+_slice: ContextVar[Column | None] = ContextVar("slice", default=None)
+
+
+def _in_slice(where: Column | None = None) -> Column | None:
+    chosen = _slice.get()
+    return where if chosen is None else chosen if where is None else where & chosen
+
+
+def sliceable(job):
+    """Let a dashboard job take ``dates`` (first and last, both included) and ``geographies``.
+
+    Both narrow the job's own look-back, and reach the scan with its other filters.
+    """
+    @wraps(job)
+    def sliced(spark, root, *args, dates=None, geographies=None, **options):
+        first, last = (date.fromisoformat(str(d)) for d in dates) if dates else (None, None)
+        token = _slice.set(slice_condition(first, last, geographies))
+        try:
+            return job(spark, root, *args, **options)
+        finally:
+            _slice.reset(token)
+    return sliced
+
+
 def week(as_of=None):
     return rolling_bounds(as_of, days=approvals.WEEK)
 
@@ -71,178 +98,218 @@ RETRY_COLUMNS = ["original_transaction_id", "timestamp", "is_approved", "amount"
 def linked(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """Valid retries in [start, end] joined to their valid parents (parents at any time)."""
     (tx,) = tables(spark, root, "card_txns")
-    retry_rows = valid_transactions(tx, start, end, columns=RETRY_COLUMNS, where=is_retry())
+    retry_rows = valid_transactions(tx, start, end, columns=RETRY_COLUMNS, where=_in_slice(is_retry()))
     return link_to_parent(retry_rows, valid_transactions(retried(tx, retry_rows), columns=list(PARENT_COLUMNS)))
 
 
 # --- Approval dashboard ----------------------------------------------------
 
+@sliceable
 def approval_overview(spark, root, as_of=None):
     return approvals.approval_overview(silver(spark, root, *day(as_of), columns=('amount', 'processing_time_ms', 'fraud_score')), as_of)
 
 
+@sliceable
 def approval_hourly_trend(spark, root, as_of=None):
     return approvals.approval_hourly_trend(silver(spark, root, *week(as_of), columns=()), as_of)
 
 
+@sliceable
 def approval_by_geography(spark, root, as_of=None):
     return approvals.approval_by_geography(silver(spark, root, *week(as_of), decisions_=RISK, columns=('geography', 'amount')), as_of)
 
 
+@sliceable
 def approval_by_solution(spark, root, as_of=None):
     return approvals.approval_by_solution(silver(spark, root, *week(as_of), decisions_=SOLUTIONS, columns=('amount',)), as_of)
 
 
+@sliceable
 def approval_by_category(spark, root, as_of=None):
     return approvals.approval_by_category(
         silver(spark, root, *week(as_of), attributes=("merchant_category",), columns=('amount', 'merchant_id')), as_of)
 
 
+@sliceable
 def approval_by_network(spark, root, as_of=None):
     return approvals.approval_by_network(silver(spark, root, *week(as_of), columns=('card_network', 'processing_time_ms')), as_of)
 
 
+@sliceable
 def approval_by_type(spark, root, as_of=None):
     return approvals.approval_by_type(silver(spark, root, *week(as_of), columns=('transaction_type', 'amount')), as_of)
 
 
+@sliceable
 def approval_by_hour_of_day(spark, root, as_of=None):
     return approvals.approval_by_hour_of_day(silver(spark, root, *week(as_of), columns=('hour_of_day',)), as_of)
 
 
+@sliceable
 def high_risk_approved(spark, root, as_of=None):
     return approvals.high_risk_approved(
         silver(spark, root, *day(as_of), decisions_=RISK + SOLUTIONS, columns=('amount', 'geography', 'fraud_score')), as_of)
 
 
+@sliceable
 def low_risk_declined(spark, root, as_of=None):
     return approvals.low_risk_declined(
         silver(spark, root, *day(as_of), decisions_=RISK + SOLUTIONS, columns=('amount', 'geography', 'decline_reason_code', 'decline_reason_description')), as_of)
 
 
+@sliceable
 def approval_by_3ds(spark, root, as_of=None):
     return approvals.approval_by_3ds(silver(spark, root, *week(as_of), columns=('requires_3ds', 'amount')), as_of)
 
 
+@sliceable
 def approval_by_border(spark, root, as_of=None):
     return approvals.approval_by_border(silver(spark, root, *week(as_of), columns=('is_cross_border', 'fraud_score')), as_of)
 
 
+@sliceable
 def peak_hours(spark, root, as_of=None):
     return approvals.peak_hours(silver(spark, root, *week(as_of), columns=('hour_of_day',)), as_of)
 
 
 # --- Decline dashboard -------------------------------------------------------
 
+@sliceable
 def decline_overview(spark, root, as_of=None):
     return declines.decline_overview(silver(spark, root, *week(as_of), decisions_=RISK, columns=('amount', 'cardholder_id', 'merchant_id')), as_of)
 
 
+@sliceable
 def decline_reason_share(spark, root, as_of=None):
     return declines.decline_reason_share(silver(spark, root, *week(as_of), decisions_=RISK, columns=('decline_reason_code', 'decline_reason_description', 'amount', 'fraud_score')), as_of)
 
 
+@sliceable
 def decline_daily_trend(spark, root, as_of=None):
     return declines.decline_daily_trend(silver(spark, root, *month(as_of), columns=('cardholder_id', 'amount')), as_of)
 
 
+@sliceable
 def decline_geography_share(spark, root, as_of=None):
     return declines.decline_geography_share(silver(spark, root, *week(as_of), columns=('geography', 'decline_reason_description', 'amount')), as_of)
 
 
+@sliceable
 def decline_by_category(spark, root, as_of=None):
     return declines.decline_by_category(
         silver(spark, root, *week(as_of), attributes=("merchant_category", "merchant_risk_score"), columns=('amount', 'merchant_id')), as_of)
 
 
+@sliceable
 def decline_by_hour_of_day(spark, root, as_of=None):
     return declines.decline_by_hour_of_day(silver(spark, root, *week(as_of), columns=('hour_of_day', 'amount', 'fraud_score')), as_of)
 
 
+@sliceable
 def decline_week_heatmap(spark, root, as_of=None):
     return declines.decline_week_heatmap(silver(spark, root, *week(as_of), columns=('day_of_week', 'hour_of_day')), as_of)
 
 
+@sliceable
 def decline_root_cause_share(spark, root, as_of=None):
     return declines.decline_root_cause_share(silver(spark, root, *week(as_of), columns=('decline_reason_code', 'amount', 'cardholder_id', 'merchant_id')), as_of)
 
 
+@sliceable
 def decline_by_issuer(spark, root, as_of=None):
     return declines.decline_by_issuer(silver(spark, root, *week(as_of), decisions_=RISK, columns=('cardholder_country', 'card_network', 'processing_time_ms', 'decline_reason_code')), as_of)
 
 
+@sliceable
 def recoverable_declines(spark, root, as_of=None):
     return declines.recoverable_declines(silver(spark, root, *week(as_of), columns=('decline_reason_code', 'decline_reason_description', 'amount')), as_of)
 
 
+@sliceable
 def decline_by_risk_band(spark, root, as_of=None):
     return declines.decline_by_risk_band(silver(spark, root, *week(as_of), decisions_=RISK, columns=('amount', 'decline_reason_code')), as_of)
 
 
+@sliceable
 def top_declining_merchants(spark, root, as_of=None):
     (m,) = tables(spark, root, "merchants")
     return declines.top_declining_merchants(silver(spark, root, *week(as_of), decisions_=RISK, columns=('merchant_id', 'amount', 'decline_reason_code')), m, as_of)
 
 
+@sliceable
 def top_decline_reasons(spark, root, as_of=None):
     return declines.top_decline_reasons(silver(spark, root, *week(as_of), columns=('decline_reason_description',)), as_of)
 
 
+@sliceable
 def decline_reach_approx(spark, root, as_of=None):
     return declines.decline_reach_approx(silver(spark, root, *week(as_of), columns=('geography', 'cardholder_id', 'merchant_id')), as_of)
 
 
 # --- Retry dashboard ---------------------------------------------------------
 
+@sliceable
 def retry_overview(spark, root, as_of=None):
     return retries.retry_overview(silver(spark, root, *week(as_of), where=is_retry(), columns=('retry_attempt', 'amount')), as_of)
 
 
+@sliceable
 def retry_by_reason(spark, root, as_of=None):
     return retries.retry_by_reason(linked(spark, root, *week(as_of)), as_of)
 
 
+@sliceable
 def retry_by_attempt(spark, root, as_of=None):
     return retries.retry_by_attempt(silver(spark, root, *week(as_of), where=is_retry(), columns=('retry_attempt', 'amount')), as_of)
 
 
+@sliceable
 def retry_by_delay_bucket(spark, root, as_of=None):
     return retries.retry_by_delay_bucket(linked(spark, root, *week(as_of)), as_of)
 
 
+@sliceable
 def retry_by_geography(spark, root, as_of=None):
     return retries.retry_by_geography(silver(spark, root, *week(as_of), where=is_retry(), columns=('retry_attempt', 'amount', 'geography')), as_of)
 
 
+@sliceable
 def retry_daily_trend(spark, root, as_of=None):
     return retries.retry_daily_trend(silver(spark, root, *month(as_of), where=is_retry(), columns=('retry_attempt', 'amount')), as_of)
 
 
+@sliceable
 def retry_insufficient_funds(spark, root, as_of=None):
     return retries.retry_insufficient_funds(linked(spark, root, *week(as_of)), as_of)
 
 
+@sliceable
 def blocked_retries(spark, root, as_of=None):
     return retries.blocked_retries(silver(spark, root, *week(as_of), decisions_=PROBABILITY, columns=('retry_attempt', 'decline_reason_code', 'decline_reason_description', 'amount')), as_of)
 
 
+@sliceable
 def retry_roi(spark, root, as_of=None):
     return retries.retry_roi(silver(spark, root, *week(as_of), where=is_retry(), columns=('retry_attempt', 'amount')), as_of)
 
 
+@sliceable
 def retry_by_cardholder(spark, root, as_of=None):
     return retries.retry_by_cardholder(silver(spark, root, *month(as_of), where=is_retry(), columns=('retry_attempt', 'amount', 'cardholder_id')), as_of)
 
 
+@sliceable
 def retry_by_merchant(spark, root, as_of=None):
     (m,) = tables(spark, root, "merchants")
     return retries.retry_by_merchant(silver(spark, root, *week(as_of), where=is_retry(), columns=('retry_attempt', 'amount', 'merchant_id')), m, as_of)
 
 
+@sliceable
 def retry_queue(spark, root, as_of=None):
     return retries.retry_queue(silver(spark, root, *week(as_of), decisions_=PROBABILITY, columns=('retry_attempt', 'decline_reason_code', 'decline_reason_description', 'amount', 'cardholder_id', 'merchant_id')), as_of)
 
 
+@sliceable
 def retry_timing_curve(spark, root):
     return retries.retry_timing_curve(linked(spark, root))
 

@@ -7,7 +7,8 @@ Parquet scan receives them as pushed filters.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, time, timedelta, timezone
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,18 +69,29 @@ def filter_window(df: DataFrame, start: datetime | None, end: datetime | None,
     return df.where(cond)
 
 
+def slice_condition(start_date=None, end_date=None, geographies=None) -> Column | None:
+    """Rows of a date range (UTC dates, inclusive) and a set of geographies; None if nothing is restricted.
+
+    Dates become instants, so that the condition reaches the scan.
+    """
+    parts = []
+    if start_date is not None:
+        parts.append(F.col("timestamp") >= F.lit(datetime.combine(start_date, time(), timezone.utc)))
+    if end_date is not None:
+        parts.append(F.col("timestamp") < F.lit(datetime.combine(end_date + timedelta(days=1), time(), timezone.utc)))
+    if geographies:
+        parts.append(F.col("geography").isin(*geographies))
+    return reduce(lambda a, b: a & b, parts) if parts else None
+
+
 def filter_slice(df: DataFrame, start_date=None, end_date=None, geographies=None) -> DataFrame:
     """Restrict a report's input to a date range (UTC dates, inclusive) and a set of geographies."""
-    cond = F.lit(True)
-    day = F.to_date("timestamp")
-    if start_date is not None:
-        cond = cond & (day >= F.lit(start_date))
-        if "event_date" in df.columns:
+    cond = slice_condition(start_date, end_date, geographies)
+    if cond is None:
+        return df
+    if "event_date" in df.columns:
+        if start_date is not None:
             cond = cond & (F.col("event_date") >= F.lit(start_date))
-    if end_date is not None:
-        cond = cond & (day <= F.lit(end_date))
-        if "event_date" in df.columns:
+        if end_date is not None:
             cond = cond & (F.col("event_date") <= F.lit(end_date))
-    if geographies:
-        cond = cond & F.col("geography").isin(*geographies)
     return df.where(cond)

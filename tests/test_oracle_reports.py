@@ -40,3 +40,14 @@ def test_parameterised_variants_match_sql(spark, data_dir):
     code_sql = business_sql.REASON_DRILLDOWN.replace(
         "FROM w WHERE decline_count >= 100", "FROM w WHERE decline_count >= 100 AND decline_reason_code = '51'")
     compare(jobs.reason_drilldown(spark, sf, code="51"), con, code_sql)
+
+
+@pytest.mark.parametrize("name", ["approval_by_geography", "decline_reason_share", "retry_overview"])
+def test_sliced_reports_match_sql_over_the_slice(spark, data_dir, name):
+    sf = os.path.join(data_dir, "sf0.01")
+    con = duck(sf)
+    con.execute("CREATE TABLE sliced AS SELECT * FROM card_txns WHERE geography IN ('EU', 'US') AND "
+                "(timestamp AT TIME ZONE 'UTC')::DATE BETWEEN DATE '2025-10-01' AND DATE '2025-10-03'")
+    sliced = getattr(jobs, name)(spark, sf, dates=("2025-10-01", "2025-10-03"), geographies=["EU", "US"])
+    compare(sliced, con, CASES[name].replace("FROM card_txns", "FROM sliced"))
+    compare(getattr(jobs, name)(spark, sf), con, CASES[name])
