@@ -585,9 +585,20 @@ def velocity_features(spark, root):
 
 
 def update_cardholder_stats(spark, root):
-    from cardlens.operators.cardholder_stats import update_cardholder_stats as fold
+    """Fold the transactions that arrived since the last run into the cardholder dimension.
+
+    Publishes the merged dimension as ``cardholders_current`` and returns its statistics.
+    """
+    from cardlens.operators.cardholder_stats import STATISTICS, merge_into_dimension
+    from cardlens.sources.writers import overwrite_dimension
+    from cardlens.streaming import flows, statistics
+    base = _source_workspace(spark, "cardholder-stats", root)
     (ch,) = tables(spark, root, "cardholders")
-    return fold(ch, silver(spark, root, columns=("cardholder_id", "amount")))
+    statistics.fold_arrivals(flows.stream_table(spark, root, "card_txns", max_files_per_trigger=None), ch, base,
+                             available_now=True).awaitTermination()
+    merged = merge_into_dimension(ch, statistics.current(spark, base))
+    return overwrite_dimension(merged, "cardholder_id", _workspace(spark, "dim") + "/cardholders_current",
+                               "cardholders_current").select("cardholder_id", *STATISTICS)
 
 
 # --- Table jobs: silver, gold, dimensions, layout --------------------------------

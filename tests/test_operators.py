@@ -164,3 +164,26 @@ def test_basic_profile_batch_matches_policy(spark, sf):
     want = jobs.recommend_solutions_basic(spark, sf)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert {"card_type", "merchant_size", "watermark_time", "approval_probability"} <= set(basic.columns)
+
+
+def test_one_busy_cardholder_is_folded_in_many_ranges(spark):
+    """A history over many tasks gives the same figures as one walk through it."""
+    ch = spark.createDataFrame([("A", Decimal("0.5"), Decimal("50"), 3, None), ("B", None, Decimal("7"), 0, None),
+                                ("D", Decimal("0.25"), Decimal("9.99"), 1, T0)], CH_SCHEMA)
+    # Long stretches of equal amounts keep neighbouring states apart; the others bring them together.
+    rows = [("A" if i % 9 else "B", T0 + timedelta(seconds=i // 2), f"t{i:05d}", i % 1700 < 900 or i % 7 == 0,
+             Decimal("31.07") if i % 4000 < 2500 else Decimal(i * 7919 % 100_003) / 100) for i in range(12_000)]
+    rows += [("C", T0, f"u{i}", True, Decimal(1)) for i in range(500)]  # not in the dimension
+    tx = spark.createDataFrame(rows, TX_SCHEMA)
+    want = {"A": [5000, 5000, 3], "B": [None, 700, 0], "D": [2500, 999, 1]}
+    for cid, _, _, ok, amount in sorted(rows, key=lambda r: r[:3]):
+        if cid in want:
+            rate, cents, declines = want[cid]
+            want[cid] = [None if rate is None else (10000 * ok + 9 * rate + 5) // 10,
+                         (int(amount * 100) + 9 * cents + 5) // 10, declines + (not ok)]
+    for partitions in (1, 7, 40):  # about 1,500 and 300 rows a range: with and without a table of ends
+        got = {r[0]: [None if r[1] is None else int(r[1] * 10000), int(r[2] * 100), r[3]]
+               for r in update_cardholder_stats(ch, tx, partitions).collect()}
+        assert got == want
+    spread = update_cardholder_stats(ch, tx, 40)
+    assert "rangepartitioning(cardholder_id" in spread._jdf.queryExecution().toString()

@@ -130,3 +130,26 @@ def test_later_runs_go_on_from_where_streams_stopped(spark, sf):
     landed = spark.table("bronze_transactions").count()
     jobs.ingest_transaction_feed(spark, sf)
     assert spark.table("bronze_transactions").count() == landed  # the same source lands once
+
+
+def test_cardholder_statistics_go_on_and_replay_late_rows(spark, sf, tmp_path):
+    """Files that arrive out of order, with repeated rows, end in the figures of one fold over everything."""
+    from cardlens.operators.cardholder_stats import update_cardholder_stats
+    from cardlens.streaming import statistics
+    tx, ch = (read_table(spark, sf, n) for n in ("card_txns", "cardholders"))
+    middle = F.col("timestamp").between("2025-09-10", "2025-09-20")
+    early = F.col("timestamp") < "2025-09-10"
+    src, base = str(tmp_path / "src"), str(tmp_path / "stats")
+    # Middle first, then later rows with copies of the middle ones, then the early ones: these are late.
+    for k, part in enumerate((middle, ~early, early)):
+        tx.where(part).write.mode("append").parquet(src)
+        stream = flows.stream_source(spark, src, CARD_TXNS_SCHEMA, max_files_per_trigger=None)
+        statistics.fold_arrivals(stream, ch, base, available_now=True).awaitTermination()
+        seen = valid_transactions(spark.read.schema(CARD_TXNS_SCHEMA).parquet(src))
+        want = update_cardholder_stats(ch, seen.join(ch, "cardholder_id", "left_semi")).join(
+            seen, "cardholder_id", "left_semi")
+        got = statistics.current(spark, base).drop("version")
+        assert got.count() == want.count() > 0 and got.exceptAll(want.select(got.columns)).count() == 0, k
+    # Nothing new: no batch, and the same figures.
+    statistics.fold_arrivals(stream, ch, base, available_now=True).awaitTermination()
+    assert statistics.current(spark, base).exceptAll(got).count() == 0
