@@ -141,14 +141,15 @@ def gathered(bits: DataFrame) -> DataFrame:
 
 
 def flags_for(keys: np.ndarray, answers: list[dict] | None, part_bits: int, width: int = 1) -> np.ndarray:
-    """The flags for sorted keys from the answers to their chunk: ``width`` per key."""
+    """The flags for sorted keys from the answers to their chunk: ``width`` per key, set if any answer sets it."""
     flags = np.zeros((len(keys), width), bool)
     for row in answers or ():
         part, top = row["part"], np.uint64(64 - part_bits)
         a = int(np.searchsorted(keys, np.uint64(part) << top)) if part_bits else 0
         last = not part_bits or part + 1 == 1 << part_bits
         b = len(keys) if last else int(np.searchsorted(keys, np.uint64(part + 1) << top))
-        flags[a:b] = np.unpackbits(np.frombuffer(row["bits"], np.uint8), count=(b - a) * width).reshape(-1, width)
+        bits = np.unpackbits(np.frombuffer(row["bits"], np.uint8), count=(b - a) * width)
+        flags[a:b] |= bits.reshape(-1, width).astype(bool)
     return flags if width > 1 else flags[:, 0]
 
 

@@ -6,11 +6,15 @@ string always have a suffix in common, while the index holds only about one suff
 are ordered by a fingerprint of their leading bytes, which brings long common prefixes together as
 alphabetical order would, and keeps the arrays small.
 
-Documents arrive in batches. A batch gets suffix arrays of its own; when levels of equal size meet
-they are merged, so the levels grow geometrically and every suffix is rewritten a logarithmic number
-of times. Levels are scanned by merging them: neighbours with a common prefix are matches. Where
-all copies also agree on everything around a suffix, the whole stretch repeats. Only where copies
-begin to differ are single strings compared, which finds the exact ends of every repeat.
+Documents arrive in batches. A new batch gets suffix arrays of its own, which are merge-scanned against
+the existing levels: neighbours with a common prefix are matches, and both sides are told at once. Then
+the batch becomes a level; levels of equal size merge, so levels grow geometrically and every suffix is
+rewritten a logarithmic number of times.
+
+Where copies agree on everything around a suffix, the whole stretch repeats. Only where copies begin
+to differ are single strings compared, which finds the exact ends of every repeat. Copies that agree all
+around are told so once and then share one entry, in a chunk as in a level: a passage that a third of
+all documents hold takes no more room in a level than one that two hold.
 
 A null text has no bytes. Strings do not cross documents. Repeated rows are copies of each other.
 """
@@ -36,10 +40,19 @@ REACH = 128
 GRAM = 16
 BATCHES = 4
 
-RUN = "part int, keys binary, around binary, owners binary, chunks array<long>"
+#: Sorted suffixes of one part. Marks hold a fingerprint of the surroundings and, in the last bit, whether
+#: copies agree on them. Owners count through the entries of all chunks, which have ``sizes`` entries each.
+RUN = "part int, keys binary, marks binary, owners binary, chunks array<long>, sizes array<long>"
+SCANNED = f"{RUN}, told array<struct<chunk:long,bits:binary>>"
 FOUND = "n_bytes long, n_removed long, spans array<struct<start:long,end:long>>, kept binary"
 
 
+def _pair_starts(keys: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Where a new pair begins in sorted pairs."""
+    new = (np.diff(keys) != 0) | (np.diff(others) != 0)
+    return np.flatnonzero(np.r_[True, new]) if len(keys) else np.zeros(0, np.int64)
+
+
 class _Suffixes:
     """The chosen suffixes of a chunk, each with the stretch of string starts that it stands for."""
 
@@ -55,8 +68,13 @@ class _Suffixes:
         self.last = starts[np.r_[new[1:], len(starts)] - 1] if len(starts) else starts
         keep = np.uint64(max(0, 64 - key_bits))
         keys = span_hashes(self.sums, place, place + length - reach + 1) >> keep << keep
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.first, self.last = keys[order], self.first[order], self.last[order]
+        around = span_hashes(self.sums, self.first, self.last + length) >> np.uint64(17) << np.uint64(1)
+        order = np.lexsort((around, keys))
+        self.first, self.last = self.first[order], self.last[order]
+        entry = _pair_starts(keys[order], around[order])
+        size = np.diff(np.r_[entry, len(keys)])
+        self.entry = np.repeat(np.arange(len(entry)), size)
+        self.keys, self.marks = keys[order][entry], around[order][entry] | (size > 1).astype(np.uint64)
 
     def _chosen(self, reach: int) -> np.ndarray:
         """For every position the chosen one among it and the ``reach`` - 1 that follow."""
@@ -70,9 +88,9 @@ class _Suffixes:
             width += step
         return (low & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
-    def around(self) -> np.ndarray:
-        """Fingerprints of all bytes that the strings of a stretch cover."""
-        return span_hashes(self.sums, self.first, self.last + self.length) >> np.uint64(16)
+    def told(self, answers: list[dict] | None, part_bits: int) -> np.ndarray:
+        """Two flags per suffix: its whole stretch repeats; some of its strings may."""
+        return flags_for(self.keys, answers, part_bits, 2)[self.entry]
 
     def strings(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and fingerprint of every single string in the chosen stretches, ordered by the latter."""
@@ -88,82 +106,103 @@ def _suffix_arrays(chunks: Chunks, text: str, length: int) -> DataFrame:
 
     def run(chunk: int, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         own = _Suffixes(rows, text, length, key_bits)
-        sent = packets(chunk, own.keys, own.around(), part_bits)
-        owners = [packed(np.zeros(len(unpacked(k)), np.uint64)) for k in sent.column("keys").to_pylist()]
+        sent = packets(chunk, own.keys, own.marks, part_bits)
+        sizes = [len(unpacked(k)) for k in sent.column("keys").to_pylist()]
+        longs = pa.list_(pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [sent.column("part"), sent.column("keys"), sent.column("marks"), pa.array(owners, pa.binary()),
-             pa.array([[c] for c in sent.column("chunk").to_pylist()], pa.list_(pa.int64()))],
-            names=["part", "keys", "around", "owners", "chunks"])
+            [*(sent.column(c) for c in ("part", "keys", "marks")),
+             pa.array([packed(np.arange(n, dtype=np.uint64)) for n in sizes], pa.binary()),
+             pa.array([[chunk]] * len(sizes), longs), pa.array([[n] for n in sizes], longs)],
+            names=["part", "keys", "marks", "owners", "chunks", "sizes"])
 
     return over_chunks(chunks, [], run, RUN)
 
 
-def _together(group: pa.Table, part_bits: int) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, list[int]]:
-    """Merge the sorted arrays of one part: part, keys, surroundings, owners, chunks."""
-    part = group["part"][0].as_py()
-    chunks = group["chunks"].to_pylist()
-    before = np.cumsum([0, *map(len, chunks)])
-    keys = np.concatenate([keys_of(part, k, part_bits) for k in group["keys"].to_pylist()])
-    around = np.concatenate([unpacked(a) for a in group["around"].to_pylist()])
-    owners = np.concatenate([unpacked(o) + np.uint64(b) for o, b in
-                             zip(group["owners"].to_pylist(), before[:-1], strict=True)])
-    order = np.argsort(keys, kind="stable")
-    return part, keys[order], around[order], owners[order], [c for own in chunks for c in own]
+class _Part:
+    """All suffixes of one part from several arrays, ordered; those of the new batch are numbered first."""
+
+    def __init__(self, group: pa.Table, part_bits: int):
+        rows = sorted(group.to_pylist(), key=lambda row: row["known"])
+        self.part = rows[0]["part"]
+        keys = [keys_of(self.part, row["keys"], part_bits) for row in rows]
+        base = np.cumsum([0, *(sum(row["sizes"]) for row in rows)])
+        marks = np.concatenate([unpacked(row["marks"]) for row in rows])
+        owners = np.concatenate([unpacked(row["owners"]).astype(np.int64) + b for row, b in zip(rows, base[:-1], strict=True)])
+        known = np.repeat([row["known"] for row in rows], [len(k) for k in keys])
+        keys, around = np.concatenate(keys), marks >> np.uint64(1)
+        order = np.lexsort((around, keys))
+        self.keys, self.marks, self.owners, self.known = keys[order], marks[order], owners[order], known[order]
+        self.first = _pair_starts(self.keys, around[order])
+        size = np.diff(np.r_[self.first, len(keys)])
+        self.pair = np.repeat(np.arange(len(size)), size)
+        self.agree = (size > 1) | (np.bitwise_or.reduceat(self.marks, self.first) & np.uint64(1)).astype(bool)
+        self.chunks = [c for row in rows for c in row["chunks"]]
+        self.sizes = [n for row in rows for n in row["sizes"]]
+        self.new_chunks = sum(len(row["chunks"]) for row in rows if not row["known"])
+
+    def told(self) -> list[dict]:
+        """What each chunk learns: ``_Suffixes.told`` for its entries, where a flag is set.
+
+        Copies that agree all around have the same strings, so one of them speaks for all when strings are
+        compared. That is needed where a suffix has copies, but none that agrees with it all around.
+        """
+        by_key = group_starts(self.keys[self.first])
+        pairs = np.diff(np.r_[by_key, len(self.first)])
+        differ = np.repeat((pairs > 1) & np.logical_or.reduceat(~self.agree, by_key), pairs)
+        flags = np.zeros((sum(self.sizes), 2), bool)
+        knew = self.known & (self.marks & np.uint64(1)).astype(bool)
+        flags[self.owners[self.agree[self.pair] & ~knew], 0] = True
+        flags[self.owners[self.first[differ]], 1] = True
+        ends = np.cumsum(self.sizes)
+        return [{"chunk": c, "bits": np.packbits(flags[b - n:b]).tobytes()}
+                for c, n, b in zip(self.chunks, self.sizes, ends, strict=True) if flags[b - n:b].any()]
+
+    def run(self, part_bits: int, told: list[dict]) -> pa.Table:
+        """The array of the new suffixes, with one entry for all copies that agree all around."""
+        new = np.flatnonzero(~self.known)
+        new = new[np.r_[True, np.diff(self.pair[new]) != 0]] if len(new) else new
+        base = np.uint64(self.part) << np.uint64(64 - part_bits) if part_bits else np.uint64(0)
+        longs = pa.list_(pa.int64())
+        return pa.table({
+            "part": pa.array([self.part], pa.int32()), "keys": [packed(np.diff(self.keys[new], prepend=base))],
+            "marks": [packed(self.marks[new] | self.agree[self.pair[new]].astype(np.uint64))],
+            "owners": [packed(self.owners[new].astype(np.uint64))],
+            "chunks": pa.array([self.chunks[:self.new_chunks]], longs),
+            "sizes": pa.array([self.sizes[:self.new_chunks]], longs),
+            "told": pa.array([told], pa.list_(pa.struct([("chunk", pa.int64()), ("bits", pa.binary())])))})
 
 
 class SuffixLevels:
-    """Suffix-array levels over the chunks added so far."""
+    """Suffix-array levels over the batches added so far, and the matches found."""
 
     def __init__(self, part_bits: int):
         self.part_bits = part_bits
         self.levels: list[tuple[int, DataFrame]] = []
+        self.scans: list[DataFrame] = []
 
-    def _merge(self, runs: DataFrame) -> DataFrame:
+    def _merged(self, runs: DataFrame, scan: bool) -> DataFrame:
         part_bits = self.part_bits
 
         def merge(group: pa.Table) -> pa.Table:
-            part, keys, around, owners, chunks = _together(group, part_bits)
-            base = np.uint64(part) << np.uint64(64 - part_bits) if part_bits else np.uint64(0)
-            return pa.table({"part": pa.array([part], pa.int32()), "keys": [packed(np.diff(keys, prepend=base))],
-                             "around": [packed(around)], "owners": [packed(owners)],
-                             "chunks": pa.array([chunks], pa.list_(pa.int64()))})
+            part = _Part(group, part_bits)
+            return part.run(part_bits, part.told() if scan and part.new_chunks else [])
 
-        return stored(runs.groupBy("part").applyInArrow(merge, RUN), "suffix-level")
+        return stored(runs.groupBy("part").applyInArrow(merge, SCANNED), "suffix-level")
 
     def add(self, arrays: DataFrame) -> None:
-        """Add the suffix arrays of a new batch. Levels of equal size are merged first."""
+        """Scan the suffix arrays of a new batch against all levels, and make them a level."""
+        known = [level.withColumn("known", F.lit(True)) for _, level in self.levels]
+        new = self._merged(reduce(DataFrame.unionByName, known, arrays.withColumn("known", F.lit(False))), scan=True)
+        self.scans.append(new.select("part", F.explode("told").alias("own")).select("own.chunk", "part", "own.bits"))
+        self.levels.append((1, new.drop("told").where(F.size("chunks") > 0)))
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (size, a), (_, b) = self.levels.pop(), self.levels.pop()
-            self.levels.append((2 * size, self._merge(a.unionByName(b))))
-        self.levels.append((1, self._merge(arrays)))
+            both = a.unionByName(b).withColumn("known", F.lit(False))
+            self.levels.append((2 * size, self._merged(both, scan=False).drop("told")))
 
     def matches(self) -> DataFrame:
-        """Answers to all chunks, two flags per suffix: all of its stretch repeats; some of it may."""
-        part_bits = self.part_bits
-
-        def scan(group: pa.Table) -> pa.Table:
-            part, keys, around, owners, chunks = _together(group, part_bits)
-            first = group_starts(keys)
-            size = np.diff(np.r_[first, len(keys)])
-            owner_group = np.repeat(np.arange(len(first)), size)
-            order = np.lexsort((around, owner_group))
-            differs = (np.diff(around[order]) != 0) | (np.diff(owner_group[order]) != 0)
-            equal = np.flatnonzero(np.r_[True, differs])
-            alone = np.zeros(len(keys), bool)
-            alone[order] = np.repeat(np.diff(np.r_[equal, len(keys)]) == 1, np.diff(np.r_[equal, len(keys)]))
-            mixed = np.repeat(np.logical_or.reduceat(alone, first), size)
-            shared = np.repeat(size > 1, size)
-            flags = np.column_stack([shared & ~mixed, shared & mixed])
-            order = np.argsort(owners, kind="stable")
-            ends = np.cumsum(np.bincount(owners.astype(np.int64), minlength=len(chunks)))
-            own = [(c, np.packbits(flags[order[a:b]]).tobytes()) for c, a, b in
-                   zip(chunks, np.r_[0, ends[:-1]], ends, strict=True) if flags[order[a:b]].any()]
-            return pa.table({"chunk": pa.array([c for c, _ in own], pa.int64()),
-                             "part": pa.array([part] * len(own), pa.int32()),
-                             "bits": pa.array([b for _, b in own], pa.binary())})
-
-        runs = reduce(DataFrame.unionByName, [level for _, level in self.levels])
-        return gathered(runs.groupBy("part").applyInArrow(scan, "chunk long, part int, bits binary"))
+        """What all chunks learned from the scans."""
+        return gathered(reduce(DataFrame.unionByName, self.scans))
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, text: str = "text",
@@ -186,7 +225,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, text: str = "
 
     def ends(chunk: int, rows: pa.RecordBatch, found: list | None) -> Iterator[pa.RecordBatch]:
         own = _Suffixes(rows, text, length, key_bits)
-        _, keys = own.strings(flags_for(own.keys, found, part_bits, 2)[:, 1])
+        _, keys = own.strings(own.told(found, part_bits)[:, 1])
         first = group_starts(keys)
         yield packets(chunk, keys[first], np.diff(np.r_[first, len(keys)]) > 1, part_bits)
 
@@ -197,7 +236,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, text: str = "
 
     def remove(chunk: int, rows: pa.RecordBatch, found: list | None, alone: list | None) -> Iterator[pa.RecordBatch]:
         own = _Suffixes(rows, text, length, key_bits)
-        flags = flags_for(own.keys, found, part_bits, 2)
+        flags = own.told(found, part_bits)
         start, keys = own.strings(flags[:, 1])
         first = group_starts(keys)
         again = np.repeat(flags_for(keys[first], alone, part_bits), np.diff(np.r_[first, len(keys)]))

@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from functools import partial
 
 import pyarrow as pa
 import pytest
@@ -88,8 +89,11 @@ def test_passages_of_smaller_ids_are_removed(docs, texts):
         assert found[i].kept_text == " ".join(w for k, w in enumerate(words) if k not in gone)
 
 
-@pytest.mark.parametrize("length", [40, 400])
-def test_repeated_strings_are_removed(docs, texts, length):
+@pytest.mark.parametrize(("length", "chunk_bytes"), [(400, 2 << 20), (40, 2 << 20), (40, 700)])
+def test_repeated_strings_are_removed(docs, texts, length, chunk_bytes, monkeypatch):
+    """Also with many small chunks, so that copies meet across batches, levels and parts."""
+    monkeypatch.setattr(suffix_levels, "store_chunks", partial(
+        suffix_levels.store_chunks, chunk_bytes=chunk_bytes, part_bytes=8 * chunk_bytes))
     data = {i: t.encode() for i, t in texts.items()}
     seen = Counter(t[k:k + length] for t in data.values() for k in range(len(t) - length + 1))
     found = suffix_levels.remove_repeated_strings(docs, length)
@@ -105,6 +109,25 @@ def test_repeated_strings_are_removed(docs, texts, length):
     assert all(whole[i] == texts[i] for i in texts if not rows[i].n_removed and i != 91)
 
 
+def test_copies_share_an_entry_in_a_level(spark, monkeypatch):
+    """A text held by many chunks takes as much room in a level as one held by two."""
+    monkeypatch.setattr(suffix_levels, "store_chunks", partial(suffix_levels.store_chunks, chunk_bytes=500))
+    rng, held = random.Random(2), []
+    text = "".join(rng.choice("abcdefgh ") for _ in range(900))
+
+    class Watched(suffix_levels.SuffixLevels):
+        def matches(self):
+            held.append(sum(len(suffix_levels.unpacked(r.keys)) for _, level in self.levels for r in level.collect()))
+            return super().matches()
+
+    monkeypatch.setattr(suffix_levels, "SuffixLevels", Watched)
+    for copies in (2, 60):
+        docs = spark.createDataFrame([(i, text) for i in range(copies)], "doc_id long, text string").repartition(2)
+        found = suffix_levels.remove_repeated_strings(docs, 100, batches=1)
+        assert {r.n_removed for r in found.collect()} == {900}
+    assert held[0] == held[1] > 0
+
+
 @pytest.mark.parametrize("words", [2, 5])
 def test_near_duplicates_like_all_pairs(docs, texts, words):
     sets = {}
