@@ -11,7 +11,7 @@ write under the session's checkpoint folder and return what they wrote.
 from __future__ import annotations
 
 from contextvars import ContextVar
-from datetime import date
+from datetime import date, timedelta
 from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +20,7 @@ from cardlens.operators.quality import constraint_violations, valid_transactions
 from cardlens.operators.retries import (PARENT_COLUMNS, is_retry, link_retries as link_retry_rows, link_to_parent,
                                         retried)
 from cardlens.operators.timewindow import midnight_bounds, rolling_bounds, slice_condition, to_instant
-from cardlens.plans import (approvals, business, decisions, declines, monitoring, profiles, retries,
+from cardlens.plans import (approvals, behaviour, business, decisions, declines, monitoring, profiles, retries,
                             screening)
 from cardlens.plans.silver import decorate, fact_columns
 from cardlens.sources.tables import read_table
@@ -513,6 +513,20 @@ def payment_outcomes(spark, root):
     return monitoring.payment_outcomes(silver(spark, root, columns=("amount", "decline_reason_code")), links)
 
 
+def churn_after_decline(spark, root, as_of=None, horizon_days: float = 14):
+    """How many cardholders paid again after a declined payment, against those after an approved one."""
+    links = monitoring.first_attempts(spark, silver(spark, root, columns=("original_transaction_id",)))
+    payments = monitoring.payment_outcomes(
+        silver(spark, root, columns=("amount", "decline_reason_code", "cardholder_id")), links, kept=("cardholder_id",))
+    return behaviour.churn_after_decline(payments, to_instant(as_of), timedelta(days=horizon_days))
+
+
+def issuer_anomalies(spark, root, threshold: float = 0.001):
+    """Hours in which an issuer country and card network approved improbably little, and since when."""
+    from cardlens.plans.incidents import issuer_anomalies as anomalies
+    return anomalies(silver(spark, root, columns=("cardholder_country", "card_network")), threshold)
+
+
 def merchant_risk_profile(spark, root):
     (m,) = tables(spark, root, "merchants")
     return screening.merchant_risk_profile(m)
@@ -584,6 +598,18 @@ def velocity_features(spark, root):
     return velocity(silver(spark, root, columns=("cardholder_id",)))
 
 
+def history_features(spark, root):
+    """Fill the feature store with what was known just before each transaction.
+
+    Published as ``transaction_history_features``.
+    """
+    from cardlens.sources.tables import register_table
+    path = _workspace(spark, "features") + "/transaction_history"
+    behaviour.history_features(silver(spark, root, columns=("cardholder_id", "merchant_id", "amount"))).write.parquet(path)
+    register_table(spark, "transaction_history_features", path)
+    return spark.read.parquet(path)
+
+
 def update_cardholder_stats(spark, root):
     """Fold the transactions that arrived since the last run into the cardholder dimension.
 
@@ -683,6 +709,43 @@ def cluster_dimensions(spark, root, target_rows_per_file: int = 1_000_000):
     return found
 
 
+def anonymize_transactions(spark, root, least: int = 10, secret: str | None = None):
+    """Write transactions for sharing outside: pseudonyms, and profiles that ``least`` cardholders share."""
+    from cardlens.plans import privacy
+    (ch,) = tables(spark, root, "cardholders")
+    rows = silver(spark, root, columns=("cardholder_id", *privacy.SHARED_COLUMNS))
+    path = _workspace(spark, "shared") + "/transactions"
+    privacy.anonymize_transactions(rows, ch, least, secret).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def erase_cardholders(spark, root, cardholder_ids: list[str] | None = None):
+    """Remove cardholders, by default the inactive ones, from every table that names them.
+
+    The tables are written anew, together in a new folder, and silver is built from them. The result
+    lists what was removed. The source stays as it is; the owner deletes it once the new folder serves.
+    """
+    from pyspark.sql import functions as F
+    from cardlens.plans import privacy
+    from cardlens.plans.silver import build_silver as build
+    from cardlens.sources.tables import read_path, register_table, table_path
+    base = _workspace(spark, "without-erased")
+    ch, m = tables(spark, root, "cardholders", "merchants")
+    asked = (ch.where(~F.col("is_active")).select("cardholder_id") if cardholder_ids is None
+             else spark.createDataFrame([(i,) for i in cardholder_ids], "cardholder_id string"))
+    asked.distinct().write.parquet(f"{base}/requests")
+    erased = spark.read.parquet(f"{base}/requests")
+    for name in privacy.CARDHOLDER_TABLES:
+        rows = read_path(spark, table_path(root, name))
+        privacy.without_cardholders(rows, name, erased).write.parquet(table_path(base, name))
+        privacy.erased_rows(rows, name, erased).write.mode("append").parquet(f"{base}/erased")
+    tx, ch = tables(spark, base, "card_txns", "cardholders")
+    (build(valid_transactions(tx), ch, m).hint("rebalance", "event_date").write.partitionBy("event_date")
+     .parquet(f"{base}/silver"))
+    register_table(spark, "silver_without_erased", f"{base}/silver")
+    return spark.read.parquet(f"{base}/erased").orderBy("table_name", "cardholder_id")
+
+
 def export_transactions_csv(spark, root):
     from cardlens.sources.writers import export_csv, read_csv_text
     (tx,) = tables(spark, root, "card_txns")

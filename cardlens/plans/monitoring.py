@@ -164,8 +164,8 @@ def first_attempts(spark: SparkSession, valid: DataFrame) -> DataFrame:
     return links
 
 
-def payment_outcomes(valid: DataFrame, links: DataFrame) -> DataFrame:
-    """One row per first attempt with the outcome of its whole tree of retries."""
+def payment_outcomes(valid: DataFrame, links: DataFrame, kept: tuple[str, ...] = ()) -> DataFrame:
+    """One row per first attempt with the outcome of its whole tree of retries, and its own ``kept`` columns."""
     rows = valid.join(links, "transaction_id", "left").where(F.coalesce("done", F.lit(True)))
     first = F.col("up").isNull()
 
@@ -178,7 +178,8 @@ def payment_outcomes(valid: DataFrame, links: DataFrame) -> DataFrame:
                  own("is_approved").alias("first_approved"), own("decline_reason_code").alias("first_decline_reason_code"),
                  F.count(F.lit(1)).alias("attempts"),
                  F.coalesce(F.bool_or("is_approved"), F.lit(False)).alias("finally_approved"),
-                 F.min(F.when(F.col("is_approved"), F.col("timestamp"))).alias("approved_at"))
+                 F.min(F.when(F.col("is_approved"), F.col("timestamp"))).alias("approved_at"),
+                 *[own(c).alias(c) for c in kept])
             .withColumn("hours_to_approval", hours))
 
 

@@ -153,6 +153,8 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     """Point an external table's name at a location; the files it named before stay."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
 def read_evolved(spark: SparkSession, path: str, schema: StructType = CARD_TXNS_SCHEMA) -> DataFrame:

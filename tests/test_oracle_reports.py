@@ -6,14 +6,15 @@ import pytest
 
 from cardlens import jobs
 from cardlens.operators import cardholder_stats_sql
-from cardlens.plans import (approvals_sql, business_sql, decisions_sql, declines_sql, monitoring_sql,
+from cardlens.plans import (approvals_sql, behaviour_sql, business_sql, decisions_sql, declines_sql, monitoring_sql,
                             publishing_sql, questions_sql, retries_sql)
 from cardlens.sources import export_sql, feed_sql
 from tests.oracle import compare, duck
 
 CASES = {}
 for _module in (approvals_sql, declines_sql, retries_sql, decisions_sql, business_sql, questions_sql,
-                publishing_sql, feed_sql, export_sql, cardholder_stats_sql, monitoring_sql):
+                publishing_sql, feed_sql, export_sql, cardholder_stats_sql, monitoring_sql,
+                behaviour_sql):
     CASES.update(_module.REFERENCE_SQL)
 
 

@@ -53,6 +53,7 @@ def test_ingest_feed_counts_each_record_once(spark, sf):
     assert out.count() == out.select("transaction_id").distinct().count()
     assert out.columns == COLS + ["event_date"]
     assert out.where(F.col("amount") <= 0).count() == 0
+    assert spark.table("bronze_transactions").distinct().count() == out.count()
 
 
 def test_cluster_keeps_every_row(spark, sf):
