@@ -941,6 +941,21 @@ def train_retry_model(spark, root):
     return T.metrics_frame(spark, tm.metrics)
 
 
+def train_fraud_model(spark, root):
+    """Train the fraud model; returns its ranking quality and how its alarms would have done."""
+    from cardlens.ml.registry import save_model
+    from cardlens.ml import training as T
+    tm = T.train_fraud(_fraud_rows(spark, root))
+    save_model(spark, root, "fraud", tm)
+    return T.metrics_frame(spark, tm.metrics)
+
+
+def _fraud_rows(spark, root):
+    from cardlens.ml import features as X
+    rows = silver(spark, root, attributes=("cardholder_avg_amount",), columns=X.FRAUD_FACT_COLUMNS)
+    return X.fraud_features(rows, velocity_features(spark, root))
+
+
 def _saved_approval_model(spark, root, as_of=None):
     """The approval model saved last for this source; trained first if there is none."""
     from cardlens.ml.registry import load_model

@@ -7,7 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from cardlens import jobs
-from cardlens.ml import training as T
+from cardlens.ml import features as X, training as T
 
 
 def test_split_is_complete_reproducible_and_stratified(spark):
@@ -146,3 +146,16 @@ def test_model_report_ranks_normalised_importances(spark, sf):
         assert abs(r.total - 1) < 1e-9 and r.first == 1 and r.ranks == r.n
         assert r.metric == ("r2" if name == "risk" else "auc")
     assert report.where(F.col("importance") < 0).count() == 0
+
+
+def test_alarms_are_counted_from_the_threshold_on(spark):
+    rows = spark.createDataFrame([(1, 0.85), (1, 0.2), (0, 0.9), (0, 0.8), (0, 0.1), (0, 0.0)], "y int, score double")
+    assert T.alarm_metrics(rows, "y", 0.85) == {"precision": 0.5, "recall": 0.5, "false_positive_rate": 0.25}
+    assert T.alarm_metrics(rows, "y", 0.95) == {"precision": None, "recall": 0.0, "false_positive_rate": 0.0}
+
+
+def test_fraud_model_ranks_no_worse_than_the_fraud_score(spark, sf):
+    trained = T.train_fraud(jobs._fraud_rows(spark, sf))
+    alone = T.classification_metrics(trained.test.withColumn("alone", F.col("fraud_score") / 100), X.FRAUD_LABEL, "alone")
+    assert trained.metrics["auc"] >= alone["auc"] - 0.05
+    assert all(v is None or 0 <= v <= 1 for v in trained.metrics.values())
