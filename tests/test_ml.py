@@ -47,6 +47,26 @@ def test_training_ends_after_twenty_rounds_without_gain():
     assert T.best_round([0.3]) == (1, False)
 
 
+def test_boosting_leaves_out_later_rounds_without_training_again(spark, monkeypatch):
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.feature import VectorAssembler
+    # Made-up rows: the label depends on ``a`` with noise, which more rounds soon learn by heart.
+    rows = spark.range(600).selectExpr("id", "CAST(abs(hash(id)) % 100 AS DOUBLE) AS a", "CAST(abs(hash(id, 1)) % 100 AS DOUBLE) AS b",
+                                       "0D AS unused").selectExpr("*", "CAST(a + abs(hash(id, 2)) % 100 > 100 AS INT) AS y")
+    rows = VectorAssembler(inputCols=["a", "b", "unused"], outputCol="features").transform(rows).cache()
+    train, validation = rows.where("id % 3 > 0"), rows.where("id % 3 = 0")
+    fitted, fit = [], GBTClassifier.fit
+    monkeypatch.setattr(GBTClassifier, "fit", lambda self, df: fitted.append(self.getMaxIter()) or fit(self, df))
+    gbt = GBTClassifier(labelCol="y", maxDepth=4, maxIter=12, stepSize=0.5, subsamplingRate=0.8, seed=5)
+    model = T.boost(gbt, train, validation, patience=3)
+    best = model.getNumTrees
+    assert best < fitted[-1] and fitted == sorted(set(fitted))
+    again = fit(gbt.copy({gbt.maxIter: best}), train)
+    scores = [[r[0] for r in m.transform(validation).orderBy("id").select("probability").collect()] for m in (model, again)]
+    assert scores[0] == scores[1]
+    assert T.TrainedModel(PipelineModel([model]), ["a", "b", "unused"], validation, {}, "auc").importances()[2] == ("unused", 0.0)
+
+
 def test_medians_close_in_on_the_middle(spark):
     import random
     import statistics
