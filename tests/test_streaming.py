@@ -101,6 +101,18 @@ def test_stream_silver_keeps_rows_of_files_out_of_order(spark, sf):
         assert got.count() == want.count() and got.exceptAll(want).count() == 0
 
 
+def test_a_backlog_of_files_is_taken_in_as_one_batch(spark, sf, tmp_path, monkeypatch):
+    for name in ("cardholders", "merchants"):
+        os.symlink(os.path.join(sf, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    tx = read_table(spark, sf, "card_txns").limit(600)
+    tx.repartition(12, F.xxhash64("transaction_id")).write.parquet(str(tmp_path / "card_txns.parquet"))
+    built, build = [], flows.silver_rows
+    monkeypatch.setattr(flows, "silver_rows", lambda *tables: built.append(1) or build(*tables))
+    want = valid_transactions(read_table(spark, str(tmp_path), "card_txns")).count()
+    assert jobs.stream_silver(spark, str(tmp_path)).count() == want > 0
+    assert len(built) == 1  # each further batch would be compared with all rows before it
+
+
 def test_later_runs_go_on_from_where_streams_stopped(spark, sf):
     source = tempfile.mkdtemp(prefix="stream-lasting-")
     for name in ("cardholders", "merchants"):
