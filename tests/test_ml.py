@@ -67,6 +67,19 @@ def test_boosting_leaves_out_later_rounds_without_training_again(spark, monkeypa
     assert T.TrainedModel(PipelineModel([model]), ["a", "b", "unused"], validation, {}, "auc").importances()[2] == ("unused", 0.0)
 
 
+def test_a_curve_that_is_best_early_takes_one_run(spark, monkeypatch):
+    from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+    from pyspark.ml.feature import VectorAssembler
+    rows = spark.range(60).selectExpr("CAST(id AS DOUBLE) AS a", "CAST(id % 2 AS INT) AS y")
+    rows = VectorAssembler(inputCols=["a"], outputCol="features").transform(rows).cache()
+    fitted, fit = [], GBTClassifier.fit
+    monkeypatch.setattr(GBTClassifier, "fit", lambda self, df: fitted.append(self.getMaxIter()) or fit(self, df))
+    curve = [0.9, 0.8, 0.7, 0.6] + [0.65] * 20  # made up: best in the fourth round
+    monkeypatch.setattr(GBTClassificationModel, "evaluateEachIteration", lambda self, df: curve[:self.getNumTrees])
+    assert T.boost(GBTClassifier(labelCol="y", maxDepth=1, maxIter=20), rows, rows, patience=3).getNumTrees == 4
+    assert len(fitted) == 1
+
+
 def test_medians_close_in_on_the_middle(spark):
     import random
     import statistics
