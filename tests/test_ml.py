@@ -80,6 +80,15 @@ def test_a_curve_that_is_best_early_takes_one_run(spark, monkeypatch):
     assert len(fitted) == 1
 
 
+def test_boosting_starts_few_tasks(spark):
+    def tasks(n, **limits):
+        return T.in_full_tasks(spark.range(0, n, 1, 40), **limits).rdd.getNumPartitions()
+    cores = spark.sparkContext.defaultParallelism
+    assert tasks(0) == tasks(400) == 1 and tasks(400, least=200) == 2
+    assert tasks(400, least=1) == min(40, 2 * cores)
+    assert tasks(400, least=1, most=10) == 40
+
+
 def test_medians_close_in_on_the_middle(spark):
     import random
     import statistics
