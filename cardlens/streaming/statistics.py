@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardlens.operators.cardholder_stats import STATISTICS, update_cardholder_stats
 from cardlens.operators.quality import is_valid
+from cardlens.sources.writers import write_by_date
 from cardlens.streaming.flows import SILVER_TRIGGER, latest_changes
 
 FOLDED = ("transaction_id string, cardholder_id string, timestamp timestamp, is_approved boolean, "
@@ -75,8 +76,7 @@ def fold_arrivals(stream: DataFrame, cardholders: DataFrame, base: str, availabl
                 .distinct().withColumn("event_date", F.to_date("timestamp")))
         dates = [r[0] for r in rows.select("event_date").distinct().collect()]
         known = _written(spark, f"{base}/folded", FOLDED).where(F.col("event_date").isin(dates))
-        (rows.join(known, ["transaction_id", "event_date"], "left_anti").hint("rebalance", "event_date")
-         .write.mode("append").partitionBy("event_date").parquet(f"{base}/folded/version={version}"))
+        write_by_date(rows.join(known, ["transaction_id", "event_date"], "left_anti"), f"{base}/folded/version={version}", "append")
         folded = _written(spark, f"{base}/folded", FOLDED)
         start, steps = _to_fold(cardholders, current(spark, base, version), folded, version)
         update_cardholder_stats(start, steps).write.mode("append").parquet(f"{base}/statistics/version={version}")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from cardlens import jobs
 from cardlens.sources.feed import accepted, rejected, type_feed
 from cardlens.sources.tables import CARD_TXNS_SCHEMA, TXN_FEED_SCHEMA, read_table
+from cardlens.sources.writers import write_by_date
 
 COLS = [f.name for f in CARD_TXNS_SCHEMA.fields]
 
@@ -92,3 +93,17 @@ def test_decline_gold_publishes_three_tables(spark, sf):
     rows = {r.gold_table: r.rows for r in jobs.publish_decline_gold(spark, sf).collect()}
     assert set(rows) == {"gold_reason_distribution", "gold_decline_recommendations", "gold_issuer_performance"}
     assert all(v > 0 for v in rows.values())
+
+
+def test_rows_are_written_by_date_without_a_sort(spark, tmp_path, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+    files = "spark.sql.maxConcurrentOutputFileWriters"  # Spark sorts by date only where this is 0
+    during, parquet, before = [], DataFrameWriter.parquet, spark.conf.get(files)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: during.append(spark.conf.get(files)) or parquet(self, path))
+    rows = spark.range(300).selectExpr("id", "date_add(DATE'2025-01-01', CAST(id % 60 AS INT)) AS event_date")
+    for mode in ("errorifexists", "append"):
+        write_by_date(rows, str(tmp_path / "rows"), mode)
+    assert len(during) == 2 and all(int(n) > 0 for n in during)
+    assert spark.conf.get(files) == before
+    got = spark.read.parquet(str(tmp_path / "rows"))
+    assert got.exceptAll(rows.union(rows)).count() == 0 and got.count() == 600
