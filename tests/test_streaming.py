@@ -165,3 +165,19 @@ def test_cardholder_statistics_go_on_and_replay_late_rows(spark, sf, tmp_path):
     # Nothing new: no batch, and the same figures.
     statistics.fold_arrivals(stream, ch, base, available_now=True).awaitTermination()
     assert statistics.current(spark, base).exceptAll(got).count() == 0
+
+
+def test_one_exchange_finds_copies_and_joins_cardholders(spark, sf):
+    from cardlens.operators import enrich as E
+    tx, ch = jobs.tables(spark, sf, "card_txns", "cardholders")
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, -1)  # as with a cardholder table that is too large to broadcast
+    try:
+        joined = E.enrich(flows.one_of_each(tx), ch, None)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        # One exchange of the transactions, two of the cardholders: for their copies and for the join.
+        assert plan.count("Exchange hashpartitioning") == 3
+        assert joined.count() == tx.distinct().count()
+    finally:
+        spark.conf.set(name, before)
