@@ -80,6 +80,25 @@ def test_a_curve_that_is_best_early_takes_one_run(spark, monkeypatch):
     assert len(fitted) == 1
 
 
+@pytest.mark.parametrize("curve, runs", [
+    ([1 / k for k in range(1, 61)], [7, 60]),  # made up: falls until the last round
+    ([0.9, 0.8, 0.7, 0.6, 0.5] + [0.55] * 55, [7, 11])])  # made up: best in the fifth round
+def test_boosting_begins_anew_at_most_once(spark, monkeypatch, curve, runs):
+    from pyspark.ml.classification import GBTClassifier
+
+    class Fitted:
+        def __init__(self, rounds):
+            self.rounds = rounds
+
+        def evaluateEachIteration(self, rows):
+            return curve[:self.rounds]
+    fitted = []
+    monkeypatch.setattr(GBTClassifier, "fit", lambda self, df: fitted.append(self.getMaxIter()) or Fitted(self.getMaxIter()))
+    monkeypatch.setattr(T, "first_rounds", lambda model, rounds: Fitted(rounds))
+    assert T.boost(GBTClassifier(maxIter=60), spark.range(1), spark.range(1), patience=3).rounds == (60 if runs[1] == 60 else 5)
+    assert fitted == runs
+
+
 def test_boosting_starts_few_tasks(spark):
     def tasks(n, **limits):
         return T.in_full_tasks(spark.range(0, n, 1, 40), **limits).rdd.getNumPartitions()
